@@ -31,7 +31,7 @@ CENTURY_PIVOT = 69
 
 def _iso_date(year: Column, month: Column, day: Column) -> Column:
     text = F.format_string("%04d-%s-%s", year, month, day)
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def parse_date(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def parse_date(c: Column | str) -> Column:
     """
     text = strip_ws(c)
     iso = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
     )
     yy = F.substring(text, 7, 2).cast("int")
     year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)

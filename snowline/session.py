@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -39,13 +40,17 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    Stores, stream checkpoints and lineage cuts must live where every executor can
+    reach them. When no checkpoint folder is named, the session's warehouse folder (the
+    shared location Spark writes managed tables to) is used, and ``checkpoint()`` is
+    pointed at it too.
+    """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: stores, stream checkpoints and lineage "
-            "cuts need a folder every executor can reach"
-        )
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
