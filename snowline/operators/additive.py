@@ -44,6 +44,15 @@ WEEK_DAYS = 7.0
 YEARLY_ORDER = 10
 WEEKLY_ORDER = 3
 N_BETAS = 2 * (YEARLY_ORDER + WEEKLY_ORDER)
+# Two-sided 95% standard normal quantile, to six decimals.
+Z95 = 1.959964
+
+
+def interval_z(interval_width: float) -> float:
+    """Normal quantile for a two-sided interval of the given width."""
+    if abs(interval_width - 0.95) < 1e-12:
+        return Z95
+    return NormalDist().inv_cdf(0.5 + interval_width / 2.0)
 
 
 def fourier(u: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -239,7 +248,7 @@ def additive_components(
     All arithmetic is built-in column expressions over the joined model row.
     """
     keys = list(keys)
-    z = NormalDist().inv_cdf(0.5 + interval_width / 2.0)
+    z = interval_z(interval_width)
     ok = models.filter(F.col("status") == "ok").select(
         *keys, "y_scale", "first_ds", "last_ds", "k", "m", "sigma_obs", "deltas", "betas", "changepoints"
     )
