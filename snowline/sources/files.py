@@ -21,7 +21,7 @@ def read_reports(spark: SparkSession, root: str, states: Sequence[str] | None =
     """
     base = root.rstrip("/")
     paths = [f"{base}/{{,state=}}{s.upper()}/*" for s in states] if states else [f"{base}/*/*"]
-    raw = spark.read.option("wholetext", True).text(paths)
+    raw = spark.read.text(paths, wholetext=True)
     path = F.col("_metadata.file_path")
     out = raw.select(
         F.xxhash64(path).alias("report_id"),
