@@ -30,19 +30,18 @@ CENTURY_PIVOT = 69
 
 
 def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.format_string("%04d-%s-%s", year, month, day)
-    return F.try_to_date(text, "yyyy-MM-dd")
+    text = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), month, F.lit("-"), day)
+    return text.try_cast("date")
 
 
 def parse_date(c: Column | str) -> Column:
     """Report date text: 'YYYY-MM-DD' or 'MM/DD/YY' (69-99 -> 19YY, else 20YY).
 
     Surrounding white space is ignored; other text or an impossible date gives NULL.
+    The shape is checked first, so the cast to a date only sees 'YYYY-MM-DD'.
     """
     text = strip_ws(c)
-    iso = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
-    )
+    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
     yy = F.substring(text, 7, 2).cast("int")
     year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
     us = F.when(

@@ -10,9 +10,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped from both ends of cells and names: space, tab, LF, CR, FF, VT.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs, CR and LF too, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (tabs, CR and LF too, unlike plain ``trim``)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_name(c: Column | str) -> Column:

@@ -102,7 +102,18 @@ def report_lines(body: Column | str = "body", remove_tabs: bool = True) -> Colum
     text = F.col(body) if isinstance(body, str) else body
     if remove_tabs:
         text = F.translate(text, "\t", "")
-    return F.transform(F.split(text, "\n", -1), lambda line: F.regexp_replace(line, "\r$", ""))
+    # One split on CR?LF (plus a CR ending the whole text) instead of a regex per line.
+    return F.split(F.regexp_replace(text, r"\r\z", ""), "\r?\n", -1)
+
+
+def with_lines(df: DataFrame, cols: Sequence[str], remove_tabs: bool = True, name: str = "_lines") -> DataFrame:
+    """``cols`` plus each report's lines, split exactly once per report.
+
+    The lines are read by several expressions (header search, header, data slice); as a
+    plain alias the optimizer may inline the split into each of them. Exploding a
+    one-element array makes the lines a generator output, which it never inlines.
+    """
+    return df.select(*cols, F.explode(F.array(report_lines("body", remove_tabs))).alias(name))
 
 
 def station_label_expr(lines: Column, state: Column) -> Column:
@@ -113,7 +124,9 @@ def station_label_expr(lines: Column, state: Column) -> Column:
     that has one and whose text holds ' <digits>:'. NULL when no line qualifies.
     """
     pattern = F.concat(F.lit(r"SNOWNET.*\b\Q"), state, F.lit(r"\E\b"))
-    found = F.transform(lines, lambda line: F.regexp_substr(line, pattern))
+    # Only lines holding 'SNOWNET' can match, so the regex runs on those alone.
+    candidates = F.filter(lines, lambda line: line.contains("SNOWNET"))
+    found = F.transform(candidates, lambda line: F.regexp_substr(line, pattern))
     good = F.filter(found, lambda t: t.isNotNull() & t.rlike(r" [0-9]+:"))
     return F.get(good, 0)
 
@@ -179,9 +192,9 @@ def report_data_lines(reports: DataFrame, remove_tabs: bool = False, keep: Seque
     lines, numbered from 1. Columns: report_id, kept columns, ``header`` (array of
     header cells), ``line``, ``cells`` (array of comma-separated cells, no quoting).
     """
-    staged = reports.select(
-        "report_id", *keep, report_lines("body", remove_tabs).alias("_lines")
-    ).withColumn("_h", header_position(F.col("_lines")))
+    staged = with_lines(reports, ["report_id", *keep], remove_tabs).withColumn(
+        "_h", header_position(F.col("_lines"))
+    )
     staged = staged.filter(F.col("_h") > 0)
     header = F.split(F.get(F.col("_lines"), (F.col("_h") - 1).cast("int")), ",", -1)
     later = F.filter(
@@ -227,7 +240,7 @@ def parse_reports(reports: DataFrame) -> DataFrame:
 
 def header_names(reports: DataFrame) -> DataFrame:
     """Each report's header cells with their normalized column names."""
-    staged = reports.select("report_id", report_lines("body", False).alias("_lines")).withColumn(
+    staged = with_lines(reports, ["report_id"], remove_tabs=False).withColumn(
         "_h", header_position(F.col("_lines"))
     )
     staged = staged.filter(F.col("_h") > 0)

@@ -19,10 +19,6 @@ from snowline.schemas import MEASURES, STATION_KEYS, SWE
 from snowline.sources.tables import observations
 
 
-def _station_cols(df: DataFrame) -> list:
-    return [F.col(k) for k in STATION_KEYS]
-
-
 # --- flagship: distribution of snow water equivalent --------------------------------
 
 
@@ -396,3 +392,52 @@ WHERE date > DATE '2005-01-01' AND date < DATE '2015-01-01'
   AND snow_water_equivalent_in_start_of_day_values IS NOT NULL AND NOT isnan(snow_water_equivalent_in_start_of_day_values)
   AND air_temperature_average_degf IS NOT NULL AND NOT isnan(air_temperature_average_degf)
 """
+
+
+# --- snowpack seasons ------------------------------------------------------------------
+
+
+def water_year_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and water year: readings, the peak SWE and its first date, and the
+    first and last day with snow on the ground (SWE above zero).
+
+    One partial-plus-final aggregation: the peak and its earliest date come from a max
+    over (swe, -day number), so no second pass or join is needed.
+    """
+    rows = observations(spark, root).select(
+        *STATION_KEYS, "date", fd.water_year("date").alias("water_year"), F.col(SWE).alias("swe")
+    ).filter(F.col("swe").isNotNull() & ~F.isnan("swe"))
+    day = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    snow = F.when(F.col("swe") > 0, F.col("date"))
+    out = rows.groupBy(*STATION_KEYS, "water_year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.struct(F.col("swe"), (-day).alias("neg_day"))).alias("_peak"),
+        F.min(snow).alias("first_snow"),
+        F.max(snow).alias("last_snow"),
+    )
+    return out.select(
+        *STATION_KEYS,
+        "water_year",
+        "n",
+        F.col("_peak.swe").alias("peak_swe"),
+        F.date_add(F.lit("1970-01-01").cast("date"), -F.col("_peak.neg_day")).alias("peak_date"),
+        "first_snow",
+        "last_snow",
+    )
+
+
+WATER_YEAR_PEAKS_SQL = """
+WITH r AS (
+  SELECT state, site_id, site_name, date,
+         CAST(year(date) + CASE WHEN month(date) >= 10 THEN 1 ELSE 0 END AS INTEGER) AS water_year,
+         snow_water_equivalent_in_start_of_day_values AS swe
+  FROM observations
+  WHERE snow_water_equivalent_in_start_of_day_values IS NOT NULL
+    AND NOT isnan(snow_water_equivalent_in_start_of_day_values)
+)
+SELECT state, site_id, site_name, water_year, count(*) AS n, max(swe) AS peak_swe,
+       min(date) FILTER (WHERE swe = m) AS peak_date,
+       min(date) FILTER (WHERE swe > 0) AS first_snow, max(date) FILTER (WHERE swe > 0) AS last_snow
+FROM (SELECT *, max(swe) OVER (PARTITION BY state, site_id, site_name, water_year) AS m FROM r)
+GROUP BY state, site_id, site_name, water_year
+"""

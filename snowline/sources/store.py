@@ -137,7 +137,11 @@ def merge_observations(spark: SparkSession, target: str, incoming: DataFrame) ->
         for state, year in touched:
             wanted = wanted | ((F.col("state") == F.lit(state)) & (F.col("year") == F.lit(year)))
         parts = parts.unionByName(existing.filter(wanted).drop("year"), allowMissingColumns=False)
-    merged = _year_partitioned(current_rows(parts)).checkpoint(eager=True)
+    # Cluster by partition directory so each (state, year) folder is written by one
+    # task (a few files, not one per task); adaptive execution splits skewed ones.
+    merged = _year_partitioned(current_rows(parts)).repartition("state", "year")
+    if existing is not None:
+        merged = merged.checkpoint(eager=True)
     write_state_store(merged, target, partition_cols=("state", "year"))
 
 

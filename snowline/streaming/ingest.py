@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snowline.operators.extract import extract_station_label, latest_report
-from snowline.operators.ingest import line_status, typed_rows
+from snowline.operators.ingest import line_status, spread_reports, typed_rows
 from snowline.schemas import INGESTED_OBSERVATIONS, STATION_REPORTS
 
 REGISTRY = T.StructType(
@@ -38,17 +38,17 @@ LANDED_ROWS = T.StructType(INGESTED_OBSERVATIONS.fields + [T.StructField("report
 
 def ingest_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Parse one micro-batch of reports into the registry and row folders of ``store``."""
-    batch.persist()
+    spread = spread_reports(batch).persist()
     try:
-        labels = extract_station_label(batch)
+        labels = extract_station_label(spread)
         labels.write.mode("overwrite").parquet(f"{store}/registry/batch={batch_id}")
-        labelled = batch.join(labels.select("report_id", "label"), "report_id", "inner")
+        labelled = spread.join(labels.select("report_id", "label"), "report_id", "inner")
         checked = line_status(labelled)
         kept = checked.filter((F.col("n_cells") == F.col("n_header")) & ~F.col("has_missing_token"))
         rows = typed_rows(kept, keep=["report_id"])
         rows.write.mode("overwrite").partitionBy("state").parquet(f"{store}/rows/batch={batch_id}")
     finally:
-        batch.unpersist()
+        spread.unpersist()
 
 
 def start_report_ingest(
