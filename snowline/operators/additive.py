@@ -222,17 +222,46 @@ def future_frame(
     return history.unionByName(future)
 
 
-def _sum_array(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+# Largest number of changepoints a model row may carry (the fit's default count).
+MAX_CHANGEPOINTS = 25
+
+
+def _model_columns(models: DataFrame, keys: Sequence[str], max_changepoints: int) -> DataFrame:
+    """One row per 'ok' model with its coefficients as plain columns, the changepoint
+    count and the mean absolute slope change, computed once per model."""
+    empty = F.array().cast("array<double>")
+    deltas = F.coalesce(F.col("deltas"), empty)
+    cps = F.coalesce(F.col("changepoints"), empty)
+    n_cp = F.size(deltas)
+    abs_sum = F.aggregate(deltas, F.lit(0.0), lambda acc, d: acc + F.abs(d))
+    guard = F.when(
+        n_cp > max_changepoints,
+        F.raise_error(F.lit(f"a model has more than {max_changepoints} changepoints")),
+    )
+    return models.filter(F.col("status") == "ok").select(
+        *keys,
+        "y_scale",
+        "first_ds",
+        "last_ds",
+        "k",
+        "m",
+        "sigma_obs",
+        n_cp.alias("_n_cp"),
+        (F.when(n_cp > 0, abs_sum / n_cp + 1e-8).otherwise(F.lit(0.0)) + F.coalesce(guard.cast("double"), F.lit(0.0))).alias("_rate"),
+        *[F.get(deltas, j).alias(f"_d{j}") for j in range(max_changepoints)],
+        *[F.get(cps, j).alias(f"_c{j}") for j in range(max_changepoints)],
+        *[F.get(F.col("betas"), j).alias(f"_b{j}") for j in range(N_BETAS)],
+    )
 
 
-def _seasonal(u: Column, betas: Column, offset: int, order: int, period: float) -> Column:
-    terms = F.transform(
-        F.sequence(F.lit(1), F.lit(order)),
-        lambda i: F.get(betas, (i - 1) * 2 + offset) * F.sin(F.lit(2.0 * math.pi) * i * u / F.lit(period))
-        + F.get(betas, (i - 1) * 2 + offset + 1) * F.cos(F.lit(2.0 * math.pi) * i * u / F.lit(period)),
-    )
-    return _sum_array(terms)
+def _fourier_sum(u: Column, offset: int, order: int, period: float) -> Column:
+    total = F.lit(0.0)
+    for i in range(1, order + 1):
+        arg = F.lit(2.0 * math.pi * i / period) * u
+        sin_b = F.col(f"_b{offset + 2 * (i - 1)}")
+        cos_b = F.col(f"_b{offset + 2 * (i - 1) + 1}")
+        total = total + sin_b * F.sin(arg) + cos_b * F.cos(arg)
+    return total
 
 
 def additive_components(
@@ -241,38 +270,36 @@ def additive_components(
     keys: Sequence[str],
     time: str = "ds",
     interval_width: float = 0.95,
+    max_changepoints: int = MAX_CHANGEPOINTS,
 ) -> DataFrame:
     """Trend, weekly, yearly, additive and multiplicative terms with bounds, and yhat
     with its interval, for every frame row of a series with an 'ok' model.
 
-    All arithmetic is built-in column expressions over the joined model row.
+    The model table is first flattened to plain columns (one row per model), then joined
+    to the frame; every term is unrolled column arithmetic, so the scoring runs in
+    whole-stage generated code rather than through per-row array functions.
     """
     keys = list(keys)
     z = interval_z(interval_width)
-    ok = models.filter(F.col("status") == "ok").select(
-        *keys, "y_scale", "first_ds", "last_ds", "k", "m", "sigma_obs", "deltas", "betas", "changepoints"
-    )
-    rows = frame.join(ok, keys, "inner")
+    rows = frame.join(_model_columns(models, keys, max_changepoints), keys, "inner")
     span = F.datediff(F.col("last_ds"), F.col("first_ds"))
     t = F.when(span > 0, F.datediff(F.col(time), F.col("first_ds")) / span).otherwise(F.lit(0.0))
     u = F.datediff(F.col(time), F.lit("1970-01-01").cast("date")).cast("double")
-    cp_terms = F.zip_with(
-        F.coalesce(F.col("deltas"), F.array().cast("array<double>")),
-        F.coalesce(F.col("changepoints"), F.array().cast("array<double>")),
-        lambda d, s: F.when(F.col("_t") >= s, d * (F.col("_t") - s)).otherwise(F.lit(0.0)),
-    )
-    n_cp = F.size(F.coalesce(F.col("deltas"), F.array().cast("array<double>")))
-    rate = F.when(n_cp > 0, _sum_array(F.transform(F.col("deltas"), lambda d: F.abs(d))) / n_cp + 1e-8).otherwise(0.0)
-    ahead = F.greatest(F.col("_t") - 1.0, F.lit(0.0))
-    trend_var = n_cp * 2.0 * rate * rate * ahead * ahead * ahead / 3.0
     staged = rows.withColumn("_t", t).withColumn("_u", u)
+    slope_changes = F.lit(0.0)
+    for j in range(max_changepoints):
+        term = F.col(f"_d{j}") * F.greatest(F.col("_t") - F.col(f"_c{j}"), F.lit(0.0))
+        slope_changes = slope_changes + F.coalesce(term, F.lit(0.0))
+    ahead = F.greatest(F.col("_t") - 1.0, F.lit(0.0))
+    trend_var = F.col("_n_cp") * 2.0 * F.col("_rate") * F.col("_rate") * ahead * ahead * ahead / 3.0
+    others = [c for c in frame.columns if c not in keys and c != time]
     staged = staged.select(
         *keys,
         time,
-        *[c for c in frame.columns if c not in keys and c != time],
-        (F.col("y_scale") * (F.col("k") * F.col("_t") + F.col("m") + _sum_array(cp_terms))).alias("trend"),
-        (F.col("y_scale") * _seasonal(F.col("_u"), F.col("betas"), 0, YEARLY_ORDER, YEAR_DAYS)).alias("yearly"),
-        (F.col("y_scale") * _seasonal(F.col("_u"), F.col("betas"), 2 * YEARLY_ORDER, WEEKLY_ORDER, WEEK_DAYS)).alias("weekly"),
+        *others,
+        (F.col("y_scale") * (F.col("k") * F.col("_t") + F.col("m") + slope_changes)).alias("trend"),
+        (F.col("y_scale") * _fourier_sum(F.col("_u"), 0, YEARLY_ORDER, YEAR_DAYS)).alias("yearly"),
+        (F.col("y_scale") * _fourier_sum(F.col("_u"), 2 * YEARLY_ORDER, WEEKLY_ORDER, WEEK_DAYS)).alias("weekly"),
         (F.col("y_scale") * F.sqrt(trend_var)).alias("_trend_sd"),
         (F.col("y_scale") * F.sqrt(F.col("sigma_obs") * F.col("sigma_obs") + trend_var)).alias("_yhat_sd"),
     )
@@ -280,7 +307,7 @@ def additive_components(
     return staged.select(
         *keys,
         time,
-        *[c for c in frame.columns if c not in keys and c != time],
+        *others,
         "trend",
         (F.col("trend") - z * F.col("_trend_sd")).alias("trend_lower"),
         (F.col("trend") + z * F.col("_trend_sd")).alias("trend_upper"),

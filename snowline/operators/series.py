@@ -91,12 +91,29 @@ def sample_every(df: DataFrame, keys: Sequence[str] = STATION_KEYS, step: int =
     )
 
 
+def by_series(df: DataFrame, keys: Sequence[str] = STATION_KEYS, partitions: int | None = None) -> DataFrame:
+    """Hash-spread rows by series over a fixed number of tasks (default: the session's
+    shuffle partitions).
+
+    Windows and grouped model fits over the series then reuse this partitioning without
+    another shuffle. The count is explicit because per-series work is CPU-heavy on little
+    data: adaptive execution would otherwise merge the partitions into a few tasks.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def weekly_series(
-    df: DataFrame, keys: Sequence[str] = STATION_KEYS, time: str = "date", value: str = SWE, step: int = 7
+    df: DataFrame,
+    keys: Sequence[str] = STATION_KEYS,
+    time: str = "date",
+    value: str = SWE,
+    step: int = 7,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Daily means, resampled to every day, filled on straight lines, then every
-    ``step``-th day from each series' first day."""
-    daily = daily_series(df, keys, time, value)
+    ``step``-th day from each series' first day; spread by series (see :func:`by_series`)."""
+    daily = by_series(daily_series(df, keys, time, value), keys, partitions)
     return sample_every(interpolate_linear(resample_daily(daily, keys), keys), keys, step)
 
 
