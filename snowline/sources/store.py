@@ -133,9 +133,13 @@ def merge_observations(spark: SparkSession, target: str, incoming: DataFrame) ->
     parts = incoming
     existing = _read_if_present(spark, target)
     if existing is not None:
-        wanted = F.lit(False)
+        years_by_state: dict[str, list[int]] = {}
         for state, year in touched:
-            wanted = wanted | ((F.col("state") == F.lit(state)) & (F.col("year") == F.lit(year)))
+            years_by_state.setdefault(state, []).append(year)
+        # One term per state: a partition filter the scan prunes with, never a row scan.
+        wanted = F.lit(False)
+        for state, years in sorted(years_by_state.items()):
+            wanted = wanted | ((F.col("state") == F.lit(state)) & F.col("year").isin(sorted(years)))
         parts = parts.unionByName(existing.filter(wanted).drop("year"), allowMissingColumns=False)
     # Cluster by partition directory so each (state, year) folder is written by one
     # task (a few files, not one per task); adaptive execution splits skewed ones.
