@@ -227,8 +227,8 @@ MAX_CHANGEPOINTS = 25
 
 
 def _model_columns(models: DataFrame, keys: Sequence[str], max_changepoints: int) -> DataFrame:
-    """One row per 'ok' model with its coefficients as plain columns, the changepoint
-    count and the mean absolute slope change, computed once per model."""
+    """One row per 'ok' model with the changepoint count and the mean absolute slope
+    change computed once per model (missing arrays as empty ones)."""
     empty = F.array().cast("array<double>")
     deltas = F.coalesce(F.col("deltas"), empty)
     cps = F.coalesce(F.col("changepoints"), empty)
@@ -248,9 +248,9 @@ def _model_columns(models: DataFrame, keys: Sequence[str], max_changepoints: int
         "sigma_obs",
         n_cp.alias("_n_cp"),
         (F.when(n_cp > 0, abs_sum / n_cp + 1e-8).otherwise(F.lit(0.0)) + F.coalesce(guard.cast("double"), F.lit(0.0))).alias("_rate"),
-        *[F.get(deltas, j).alias(f"_d{j}") for j in range(max_changepoints)],
-        *[F.get(cps, j).alias(f"_c{j}") for j in range(max_changepoints)],
-        *[F.get(F.col("betas"), j).alias(f"_b{j}") for j in range(N_BETAS)],
+        deltas.alias("_deltas"),
+        cps.alias("_cps"),
+        "betas",
     )
 
 
@@ -258,8 +258,8 @@ def _fourier_sum(u: Column, offset: int, order: int, period: float) -> Column:
     total = F.lit(0.0)
     for i in range(1, order + 1):
         arg = F.lit(2.0 * math.pi * i / period) * u
-        sin_b = F.col(f"_b{offset + 2 * (i - 1)}")
-        cos_b = F.col(f"_b{offset + 2 * (i - 1) + 1}")
+        sin_b = F.get(F.col("betas"), offset + 2 * (i - 1))
+        cos_b = F.get(F.col("betas"), offset + 2 * (i - 1) + 1)
         total = total + sin_b * F.sin(arg) + cos_b * F.cos(arg)
     return total
 
@@ -275,9 +275,9 @@ def additive_components(
     """Trend, weekly, yearly, additive and multiplicative terms with bounds, and yhat
     with its interval, for every frame row of a series with an 'ok' model.
 
-    The model table is first flattened to plain columns (one row per model), then joined
-    to the frame; every term is unrolled column arithmetic, so the scoring runs in
-    whole-stage generated code rather than through per-row array functions.
+    Per-model values are computed once on the model table, which is then joined to the
+    frame; every term is unrolled arithmetic over constant-index array elements, so the
+    scoring runs in whole-stage generated code rather than through per-row lambdas.
     """
     keys = list(keys)
     z = interval_z(interval_width)
@@ -288,7 +288,7 @@ def additive_components(
     staged = rows.withColumn("_t", t).withColumn("_u", u)
     slope_changes = F.lit(0.0)
     for j in range(max_changepoints):
-        term = F.col(f"_d{j}") * F.greatest(F.col("_t") - F.col(f"_c{j}"), F.lit(0.0))
+        term = F.get(F.col("_deltas"), j) * F.greatest(F.col("_t") - F.get(F.col("_cps"), j), F.lit(0.0))
         slope_changes = slope_changes + F.coalesce(term, F.lit(0.0))
     ahead = F.greatest(F.col("_t") - 1.0, F.lit(0.0))
     trend_var = F.col("_n_cp") * 2.0 * F.col("_rate") * F.col("_rate") * ahead * ahead * ahead / 3.0

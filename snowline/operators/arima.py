@@ -219,8 +219,9 @@ def numeric_hessian(fun, x: np.ndarray) -> np.ndarray:
     return hess
 
 
-def fit_sarima(y: np.ndarray) -> dict:
-    """Fit one weekly series; returns parameters, log-likelihood, standard errors, status."""
+def fit_sarima(y: np.ndarray, with_errors: bool = True) -> dict:
+    """Fit one weekly series; returns parameters, log-likelihood, status and, with
+    ``with_errors``, standard errors and p-values from the numerical Hessian."""
     n = int(y.size)
     out = {"n": n, "phi": None, "seasonal_phi": None, "theta": None, "sigma2": None, "loglik": None,
            "se": None, "p": None, "status": "too_short"}
@@ -247,18 +248,19 @@ def fit_sarima(y: np.ndarray) -> dict:
             out["status"] = "failed"
             return out
         est = np.array([best[0], best[1], best[2], s2])
-        hess = numeric_hessian(lambda x: full_loglik(w, x), est)
         se = [None] * 4
         p = [None] * 4
-        try:
-            cov = np.linalg.inv(-hess)
-            diag = np.diag(cov)
-            for i in range(4):
-                if np.isfinite(diag[i]) and diag[i] > 0:
-                    se[i] = float(math.sqrt(diag[i]))
-                    p[i] = float(math.erfc(abs(est[i] / se[i]) / math.sqrt(2.0)))
-        except np.linalg.LinAlgError:
-            pass
+        if with_errors:
+            hess = numeric_hessian(lambda x: full_loglik(w, x), est)
+            try:
+                cov = np.linalg.inv(-hess)
+                diag = np.diag(cov)
+                for i in range(4):
+                    if np.isfinite(diag[i]) and diag[i] > 0:
+                        se[i] = float(math.sqrt(diag[i]))
+                        p[i] = float(math.erfc(abs(est[i] / se[i]) / math.sqrt(2.0)))
+            except np.linalg.LinAlgError:
+                pass
         out.update(phi=float(est[0]), seasonal_phi=float(est[1]), theta=float(est[2]), sigma2=float(s2),
                    loglik=float(ll), se=se, p=p, status="ok")
     except (ValueError, FloatingPointError, np.linalg.LinAlgError, OverflowError):
@@ -509,7 +511,7 @@ def validate_in_sample(
         after = (pdf[time] > cut).to_numpy()
         if not after.any():
             return pd.DataFrame(columns=schema.names)
-        model = fit_sarima(y)
+        model = fit_sarima(y, with_errors=False)
         if model["status"] != "ok":
             return pd.DataFrame(columns=schema.names)
         means = one_step_means(y, model["phi"], model["seasonal_phi"], model["theta"])
