@@ -39,6 +39,18 @@ def coerce_numeric(df: DataFrame, cols: Sequence[str], suffix: str = "_value") -
     return df.select("*", *[plain_number(c).alias(f"{c}{suffix}") for c in cols])
 
 
+def select_measures(
+    df: DataFrame,
+    keep: Sequence[str] | None = None,
+    drop: Sequence[str] | None = None,
+    keys: Sequence[str] = ("state", "site_id", "site_name", "date"),
+) -> DataFrame:
+    """Keep the key columns plus only ``keep`` measures, or drop the ``drop`` measures."""
+    if keep is not None:
+        return df.select(*keys, *keep)
+    return df.drop(*(drop or ()))
+
+
 def relabel_columns(df: DataFrame, prefix: str | None = None, names: dict[str, str] | None = None) -> DataFrame:
     """Prefix every column name, or rename some columns (e.g. ``ds`` to ``Date``)."""
     if names:

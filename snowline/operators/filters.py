@@ -70,3 +70,14 @@ def drop_blank(df: DataFrame, col: str) -> DataFrame:
 def slice_from(df: DataFrame, start, col: str = "ds") -> DataFrame:
     """Rows from ``start`` on, inclusive."""
     return df.filter(F.col(col) >= F.lit(_date(start)))
+
+
+def find_station(labels: DataFrame, text: str, keys=("state",), order: str = "report_id", label: str = "label") -> DataFrame:
+    """Per key, the first row (smallest ``order``) whose label contains ``text`` as a
+    literal, case-sensitive substring, so '30' also matches '1030'.
+
+    A min over (order, label) merges map-side; no group is gathered in one task.
+    """
+    hits = labels.filter(F.col(label).contains(text))
+    first = hits.groupBy(*keys).agg(F.min(F.struct(order, label)).alias("_first"))
+    return first.select(*keys, F.col(f"_first.{order}").alias(order), F.col(f"_first.{label}").alias(label))

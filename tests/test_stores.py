@@ -78,3 +78,25 @@ def test_landed_reports_round_trip(spark, odd, tmp_path):
     assert multiset(ingest.ingest_observations(back)) == multiset(ingest.ingest_observations(once))
     only = files.read_reports(spark, root, states=["co"]).select("state").distinct().collect()
     assert [r.state for r in only] == ["CO"]
+
+
+def test_csv_table_keeps_header_names(spark, tmp_path):
+    from snowline.operators.clean import normalize_columns
+
+    path = tmp_path / "panel.csv"
+    # A made-up county panel: blank first header and names ending in a space.
+    path.write_text(",County,County Code ,Deaths\nOregon,Twin County,41125,31\nOhio,Pine County,39619,Suppressed\n")
+    df = files.read_csv_table(spark, str(path))
+    assert df.columns[1:] == ["County", "County Code ", "Deaths"]
+    assert df.count() == 2
+    assert normalize_columns(df).columns[1:] == ["county", "county_code", "deaths"]
+
+
+def test_select_measures_keep_or_drop(spark, small):
+    from snowline.operators.clean import select_measures
+
+    obs = observations(spark, small)
+    kept = select_measures(obs, keep=[SWE])
+    assert kept.columns == ["state", "site_id", "site_name", "date", SWE]
+    dropped = select_measures(obs, drop=["loaded_at"])
+    assert "loaded_at" not in dropped.columns and SWE in dropped.columns
