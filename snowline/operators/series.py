@@ -81,6 +81,21 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str] = STATION_KEYS, time:
     return filled.withColumn(value, out).drop("_t0", "_y0", "_t1", "_y1")
 
 
+def gaps(series: DataFrame, keys: Sequence[str] = STATION_KEYS, time: str = "ds", min_days: int = 1) -> DataFrame:
+    """Runs of missing days between consecutive days of each series: first and last
+    missing day and their count, for runs of at least ``min_days`` days."""
+    w = Window.partitionBy(*keys).orderBy(time)
+    prev = F.lag(time).over(w)
+    staged = series.select(*keys, time).withColumn("_prev", prev)
+    missing = F.datediff(F.col(time), F.col("_prev")) - 1
+    return staged.filter(missing >= min_days).select(
+        *keys,
+        F.date_add(F.col("_prev"), 1).alias("gap_start"),
+        F.date_sub(F.col(time), 1).alias("gap_end"),
+        missing.cast("int").alias("missing_days"),
+    )
+
+
 def sample_every(df: DataFrame, keys: Sequence[str] = STATION_KEYS, step: int = 7, time: str = "ds") -> DataFrame:
     """Rows 1, 1+step, 1+2*step... of each series, counted from its own first row."""
     w = Window.partitionBy(*keys).orderBy(time)

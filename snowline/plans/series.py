@@ -140,6 +140,21 @@ GROUP BY {K}
 """
 
 
+def reading_gaps(spark: SparkSession, root: str, min_days: int = 1) -> DataFrame:
+    """Per station, each run of days without a SWE reading between two days with one:
+    its first and last missing day and its length (the gaps daily filling bridges)."""
+    return ser.gaps(ser.daily_series(observations(spark, root)), STATION_KEYS, min_days=min_days)
+
+
+READING_GAPS_SQL = f"""WITH {_DAILY_SQL}, p AS (
+  SELECT {K}, ds, lag(ds) OVER (PARTITION BY {K} ORDER BY ds) AS prev FROM daily
+)
+SELECT {K}, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(ds - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(datediff('day', prev, ds) - 1 AS INTEGER) AS missing_days
+FROM p WHERE datediff('day', prev, ds) - 1 >= 1
+"""
+
+
 def weekly_decomposition(obs: DataFrame, period: int = 52) -> DataFrame:
     return ser.seasonal_decompose(ser.weekly_series(obs), STATION_KEYS, period).select(
         *STATION_KEYS, "ds", "y", "trend", "seasonal", "resid"
