@@ -46,6 +46,32 @@ def test_ingest_has_no_python(spark, small):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def _query_functions():
+    import importlib
+    import inspect
+
+    out = []
+    for name in ["observations", "series", "reports", "pages", "locations", "forecasts", "counties", "stores", "models"]:
+        mod = importlib.import_module(f"snowline.plans.{name}")
+        for fname, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and params[:2] == ["spark", "root"] and not fname.startswith("_"):
+                out.append((name, fname))
+    return out
+
+
+def test_no_query_runs_row_at_a_time_python(spark, small):
+    import importlib
+
+    checked = 0
+    for module, fname in _query_functions():
+        fn = getattr(importlib.import_module(f"snowline.plans.{module}"), fname)
+        text = plan_text(fn(spark, small))
+        assert "BatchEvalPython" not in text, f"{module}.{fname}"
+        checked += 1
+    assert checked > 80
+
+
 def test_model_jobs_use_grouped_pandas_once(spark, small):
     text = plan_text(models.forecast_rows(spark.read.parquet(f"{small}/observations.parquet")))
     assert len(re.findall(r"FlatMapGroupsInPandas \(\d+\)", text)) == 1
