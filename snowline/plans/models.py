@@ -57,6 +57,16 @@ def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.residual_diagnostics(weekly_decomposition(observations(spark, root)), STATION_KEYS)
 
 
+def sarima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnostic panel data of each station's fitted seasonal ARIMA: its one-step
+    prediction errors, standardized, with their density, Q-Q points and autocorrelation."""
+    series = weekly(spark, root)
+    fitted = arima.sarima_fit(series, STATION_KEYS)
+    steps = arima.sarima_one_step(series, fitted, STATION_KEYS)
+    resid = steps.select(*STATION_KEYS, "ds", (F.col("y") - F.col("mean")).alias("resid"))
+    return diagnostics.residual_diagnostics(resid, STATION_KEYS)
+
+
 # --- additive forecasts -------------------------------------------------------------------
 
 

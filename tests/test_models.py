@@ -165,6 +165,15 @@ def test_diagnostics_panels(spark, small):
     assert np.allclose(dens, 1.0)
 
 
+def test_sarima_residual_panels(spark, small):
+    out = model_plans.sarima_residual_diagnostics(spark, small).toPandas()
+    assert set(out.panel) == {"standardized", "density", "normal", "qq", "acf"}
+    std = out[out.panel == "standardized"].groupby(["state", "site_id", "site_name"]).y
+    assert np.allclose(std.mean(), 0.0, atol=1e-9) and np.allclose(std.std(), 1.0)
+    qq = out[out.panel == "qq"].sort_values(["state", "site_id", "site_name", "position"])
+    assert (qq.groupby(["state", "site_id", "site_name"]).y.diff().dropna() >= 0).all()
+
+
 def test_normal_quantile_expression(spark):
     from statistics import NormalDist
 
