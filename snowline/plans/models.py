@@ -29,9 +29,20 @@ def daily(spark: SparkSession, root: str) -> DataFrame:
 # --- seasonal ARIMA ---------------------------------------------------------------------
 
 
+def every_station(models: DataFrame, obs: DataFrame) -> DataFrame:
+    """Model rows for every station of the observations: a station without any value
+    has no series to fit and gets ``n = 0`` and status 'too_short'."""
+    stations = obs.select(*STATION_KEYS).distinct()
+    joined = stations.join(models, STATION_KEYS, "left")
+    return joined.withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("long"))).withColumn(
+        "status", F.coalesce(F.col("status"), F.lit("too_short"))
+    )
+
+
 def sarima_fit(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal ARIMA (1,1,1)(1,1,0,12) fitted to every station's weekly SWE."""
-    models = arima.sarima_fit(weekly(spark, root), STATION_KEYS)
+    obs = observations(spark, root)
+    models = every_station(arima.sarima_fit(ser.weekly_series(obs), STATION_KEYS), obs)
     return models.select(*STATION_KEYS, "n", "phi", "seasonal_phi", "theta", "sigma2", "loglik", "status")
 
 
@@ -72,7 +83,8 @@ def sarima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 def additive_fit(spark: SparkSession, root: str) -> DataFrame:
     """Additive trend-plus-seasonality model of every station's daily SWE; one row each."""
-    models = additive.additive_fit(daily(spark, root), STATION_KEYS)
+    obs = observations(spark, root)
+    models = every_station(additive.additive_fit(ser.daily_series(obs), STATION_KEYS), obs)
     return models.select(
         *STATION_KEYS, "n", "status", "y_scale", "first_ds", "last_ds", "k", "m", "sigma_obs", "deltas", "betas"
     )

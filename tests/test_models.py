@@ -183,3 +183,18 @@ def test_normal_quantile_expression(spark):
     df = spark.createDataFrame([(p,) for p in ps], "p double")
     got = [r[0] for r in df.select(normal_quantile(F.col("p"))).collect()]
     assert all(abs(g - NormalDist().inv_cdf(p)) < 1e-8 for g, p in zip(got, ps))
+
+
+def test_stations_without_values_get_a_status_row(spark, tmp_path):
+    rows = [("A", 1, "full", dt.date(2000, 1, 1) + dt.timedelta(days=i), float(i % 30), dt.datetime(2001, 1, 1)) for i in range(400)]
+    rows += [("A", 2, "empty", dt.date(2000, 1, 1) + dt.timedelta(days=i), None, dt.datetime(2001, 1, 1)) for i in range(5)]
+    from snowline.schemas import OBSERVATIONS, SWE
+
+    df = spark.createDataFrame(rows, f"state string, site_id long, site_name string, date date, {SWE} double, loaded_at timestamp")
+    full = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(OBSERVATIONS[c].dataType).alias(c) for c in OBSERVATIONS.names])
+    root = str(tmp_path)
+    full.write.parquet(f"{root}/observations.parquet")
+    add = {r.site_name: (r.n, r.status) for r in model_plans.additive_fit(spark, root).collect()}
+    assert add == {"full": (400, "ok"), "empty": (0, "too_short")}
+    sar = {r.site_name: (r.n, r.status) for r in model_plans.sarima_fit(spark, root).collect()}
+    assert sar["empty"] == (0, "too_short") and sar["full"][1] == "ok"
