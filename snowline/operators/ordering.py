@@ -1,8 +1,9 @@
 """Orderings, positions and limits.
 
 Positions inside a station or state come from windows over that key. A position over a
-whole table never uses an unpartitioned window: it is built from per-value counts,
-value-range buckets and prefix sums, so no single task sees the whole table.
+whole table is built from per-value counts, value-range buckets and prefix sums, so no
+single task sees the whole table; the only unpartitioned window runs over one row per
+bucket.
 """
 
 from __future__ import annotations
