@@ -100,3 +100,12 @@ def test_select_measures_keep_or_drop(spark, small):
     assert kept.columns == ["state", "site_id", "site_name", "date", SWE]
     dropped = select_measures(obs, drop=["loaded_at"])
     assert "loaded_at" not in dropped.columns and SWE in dropped.columns
+
+
+def test_command_line_runner_writes_query_result(spark, small, tmp_path):
+    from snowline.__main__ import main
+
+    out = str(tmp_path / "swe")
+    main(["observations.swe_distribution", small, out, "--partition-by", "state"])
+    back = spark.read.parquet(out)
+    assert back.count() > 0 and set(back.columns) == {"state", "bin_start", "bin_end", "n", "probability"}
