@@ -268,24 +268,35 @@ def fit_sarima(y: np.ndarray, with_errors: bool = True) -> dict:
     return out
 
 
-def one_step_means(y: np.ndarray, phi: float, sphi: float, theta: float, s: int = SEASON) -> np.ndarray:
-    """One-step-ahead predictions of y; NaN for the first 2(s+1) rows.
+def one_step_means(
+    y: np.ndarray, phi: float, sphi: float, theta: float, s: int = SEASON, first: int | None = None
+) -> np.ndarray:
+    """One-step-ahead predictions of y from row ``first`` on (default 2(s+1), the first
+    row whose every lag exists); NaN before.
 
     mean_t = y_{t-1} + y_{t-s} - y_{t-s-1} + sum a_k w_{t-k} + theta v_{t-1}, with the
-    errors v of earlier predictions (zero before the first).
+    errors v of earlier predictions (zero before the first). With an earlier ``first``,
+    terms whose lags do not exist yet count as zero: the conditional expectation given
+    only the rows seen so far.
     """
     y = np.asarray(y, dtype=float)
     n = y.size
     lag = s + 1
-    start = 2 * lag
+    start = 2 * lag if first is None else max(1, first)
     mean = np.full(n, np.nan)
     if n <= start:
         return mean
-    w = np.full(n, np.nan)
+    w = np.zeros(n)
     w[lag:] = y[lag:] - y[lag - 1 : -1] - y[1:-s] + y[:-lag]
     a = ar_lags(phi, sphi, s)
     idx = np.arange(start, n)
-    base = y[idx - 1] + y[idx - s] - y[idx - lag] + a[0] * w[idx - 1] + a[s - 1] * w[idx - s] + a[s] * w[idx - lag]
+
+    def lagged(values: np.ndarray, k: int) -> np.ndarray:
+        pos = idx - k
+        return np.where(pos >= 0, values[np.maximum(pos, 0)], 0.0)
+
+    seasonal = np.where(idx >= lag, lagged(y, s) - lagged(y, lag), 0.0)
+    base = y[idx - 1] + seasonal + a[0] * lagged(w, 1) + a[s - 1] * lagged(w, s) + a[s] * lagged(w, lag)
     if theta == 0.0:
         mean[start:] = base
         return mean
@@ -496,6 +507,8 @@ def validate_in_sample(
     """Fit each series and score its one-step predictions from the first row after
     ``cutoff`` on, in one pass per series: ``n`` pairs and the unrounded ``mse``.
 
+    Every row but a series' very first has a prediction (lags that do not exist yet
+    count as zero), so a series that starts after the cutoff is scored on all its rows.
     The model is scored on the data it was fitted to (an in-sample check)."""
     import datetime as dt
 
@@ -514,7 +527,7 @@ def validate_in_sample(
         model = fit_sarima(y, with_errors=False)
         if model["status"] != "ok":
             return pd.DataFrame(columns=schema.names)
-        means = one_step_means(y, model["phi"], model["seasonal_phi"], model["theta"])
+        means = one_step_means(y, model["phi"], model["seasonal_phi"], model["theta"], first=1)
         first = int(np.argmax(after))
         pick = np.zeros(y.size, dtype=bool)
         pick[first:] = True
