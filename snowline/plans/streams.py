@@ -2,8 +2,10 @@
 
 Each starts its stream with an available-now trigger (every file present is processed,
 in as many micro-batches as the source options give), waits for it, and returns the
-maintained table. Checkpoints and stores go to a fresh folder under the shared
-checkpoint folder; a rerun on the same folders resumes where the last run stopped.
+maintained table. Each call uses a fresh folder under the shared checkpoint folder;
+a long-running job calls ``snowline.streaming.ingest.start_report_ingest`` or
+``snowline.streaming.upsert.start_observation_upsert`` with fixed store and checkpoint
+folders instead, and a restart on those folders resumes where the last run stopped.
 """
 
 from __future__ import annotations
