@@ -67,3 +67,38 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one == other
+
+
+def _python_parse_date(text):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    try:
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+            return dt.date(int(t[:4]), int(t[5:7]), int(t[8:10]))
+        if re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{2}", t):
+            yy = int(t[6:8])
+            return dt.date(1900 + yy if yy >= 69 else 2000 + yy, int(t[:2]), int(t[3:5]))
+    except ValueError:
+        return None
+    return None
+
+
+date_texts = st.one_of(
+    st.builds(lambda y, m, d: f"{y:04d}-{m:02d}-{d:02d}", st.integers(1, 2999), st.integers(0, 13), st.integers(0, 32)),
+    st.builds(lambda m, d, y: f"{m:02d}/{d:02d}/{y:02d}", st.integers(0, 13), st.integers(0, 32), st.integers(0, 99)),
+    st.builds(lambda s: f" {s} ", st.dates().map(lambda d: d.isoformat())),
+    st.text(alphabet="0123456789-/ ", max_size=12),
+)
+
+
+@SETTINGS
+@given(st.lists(date_texts, min_size=1, max_size=40))
+def test_parse_date_matches_python_rules(spark, texts):
+    from snowline.functions.dates import parse_date
+
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    got = [r[0] for r in df.select(parse_date("c")).collect()]
+    assert got == [_python_parse_date(t) for t in texts]
