@@ -102,3 +102,45 @@ def test_parse_date_matches_python_rules(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "c string")
     got = [r[0] for r in df.select(parse_date("c")).collect()]
     assert got == [_python_parse_date(t) for t in texts]
+
+
+def _python_band(rate):
+    import math
+
+    if rate is None:
+        return None
+    k = min(max(math.ceil(rate / 2), 1), 16)
+    return "0-2" if k == 1 else ">30" if k == 16 else f"{2 * (k - 1)}.1-{2 * k}"
+
+
+def _python_number(text):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) else None
+
+
+@SETTINGS
+@given(
+    st.lists(st.text(alphabet="Ab (x)_.", max_size=14), min_size=1, max_size=20),
+    st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.+- eUn", max_size=7)), min_size=1, max_size=20),
+    st.lists(st.one_of(st.none(), st.floats(min_value=-5, max_value=40, allow_nan=False)), min_size=1, max_size=20),
+    st.lists(st.integers(min_value=0, max_value=999999), min_size=1, max_size=20),
+)
+def test_column_functions_match_python_rules(spark, headers, cells, rates, codes):
+    from snowline.functions import numbers as fn
+    from snowline.functions import text as ft
+    from snowline.operators.clean import normalized_name
+
+    h = spark.createDataFrame([(x,) for x in headers], "c string")
+    assert [r[0] for r in h.select(ft.normalize_name("c")).collect()] == [normalized_name(x) for x in headers]
+    c = spark.createDataFrame([(x,) for x in cells], "c string")
+    assert [r[0] for r in c.select(fn.plain_number("c")).collect()] == [_python_number(x) for x in cells]
+    r = spark.createDataFrame([(x,) for x in rates], "c double")
+    assert [row[0] for row in r.select(fn.rate_band("c")).collect()] == [_python_band(x) for x in rates]
+    z = spark.createDataFrame([(x, f"County, State<br>{x}") for x in codes], "c long, h string")
+    got = z.select(ft.zero_pad("c"), ft.code_from_label("h")).collect()
+    assert [row[0] for row in got] == [str(x).rjust(5, "0") for x in codes]
+    assert [row[1] for row in got] == [("0" + str(x)) if len(str(x)) == 4 else str(x) for x in codes]
