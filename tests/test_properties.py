@@ -144,3 +144,22 @@ def test_column_functions_match_python_rules(spark, headers, cells, rates, codes
     got = z.select(ft.zero_pad("c"), ft.code_from_label("h")).collect()
     assert [row[0] for row in got] == [str(x).rjust(5, "0") for x in codes]
     assert [row[1] for row in got] == [("0" + str(x)) if len(str(x)) == 4 else str(x) for x in codes]
+
+
+def test_results_do_not_depend_on_other_stations(spark, odd):
+    from pyspark.sql import functions as F
+
+    from snowline.operators import ingest
+    from snowline.sources.tables import observations, station_reports
+
+    reports = station_reports(spark, odd)
+    state = reports.select("state").orderBy("state").first()[0]
+    whole = ingest.ingest_observations(reports).filter(F.col("state") == state)
+    alone = ingest.ingest_observations(reports.filter(F.col("state") == state))
+    assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, alone.collect()), key=repr)
+
+    obs = observations(spark, odd)
+    site = obs.select("site_id").orderBy("site_id").first()[0]
+    weekly_whole = series.weekly_series(obs).filter(F.col("site_id") == site)
+    weekly_alone = series.weekly_series(obs.filter(F.col("site_id") == site))
+    assert sorted(map(tuple, weekly_whole.collect())) == sorted(map(tuple, weekly_alone.collect()))
