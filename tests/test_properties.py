@@ -1,5 +1,6 @@
 """Properties on generated inputs: shares sum to one, filling keeps known values,
-positions equal a brute-force rank, results do not depend on partitioning."""
+positions equal a brute-force rank, column functions follow plain-Python versions of
+their rules, and results depend neither on partitioning nor on other stations."""
 
 from __future__ import annotations
 
