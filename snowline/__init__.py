@@ -16,4 +16,13 @@ Layout:
 * ``streaming``  Structured Streaming versions of ingest and upsert.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Grouped pandas kernels and pandas UDFs run in Python workers, which may not have this
+# package installed (or on their path). Serializing its functions by value ships the
+# code with each task, so workers need only numpy, pandas and pyarrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
