@@ -392,12 +392,17 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def publish_lexicon(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary, text: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words (ties by word) and hand the file to every executor.
+    """Compile the most frequent words, at most ``size``, and hand the file to every executor.
 
-    Only those words reach the driver. The file is written to the shared checkpoint folder,
+    Words are counted over all texts; the counts' distribution gives the least count at which
+    no more than ``size`` words remain, and only those reach the driver. The file is written to the shared checkpoint folder,
     from which Spark copies it to each executor, also to one that starts later.
     """
-    top = count_words(docs, text).orderBy(F.desc("n"), "word").limit(size).collect()
+    counts = f"{checkpoint_root(spark)}/words-{uuid.uuid4().hex}"
+    count_words(docs, text).withColumn("step", F.floor(8 * F.log2("n")).cast("int")).write.parquet(counts)
+    steps = spark.read.parquet(counts).groupBy("step").count().collect()
+    enough = [s.step for s in steps if sum(r["count"] for r in steps if r.step >= s.step) <= size]
+    top = spark.read.parquet(counts).where(F.col("step") >= min(enough)).select("word").collect() if enough else []
     words = [row.word.encode() for row in top]
     packed = pack_arrays(compile_lexicon(dict(zip(words, vocabulary.merge(words)))))
     name = f"lexicon-{uuid.uuid4().hex}"

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snowline.llm import bpe
+from snowline.llm import bpe, packing, simhash, warc
 from snowline.llm.shared import read_corpus
+from snowline.session import fresh_dir
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -20,3 +22,31 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     docs, tokenizer = read_corpus(spark, root, "documents"), tokenizer_file()
     lexicon = bpe.publish_lexicon(spark, docs, bpe.Vocabulary(tokenizer))
     return bpe.round_trip_digests(docs, tokenizer, lexicon)
+
+
+END_OF_DOCUMENT = 1
+
+
+def pack_sequences(docs: DataFrame) -> DataFrame:
+    """Every document's pieces in sequences of 2048 tokens."""
+    tokenizer = tokenizer_file()
+    special = bpe.Vocabulary(tokenizer).special
+    return packing.pack_documents(docs, tokenizer.replace(".json", ".tiktoken"), special, END_OF_DOCUMENT)
+
+
+def pack_corpus(spark: SparkSession, root: str) -> DataFrame:
+    return pack_sequences(read_corpus(spark, root, "documents"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every page to a new web archive and reads its records back."""
+    folder = fresh_dir(spark, "archive")
+    warc.write_archive(read_corpus(spark, root, "pages"), folder)
+    records = warc.read_archive(spark, folder)
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint and the smallest id of its group of near duplicates."""
+    found = simhash.near_duplicates(read_corpus(spark, root, "documents"))
+    return found.select("doc_id", simhash.hex_fingerprint(F.col("print")).alias("fingerprint"), "component_id")
