@@ -85,7 +85,8 @@ def linked(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     full = keyed.join(buckets, ["segment", "key"]).checkpoint()
 
     pairs = full.where(F.col("n") <= DENSE_BUCKET).groupBy("segment", "key").agg(F.collect_list("print").alias("members"))
-    pairs = pairs.select("segment", "members", F.explode("members").alias("a")).select("segment", "a", F.explode(F.filter("members", lambda b: b > F.col("a"))).alias("b"))
+    later = lambda a: F.transform(F.filter("members", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = pairs.select("segment", F.explode(F.flatten(F.transform("members", later))).alias("pair")).select("segment", "pair.*")
     differ = lambda k: F.bit_count(F.col("a").bitwiseXOR(F.col("b")).bitwiseAND(F.lit(masks[k % len(masks)])))
     chain = lambda k: reduce(Column.__and__, [reduce(Column.__add__, [differ(k + j) for j in range(size)]) <= size * distance // len(masks) for size in range(3, len(masks) + 1)], F.lit(True))
     within = reduce(lambda rest, k: F.when(F.col("segment") == k, chain(k)).otherwise(rest), ring, F.lit(False))
