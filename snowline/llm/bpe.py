@@ -26,12 +26,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowline.llm.shared import worker_store
+from snowline.llm.shared import in_groups, most_frequent, worker_store
 from snowline.session import checkpoint_root
 
 LEXICON_WORDS = 100_000
 KEPT_PIECES = 500_000  # pieces whose ids a worker keeps; beyond that, only those in use
-GROUP_CHARS = 4_000_000
 LONG_WORD = 100
 NO_PAIR = np.iinfo(np.int64).max
 
@@ -260,18 +259,6 @@ def split_words(piece: str) -> list[str]:
     return [piece[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(piece)]
 
 
-def in_groups(texts: Iterable[str]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= GROUP_CHARS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
     """The runs ``flat[start : start + size]`` one after another, of the given rows or of all."""
     if rows is not None:
@@ -398,11 +385,7 @@ def publish_lexicon(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary
     no more than ``size`` words remain, and only those reach the driver. The file is written to the shared checkpoint folder,
     from which Spark copies it to each executor, also to one that starts later.
     """
-    counts = f"{checkpoint_root(spark)}/words-{uuid.uuid4().hex}"
-    count_words(docs, text).withColumn("step", F.floor(8 * F.log2("n")).cast("int")).write.parquet(counts)
-    steps = spark.read.parquet(counts).groupBy("step").count().collect()
-    enough = [s.step for s in steps if sum(r["count"] for r in steps if r.step >= s.step) <= size]
-    top = spark.read.parquet(counts).where(F.col("step") >= min(enough)).select("word").collect() if enough else []
+    top = most_frequent(count_words(docs, text), size).select("word").collect()
     words = [row.word.encode() for row in top]
     packed = pack_arrays(compile_lexicon(dict(zip(words, vocabulary.merge(words)))))
     name = f"lexicon-{uuid.uuid4().hex}"

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowline.llm import bpe, packing, simhash, warc
-from snowline.llm.shared import read_corpus
+from snowline.llm import bpe, chunks, language, packing, sanitise, simhash, toxicity, warc
+from snowline.llm.shared import fold, read_corpus
 from snowline.session import fresh_dir
 
 
@@ -50,3 +50,33 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the smallest id of its group of near duplicates."""
     found = simhash.near_duplicates(read_corpus(spark, root, "documents"))
     return found.select("doc_id", simhash.hex_fingerprint(F.col("print")).alias("fingerprint"), "component_id")
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learned from the two thirds of documents not held out."""
+    docs = read_corpus(spark, root, "documents").withColumn("held_out", F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False)))
+    model = language.train(docs.where("NOT held_out"))
+    found = docs.select("doc_id", "held_out", language.predict(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity, learned from the four fifths of labels not held out."""
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    docs = read_corpus(spark, root, "documents")
+    model = toxicity.train(docs.where(~held_out), read_corpus(spark, root, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage that an earlier document, or an earlier part of the same one, holds too."""
+    return chunks.repeated_passages(read_corpus(spark, root, "documents"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's personal data: counts by kind, and places of all findings."""
+    found = sanitise.find_personal_data(read_corpus(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    spans = sanitise.all_spans(F.col("base"), F.col("terms"))
+    return found.select("doc_id", *map(count, sanitise.PATTERNS), F.sha2(sanitise.span_list(F.col("base")), 256).alias("base_sha256"), sanitise.span_list(spans).alias("spans"))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import types
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLES = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "pages": "page_id BIGINT, url STRING, html STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
-}
+from snowline.session import checkpoint_root
+
+LETTERS = re.compile(r"[^\W\d_]+")
+
+GROUP_CHARS = 4_000_000
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +36,46 @@ def worker_store() -> dict:
     """
     name = "snowline_worker_store"
     return sys.modules.setdefault(name, types.ModuleType(name)).__dict__
+
+
+def in_groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Texts in lists of a few megabytes each."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written to the shared checkpoint folder and read back."""
+    path = f"{checkpoint_root(table.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``, at most ``size`` of them.
+
+    The distribution of ``n`` in steps of an eighth of a doubling gives the least count at
+    which no more than ``size`` rows remain, so rows are neither sorted nor gathered.
+    """
+    counts = stored(counts.withColumn("step", F.floor(8 * F.log2("n")).cast("int")), "counts")
+    steps = counts.groupBy("step").count().collect()
+    enough = [s.step for s in steps if sum(r["count"] for r in steps if r.step >= s.step) <= size]
+    return counts.where(F.col("step") >= min(enough, default=1 << 30)).drop("step")
+
+
+def distinct_words(texts: list[str], score: Callable[[list[list[str]]], object]):
+    """For lower-cased texts: the text of each white-space token, its number, and what
+    ``score`` makes of the letters-only words of each distinct token."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    tokens = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.string())))
+    numbered = tokens.flatten().dictionary_encode()
+    return pc.list_parent_indices(tokens).to_numpy(), numbered.indices.to_numpy(), score([LETTERS.findall(t) for t in numbered.dictionary.to_pylist()])
