@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowline.llm import bpe, chunks, language, packing, sanitise, simhash, toxicity, warc
+from snowline.llm import bpe, chunks, language, nearest, packing, sanitise, simhash, toxicity, warc
 from snowline.llm.shared import fold, read_corpus
 from snowline.session import fresh_dir
 
@@ -80,3 +80,9 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     spans = sanitise.all_spans(F.col("base"), F.col("terms"))
     return found.select("doc_id", *map(count, sanitise.PATTERNS), F.sha2(sanitise.span_list(F.col("base")), 256).alias("base_sha256"), sanitise.span_list(spans).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other vectors of every vector whose id is divisible by 100."""
+    rows = read_corpus(spark, root, "embeddings")
+    return nearest.nearest_neighbours(rows.where("vec_id % 100 = 0"), rows)
