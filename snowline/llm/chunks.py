@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snowline.llm.shared import in_groups, stored
+from snowline.llm.shared import in_groups
 
 CHUNK_WORDS = 4  # on average
 LEAST_WORDS = 16  # of a repeated passage, counted over its whole chunks
@@ -92,10 +92,11 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, words: in
     either end may be missing. Rows that repeat an id and text count as one document; rows
     without an id are left out.
     """
-    chunks = stored(chunk_documents(docs, words), "chunks")
+    chunks = chunk_documents(docs, words)  # cutting twice is cheaper than keeping every chunk
     place = F.struct("doc_id", "start")
-    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("digest", "first")
-    again = chunks.join(first, "digest").where(place != F.col("first")).select("doc_id", "start", "end", "words", F.col("first.doc_id").alias("source_id")).distinct()
+    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    again = chunks.join(first, "digest").where(place != F.col("first")).select("doc_id", "start", "end", "words", F.col("first.doc_id").alias("source_id"))
+    again = again.repartition("doc_id").dropDuplicates(["doc_id", "start"])
     order = Window.partitionBy("doc_id").orderBy("start")
     runs = again.withColumn("opens", F.coalesce(F.col("start") != F.lag("end").over(order), F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
