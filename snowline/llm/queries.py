@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowline.llm import bpe, chunks, language, nearest, packing, sanitise, simhash, toxicity, warc
+from snowline.llm import bpe, chunks, language, nearest, packing, sanitise, search, simhash, toxicity, warc
 from snowline.llm.shared import fold, read_corpus
 from snowline.session import fresh_dir
 
@@ -86,3 +86,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest other vectors of every vector whose id is divisible by 100."""
     rows = read_corpus(spark, root, "embeddings")
     return nearest.nearest_neighbours(rows.where("vec_id % 100 = 0"), rows)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best other documents by BM25 for every document whose id is divisible by 100."""
+    docs = read_corpus(spark, root, "documents")
+    return search.search(docs.where("doc_id % 100 = 0"), docs)
