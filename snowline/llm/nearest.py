@@ -42,7 +42,7 @@ def split_graph(vectors: np.ndarray, parts: int) -> np.ndarray:
     where most of their neighbours are, largest gain first, while there is room.
     """
     n = len(vectors)
-    near = np.concatenate([np.argpartition(distances(vectors[at : at + 500], vectors), min(NEIGHBOURS, n - 1), axis=1)[:, : NEIGHBOURS + 1] for at in range(0, n, 500)])
+    near = np.concatenate([np.argpartition(distances(vectors[at : at + 500], vectors), min(NEIGHBOURS, n - 1), axis=1)[:, : NEIGHBOURS + 1].copy() for at in range(0, n, 500)])
     part = np.zeros(n, np.int64)
 
     def halve(rows: np.ndarray, first: int, count: int) -> None:
