@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from snowline.llm.shared import distinct_words, in_groups, stored
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 16_384
+SHARD_DOCUMENTS = 8_192
 BLOCK_DOCUMENTS = 64
 
 
