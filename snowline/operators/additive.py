@@ -222,11 +222,7 @@ def future_frame(
     return history.unionByName(future)
 
 
-# Largest number of changepoints a model row may carry (the fit's default count).
-MAX_CHANGEPOINTS = 25
-
-
-def _model_columns(models: DataFrame, keys: Sequence[str], max_changepoints: int) -> DataFrame:
+def _model_columns(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per 'ok' model with the changepoint count and the mean absolute slope
     change computed once per model (missing arrays as empty ones)."""
     empty = F.array().cast("array<double>")
@@ -234,10 +230,6 @@ def _model_columns(models: DataFrame, keys: Sequence[str], max_changepoints: int
     cps = F.coalesce(F.col("changepoints"), empty)
     n_cp = F.size(deltas)
     abs_sum = F.aggregate(deltas, F.lit(0.0), lambda acc, d: acc + F.abs(d))
-    guard = F.when(
-        n_cp > max_changepoints,
-        F.raise_error(F.lit(f"a model has more than {max_changepoints} changepoints")),
-    )
     return models.filter(F.col("status") == "ok").select(
         *keys,
         "y_scale",
@@ -247,7 +239,7 @@ def _model_columns(models: DataFrame, keys: Sequence[str], max_changepoints: int
         "m",
         "sigma_obs",
         n_cp.alias("_n_cp"),
-        (F.when(n_cp > 0, abs_sum / n_cp + 1e-8).otherwise(F.lit(0.0)) + F.coalesce(guard.cast("double"), F.lit(0.0))).alias("_rate"),
+        F.when(n_cp > 0, abs_sum / n_cp + 1e-8).otherwise(F.lit(0.0)).alias("_rate"),
         deltas.alias("_deltas"),
         cps.alias("_cps"),
         "betas",
@@ -270,26 +262,22 @@ def additive_components(
     keys: Sequence[str],
     time: str = "ds",
     interval_width: float = 0.95,
-    max_changepoints: int = MAX_CHANGEPOINTS,
 ) -> DataFrame:
     """Trend, weekly, yearly, additive and multiplicative terms with bounds, and yhat
     with its interval, for every frame row of a series with an 'ok' model.
 
     Per-model values are computed once on the model table, which is then joined to the
-    frame; every term is unrolled arithmetic over constant-index array elements, so the
-    scoring runs in whole-stage generated code rather than through per-row lambdas.
+    frame. The trend sums every changepoint of a model, however many there are.
     """
     keys = list(keys)
     z = interval_z(interval_width)
-    rows = frame.join(_model_columns(models, keys, max_changepoints), keys, "inner")
+    rows = frame.join(_model_columns(models, keys), keys, "inner")
     span = F.datediff(F.col("last_ds"), F.col("first_ds"))
     t = F.when(span > 0, F.datediff(F.col(time), F.col("first_ds")) / span).otherwise(F.lit(0.0))
     u = F.datediff(F.col(time), F.lit("1970-01-01").cast("date")).cast("double")
     staged = rows.withColumn("_t", t).withColumn("_u", u)
-    slope_changes = F.lit(0.0)
-    for j in range(max_changepoints):
-        term = F.get(F.col("_deltas"), j) * F.greatest(F.col("_t") - F.get(F.col("_cps"), j), F.lit(0.0))
-        slope_changes = slope_changes + F.coalesce(term, F.lit(0.0))
+    changes = F.zip_with("_deltas", "_cps", lambda d, c: F.coalesce(d * F.greatest(F.col("_t") - c, F.lit(0.0)), F.lit(0.0)))
+    slope_changes = F.aggregate(changes, F.lit(0.0), lambda total, change: total + change)
     ahead = F.greatest(F.col("_t") - 1.0, F.lit(0.0))
     trend_var = F.col("_n_cp") * 2.0 * F.col("_rate") * F.col("_rate") * ahead * ahead * ahead / 3.0
     others = [c for c in frame.columns if c not in keys and c != time]

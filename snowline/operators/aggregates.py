@@ -33,11 +33,11 @@ def list_years(df: DataFrame, keys: Sequence[str], col: str = "date") -> DataFra
 
 
 def date_extent(df: DataFrame, keys: Sequence[str], col: str = "date", start=None, end=None) -> DataFrame:
-    """First and last date per key, optionally inside [start, end]."""
-    if start is not None or end is not None:
-        from snowline.operators.filters import filter_dates_inclusive
-
-        df = filter_dates_inclusive(df, start, end, col)
+    """First and last date per key, optionally from ``start`` and up to ``end`` (both included)."""
+    if start is not None:
+        df = df.where(F.col(col) >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.where(F.col(col) <= F.lit(end).cast("date"))
     return df.groupBy(*keys).agg(F.min(col).alias("first_date"), F.max(col).alias("last_date"))
 
 

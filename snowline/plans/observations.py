@@ -351,14 +351,14 @@ def station_series(
     """SWE by date inside a year window that leaves out both end years.
 
     With ``state`` and a station ``label`` ('Name 123'), only that station, matched on
-    all three keys; without them, every station.
+    all three keys; without them, every station. A label without a numeric id matches none.
     """
     rows = flt.filter_years_exclusive(observations(spark, root), lo, hi)
     if state is not None:
         if label is not None:
             name_text = label.rsplit(" ", 1)[0] if " " in label else label
             id_text = label.rsplit(" ", 1)[-1]
-            rows = flt.filter_station(rows, state, name_text, int(id_text))
+            rows = flt.filter_station(rows, state, name_text, int(id_text)) if id_text.isdecimal() else rows.limit(0)
         else:
             rows = flt.filter_station(rows, state)
     return rows.select(*STATION_KEYS, "date", F.col(SWE).alias("swe"))

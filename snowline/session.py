@@ -43,12 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Stores, stream checkpoints and lineage cuts must live where every executor can
-    reach them. When no checkpoint folder is named, the session's warehouse folder (the
-    shared location Spark writes managed tables to) is used, and ``checkpoint()`` is
-    pointed at it too.
+    reach them. Only a session with a local master may leave the folder unnamed: it then
+    uses the warehouse folder, and ``checkpoint()`` is pointed at it too.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
