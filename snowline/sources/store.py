@@ -24,9 +24,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_state_store(df: DataFrame, path: str, partition_cols: Sequence[str] = ("state",)) -> None:
-    """Save rows partitioned by state; saving a state again replaces only that state."""
+    """Save rows partitioned by state; saving a state again replaces only that state.
+
+    Rows are clustered by folder first, so that a folder gets few files; adaptive execution
+    splits folders that are too large for one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *map(F.col, partition_cols))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -141,9 +146,7 @@ def merge_observations(spark: SparkSession, target: str, incoming: DataFrame) ->
         for state, years in sorted(years_by_state.items()):
             wanted = wanted | ((F.col("state") == F.lit(state)) & F.col("year").isin(sorted(years)))
         parts = parts.unionByName(existing.filter(wanted).drop("year"), allowMissingColumns=False)
-    # Cluster by partition directory so each (state, year) folder is written by one
-    # task (a few files, not one per task); adaptive execution splits skewed ones.
-    merged = _year_partitioned(current_rows(parts)).repartition("state", "year")
+    merged = _year_partitioned(current_rows(parts))
     if existing is not None:
         merged = merged.checkpoint(eager=True)
     write_state_store(merged, target, partition_cols=("state", "year"))

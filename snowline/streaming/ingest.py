@@ -37,16 +37,20 @@ LANDED_ROWS = T.StructType(INGESTED_OBSERVATIONS.fields + [T.StructField("report
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Parse one micro-batch of reports into the registry and row folders of ``store``."""
+    """Parse one micro-batch of reports into the row and registry folders of ``store``.
+
+    Rows land first: a report counts once the registry names it, so readers never see a
+    report win whose rows are still missing.
+    """
     spread = spread_reports(batch).persist()
     try:
         labels = extract_station_label(spread)
-        labels.write.mode("overwrite").parquet(f"{store}/registry/batch={batch_id}")
         labelled = spread.join(labels.select("report_id", "label"), "report_id", "inner")
         checked = line_status(labelled)
         kept = checked.filter((F.col("n_cells") == F.col("n_header")) & ~F.col("has_missing_token"))
         rows = typed_rows(kept, keep=["report_id"])
         rows.write.mode("overwrite").partitionBy("state").parquet(f"{store}/rows/batch={batch_id}")
+        labels.write.mode("overwrite").parquet(f"{store}/registry/batch={batch_id}")
     finally:
         spread.unpersist()
 
