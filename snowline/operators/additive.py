@@ -14,8 +14,8 @@ Model, after Taylor and Letham, "Forecasting at Scale" (2018), with its usual de
   are less than a week apart. Coefficients have N(0, 10^2) priors; ``betas`` holds
   sin/cos pairs, yearly first, with zeros for a disabled seasonality.
 * The fit is the posterior mode (sigma_obs has a half-normal(0, 0.5) prior). It
-  alternates a weighted ridge solve (the Laplace term as a locally quadratic penalty)
-  with the closed-form update of sigma_obs.
+  alternates the exact coefficients for a given noise with the closed-form update of
+  sigma_obs until neither moves; a series where that doesn't happen is ``failed``.
 
 Intervals use a normal approximation, so results repeat exactly: the point forecast
 plus or minus z times the root of the noise variance and, past the history, the
@@ -82,7 +82,7 @@ def fit_additive(
     seasonality_prior: float = 10.0,
     trend_prior: float = 5.0,
     sigma_prior: float = 0.5,
-    max_iter: int = 200,
+    max_iter: int = 1000,
 ) -> dict:
     """Posterior-mode fit of one series (``days`` since the epoch, sorted, unique)."""
     n = int(y.size)
@@ -119,24 +119,24 @@ def fit_additive(
         gram = x.T @ x
         xty = x.T @ ys
         s2 = max(float(np.var(ys)), 1e-4)
-        delta_w = np.full(d1 - d0, 1.0 / changepoint_prior**2)
+        changes, others = np.arange(d0, d1), np.append(np.arange(d0), np.arange(d1, p))
         coef = np.zeros(p)
-        prev_obj = np.inf
+        converged = False
         for _ in range(max_iter):
-            pen = ridge.copy()
-            pen[d0:d1] = delta_w
-            coef = np.linalg.solve(gram / s2 + np.diag(pen), xty / s2)
+            before = coef, s2
+            # The coefficients without a Laplace prior are linear in the slope changes.
+            h, g = gram / s2 + np.diag(ridge), xty / s2
+            own = np.linalg.solve(h[np.ix_(others, others)], np.column_stack([g[others], h[np.ix_(others, changes)]]))
+            cross = h[np.ix_(changes, others)]
+            deltas = sparse_minimum(h[np.ix_(changes, changes)] - cross @ own[:, 1:], g[changes] - cross @ own[:, 0], l1, coef[changes])
+            coef = np.empty(p)
+            coef[changes], coef[others] = deltas, own[:, 0] - own[:, 1:] @ deltas
             resid = ys - x @ coef
-            rss = float(resid @ resid)
-            s2 = _sigma2_update(n, rss, sigma_prior)
-            deltas = coef[d0:d1]
-            delta_w = l1 / np.maximum(np.abs(deltas), 1e-8)
-            obj = (rss / (2 * s2) + 0.5 * n * math.log(s2) + l1 * float(np.sum(np.abs(deltas)))
-                   + 0.5 * float(np.sum(ridge * coef * coef)) + s2 / (2 * sigma_prior**2))
-            if abs(prev_obj - obj) <= 1e-9 * (1 + abs(obj)):
+            s2 = _sigma2_update(n, float(resid @ resid), sigma_prior)
+            if abs(s2 - before[1]) <= 1e-9 * s2 and np.max(np.abs(coef - before[0])) <= 1e-7 * (1 + np.max(np.abs(coef))):
+                converged = True
                 break
-            prev_obj = obj
-        if not np.all(np.isfinite(coef)) or not math.isfinite(s2):
+        if not converged or not np.all(np.isfinite(coef)):
             out["status"] = "failed"
             return out
         betas = np.zeros(N_BETAS)
@@ -154,6 +154,46 @@ def fit_additive(
     return out
 
 
+def sparse_minimum(a: np.ndarray, c: np.ndarray, weight: float, x: np.ndarray) -> np.ndarray:
+    """The ``x`` that minimizes ``x'ax/2 - c'x + weight * sum|x|`` for a positive definite ``a``.
+
+    An active-set search (Lee et al., "Efficient sparse coding algorithms", 2007): for given
+    signs the minimum is a linear solve; the best point on the way there, among those where
+    a coefficient turns zero, gives the next signs. Every step lowers the objective, so it
+    ends at the minimum.
+    """
+
+    def objective(x: np.ndarray) -> float:
+        return float(0.5 * x @ a @ x - c @ x + weight * np.sum(np.abs(x)))
+
+    value = objective(x)
+    while x.size:
+        slope = a @ x - c
+        sign = np.sign(x)
+        idle = np.where(sign == 0, np.abs(slope), 0.0)
+        settled = np.max(np.abs(slope + weight * sign)[sign != 0], initial=0.0) <= 1e-9 * weight
+        if settled:
+            enters = int(np.argmax(idle))
+            if idle[enters] <= weight * (1 + 1e-9):
+                break
+            sign[enters] = -np.sign(slope[enters])
+        on = np.flatnonzero(sign)
+        target = np.zeros(x.size)
+        target[on] = np.linalg.solve(a[np.ix_(on, on)], c[on] - weight * sign[on])
+        crossing = np.flatnonzero(x * target < 0)
+        points = [target]
+        for i in crossing:
+            point = x + (target - x) * (x[i] / (x[i] - target[i]))
+            point[i] = 0.0
+            points.append(point)
+        values = [objective(point) for point in points]
+        best = int(np.argmin(values))
+        if not values[best] < value:
+            break
+        x, value = points[best], values[best]
+    return x
+
+
 def _sigma2_update(n: int, rss: float, sigma_prior: float) -> float:
     # Minimizes rss/(2 s2) + n/2 log s2 + s2/(2 sigma_prior^2) over s2.
     c = 1.0 / (sigma_prior**2)

@@ -151,12 +151,16 @@ def full_loglik(w: np.ndarray, params: Sequence[float]) -> float:
     return float(-0.5 * np.sum(np.log(2 * math.pi * s2 * f) + v * v / (s2 * f)))
 
 
-def nelder_mead(fun, x0, step=0.1, max_iter=400, xtol=1e-7, ftol=1e-10):
-    """Minimize ``fun`` from ``x0`` (standard reflection, expansion, contraction, shrink)."""
+def nelder_mead(fun, x0, step=0.1, max_iter=2000, xtol=1e-7, ftol=1e-10):
+    """Minimize ``fun`` from ``x0`` (standard reflection, expansion, contraction, shrink).
+
+    Returns the best point, its value, and whether the simplex shrank to the tolerances.
+    """
     x0 = np.asarray(x0, dtype=float)
     dim = x0.size
     pts = [x0] + [x0 + step * np.eye(dim)[i] for i in range(dim)]
     vals = [fun(p) for p in pts]
+    converged = False
     for _ in range(max_iter):
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
@@ -164,6 +168,7 @@ def nelder_mead(fun, x0, step=0.1, max_iter=400, xtol=1e-7, ftol=1e-10):
         if abs(vals[-1] - vals[0]) <= ftol * (1 + abs(vals[0])) and max(
             np.max(np.abs(p - pts[0])) for p in pts[1:]
         ) <= xtol:
+            converged = True
             break
         centroid = np.mean(pts[:-1], axis=0)
         worst = pts[-1]
@@ -185,7 +190,7 @@ def nelder_mead(fun, x0, step=0.1, max_iter=400, xtol=1e-7, ftol=1e-10):
                 pts = [best] + [best + 0.5 * (p - best) for p in pts[1:]]
                 vals = [vals[0]] + [fun(p) for p in pts[1:]]
     i = int(np.argmin(vals))
-    return pts[i], vals[i]
+    return pts[i], vals[i], converged
 
 
 def css_start(w: np.ndarray, s: int = SEASON) -> np.ndarray:
@@ -241,10 +246,10 @@ def fit_sarima(y: np.ndarray, with_errors: bool = True) -> dict:
             ll, _ = concentrated_loglik(w, x)
             return -ll if np.isfinite(ll) else 1e300
 
-        rough, _ = nelder_mead(css_objective, css_start(w), xtol=1e-5)
-        best, _ = nelder_mead(objective, rough, step=0.02, max_iter=120)
+        rough, _, _ = nelder_mead(css_objective, css_start(w), max_iter=400, xtol=1e-5)
+        best, _, converged = nelder_mead(objective, rough, step=0.02, xtol=1e-6)
         ll, s2 = concentrated_loglik(w, best)
-        if not np.isfinite(ll):
+        if not converged or not np.isfinite(ll):
             out["status"] = "failed"
             return out
         est = np.array([best[0], best[1], best[2], s2])
@@ -268,24 +273,33 @@ def fit_sarima(y: np.ndarray, with_errors: bool = True) -> dict:
     return out
 
 
-def one_step_means(
+def one_step(
     y: np.ndarray, phi: float, sphi: float, theta: float, s: int = SEASON, first: int | None = None
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """One-step-ahead predictions of y from row ``first`` on (default 2(s+1), the first
-    row whose every lag exists); NaN before.
+    row whose every lag exists) and their variances in units of sigma2; NaN before.
 
-    mean_t = y_{t-1} + y_{t-s} - y_{t-s-1} + sum a_k w_{t-k} + theta v_{t-1}, with the
-    errors v of earlier predictions (zero before the first). With an earlier ``first``,
-    terms whose lags do not exist yet count as zero: the conditional expectation given
-    only the rows seen so far.
+    With theta = 0 a prediction is the weighted sum of its lags,
+    y_{t-1} + y_{t-s} - y_{t-s-1} + sum a_k w_{t-k}. Otherwise it comes from the Kalman
+    filter over all earlier rows, which holds for every theta: near -1 or 1 a recursion
+    that starts from an assumed error would never forget it. With an earlier ``first``,
+    lags that do not exist yet count as zero.
     """
     y = np.asarray(y, dtype=float)
     n = y.size
     lag = s + 1
     start = 2 * lag if first is None else max(1, first)
-    mean = np.full(n, np.nan)
+    mean, variance = np.full(n, np.nan), np.full(n, np.nan)
     if n <= start:
-        return mean
+        return mean, variance
+    variance[start:] = 1.0
+    if theta != 0.0:
+        mean[1:] = y[:-1]
+        if n > lag:
+            v, f, _ = innovations(difference(y, s), phi, sphi, theta, s)
+            mean[lag:], variance[max(start, lag):] = y[lag:] - v, f[max(start - lag, 0):]
+        mean[:start] = np.nan
+        return mean, variance
     w = np.zeros(n)
     w[lag:] = y[lag:] - y[lag - 1 : -1] - y[1:-s] + y[:-lag]
     a = ar_lags(phi, sphi, s)
@@ -296,16 +310,8 @@ def one_step_means(
         return np.where(pos >= 0, values[np.maximum(pos, 0)], 0.0)
 
     seasonal = np.where(idx >= lag, lagged(y, s) - lagged(y, lag), 0.0)
-    base = y[idx - 1] + seasonal + a[0] * lagged(w, 1) + a[s - 1] * lagged(w, s) + a[s] * lagged(w, lag)
-    if theta == 0.0:
-        mean[start:] = base
-        return mean
-    prev = 0.0
-    for j, t in enumerate(idx):
-        m = base[j] + theta * prev
-        mean[t] = m
-        prev = y[t] - m
-    return mean
+    mean[start:] = y[idx - 1] + seasonal + a[0] * lagged(w, 1) + a[s - 1] * lagged(w, s) + a[s] * lagged(w, lag)
+    return mean, variance
 
 
 def integrated_ar(phi: float, sphi: float, s: int = SEASON) -> np.ndarray:
@@ -329,11 +335,18 @@ def psi_weights(phi: float, sphi: float, theta: float, count: int, s: int = SEAS
 
 
 def forecast_path(y: np.ndarray, phi: float, sphi: float, theta: float, sigma2: float, steps: int, s: int = SEASON):
-    """Means and standard errors of the next ``steps`` values, future errors set to 0."""
+    """Means and standard errors of the next ``steps`` values, future errors set to 0.
+
+    The last error isn't observed but estimated: v/f from the last prediction's error v and
+    variance f, with 1 - 1/f of its variance left open. That is 0 for theta = 0, and for
+    other values once the filter is steady inside (-1, 1).
+    """
     y = np.asarray(y, dtype=float)
     big_a = integrated_ar(phi, sphi, s)
-    means = one_step_means(y, phi, sphi, theta, s)
-    last_err = float(y[-1] - means[-1]) if np.isfinite(means[-1]) else 0.0
+    means, variances = one_step(y, phi, sphi, theta, s)
+    known = np.isfinite(means[-1])
+    last_err = float((y[-1] - means[-1]) / variances[-1]) if known else 0.0
+    unknown = max(0.0, 1.0 - 1.0 / float(variances[-1])) if known else 0.0
     hist = list(y)
     out = np.empty(steps)
     for h in range(steps):
@@ -344,7 +357,8 @@ def forecast_path(y: np.ndarray, phi: float, sphi: float, theta: float, sigma2:
         hist.append(m)
         out[h] = m
     psi = psi_weights(phi, sphi, theta, steps, s)
-    se = np.sqrt(sigma2 * np.cumsum(psi * psi))
+    carried = theta * psi_weights(phi, sphi, 0.0, steps, s)
+    se = np.sqrt(sigma2 * (np.cumsum(psi * psi) + unknown * carried * carried))
     return out, se
 
 
@@ -440,8 +454,8 @@ def sarima_one_step(
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(time)
         first = pdf.iloc[0]
-        means = one_step_means(pdf[value].to_numpy(dtype=float), first["phi"], first["seasonal_phi"], first["theta"])
-        half = Z95 * math.sqrt(first["sigma2"])
+        means, variances = one_step(pdf[value].to_numpy(dtype=float), first["phi"], first["seasonal_phi"], first["theta"])
+        half = Z95 * np.sqrt(first["sigma2"] * variances)
         out = pdf[keys + [time, value]].copy()
         out["mean"] = means
         out["lower"] = means - half
@@ -527,7 +541,7 @@ def validate_in_sample(
         model = fit_sarima(y, with_errors=False)
         if model["status"] != "ok":
             return pd.DataFrame(columns=schema.names)
-        means = one_step_means(y, model["phi"], model["seasonal_phi"], model["theta"], first=1)
+        means, _ = one_step(y, model["phi"], model["seasonal_phi"], model["theta"], first=1)
         first = int(np.argmax(after))
         pick = np.zeros(y.size, dtype=bool)
         pick[first:] = True

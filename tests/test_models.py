@@ -80,7 +80,7 @@ def test_likelihood_matches_direct_gaussian():
 def test_one_step_formula_for_ar_model():
     rng = np.random.default_rng(5)
     y = np.cumsum(rng.normal(size=80))
-    means = arima.one_step_means(y, 0.5, -0.3, 0.0)
+    means, _ = arima.one_step(y, 0.5, -0.3, 0.0)
     w = np.full(80, np.nan)
     w[13:] = y[13:] - y[12:-1] - y[1:-12] + y[:-13]
     t = 40
@@ -89,6 +89,28 @@ def test_one_step_formula_for_ar_model():
     assert np.all(np.isnan(means[:26])) and np.all(np.isfinite(means[26:]))
 
 
+@pytest.mark.parametrize("theta", [-1.0, 0.4, 1.3])
+def test_predictions_equal_the_filter_for_any_theta(theta):
+    # Differencing white noise around a season once more than needed gives theta = -1.
+    rng = np.random.default_rng(7)
+    y = 5 + np.tile(rng.normal(size=12), 20) + rng.normal(size=240)
+    v, f = exact_filter(arima.difference(y), 0.1, -0.3, theta)
+    means, variances = arima.one_step(y, 0.1, -0.3, theta)
+    assert np.allclose((y - means)[26:], v[13:], atol=1e-6) and np.allclose(variances[26:], f[13:], atol=1e-6)
+    assert np.all(np.isnan(means[:26]))
+    # The forecast of the next value is the filter's prediction of it, with its variance.
+    longer, spread = arima.one_step(np.append(y, 0.0), 0.1, -0.3, theta)
+    ahead, se = arima.forecast_path(y, 0.1, -0.3, theta, 2.0, 3)
+    assert ahead[0] == pytest.approx(longer[-1], abs=1e-4) and se[0] == pytest.approx(math.sqrt(2 * spread[-1]), abs=1e-4)
+
+
+def test_search_reports_whether_it_converged():
+    bowl = lambda x: float(np.sum((x - 3) ** 2))
+    best, _, converged = arima.nelder_mead(bowl, np.zeros(3))
+    assert converged and np.allclose(best, 3, atol=1e-5)
+    assert not arima.nelder_mead(bowl, np.zeros(3), max_iter=5)[2]
+
+
 def test_forecast_psi_weights():
     psi = arima.psi_weights(0.5, -0.3, 0.0, 4)
     # (1 - 0.5B)(1 - B) ... gives psi_1 = 1.5, psi_2 = 1.5 * 1.5 - 0.5
@@ -121,6 +143,36 @@ def test_additive_recovers_trend_and_seasons():
     assert abs(fit["sigma_obs"] * fit["y_scale"] - 0.3) < 0.05
 
 
+def test_additive_fit_is_the_posterior_mode():
+    # A made-up snow season with a zero floor: the model is far off, so many slopes change.
+    rng = np.random.default_rng(3)
+    days = np.arange(9000, 12000)
+    y = np.maximum(0, 20 * np.cos(2 * math.pi * days / 365.25) + np.cumsum(rng.normal(0, 0.4, days.size)))
+    fit = additive.fit_additive(days, y)
+    assert fit["status"] == "ok"
+    t = (days - days[0]) / (days[-1] - days[0])
+    hinges = np.maximum(t[:, None] - np.array(fit["changepoints"]), 0)
+    seasons = np.hstack([additive.fourier(days.astype(float), 365.25, 10), additive.fourier(days.astype(float), 7, 3)])
+    deltas, betas, s2 = np.array(fit["deltas"]), np.array(fit["betas"]), fit["sigma_obs"] ** 2
+    error = y / fit["y_scale"] - fit["k"] * t - fit["m"] - hinges @ deltas - seasons @ betas
+    # At the mode no derivative of the log posterior points anywhere better.
+    assert abs(error @ t / s2 - fit["k"] / 25) < 1e-3 and abs(np.sum(error) / s2 - fit["m"] / 25) < 1e-3
+    assert np.max(np.abs(seasons.T @ error / s2 - betas / 100)) < 1e-3
+    pull = hinges.T @ error / s2
+    assert np.all(np.abs(pull[deltas == 0]) <= 20 + 1e-3) and np.any(deltas != 0)
+    assert np.allclose(pull[deltas != 0], 20 * np.sign(deltas[deltas != 0]), atol=1e-3)
+    assert abs(error @ error / s2**2 - days.size / s2 - 1 / 0.25) < 1e-3 * days.size / s2
+    assert additive.fit_additive(days, y, max_iter=1)["status"] == "failed"
+
+
+def test_trend_sums_every_changepoint(spark):
+    day = dt.date(2000, 1, 1)
+    model = [("A", "ok", 1.0, day, day + dt.timedelta(days=100), 0.0, 0.0, 0.1, [1.0] * 30, [0.0] * 26, [0.0] * 30)]
+    models = spark.createDataFrame(model, "state string, status string, y_scale double, first_ds date, last_ds date, k double, m double, sigma_obs double, deltas array<double>, betas array<double>, changepoints array<double>")
+    frame = spark.createDataFrame([("A", day + dt.timedelta(days=100))], "state string, ds date")
+    assert additive.additive_components(frame, models, ["state"]).select("trend").first()[0] == pytest.approx(30.0)
+
+
 def test_spark_fit_statuses(spark):
     rows = []
     for i in range(60):
