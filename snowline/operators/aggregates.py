@@ -87,11 +87,10 @@ def probability_histogram(
     width, each key gets (max - min) / bins rounded up to 1, 2 or 5 times a power of ten,
     or 1 when all its values are equal.
 
-    Every shuffle carries aggregates only: with an automatic width, the per-key extent is
-    a one-row-per-key aggregate (partial min/max), joined back to the values (adaptive
-    execution broadcasts it after checking its size); each value is binned where it is
-    read and the bins are counted with map-side combining. The final shares run over the
-    binned counts, whose number per key is bounded by the bin count.
+    Every shuffle carries aggregates only: with an automatic width, equal values are
+    counted first, with map-side combining; the extent of a key and then its bins come from
+    those counts. The final shares run over the binned counts, whose number per key is
+    bounded by the bin count.
     """
     keys = list(keys)
     values = df.select(*keys, nan_to_null(col).alias("v")).filter(F.col("v").isNotNull())
@@ -100,7 +99,8 @@ def probability_histogram(
             F.count(F.lit(1)).alias("n")
         ).withColumn("width", F.lit(float(width)))
     else:
-        extent = values.groupBy(*keys).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+        counts = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
+        extent = counts.groupBy(*keys).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
         extent = extent.withColumn(
             "width",
             F.when(F.col("hi") == F.col("lo"), F.lit(1.0)).otherwise(
@@ -108,9 +108,9 @@ def probability_histogram(
             ),
         ).select(*keys, "width")
         binned = (
-            values.join(extent, keys)
+            counts.join(extent, keys)
             .groupBy(*keys, "width", (F.floor(F.col("v") / F.col("width")) * F.col("width")).alias("bin_start"))
-            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.sum("n").alias("n"))
         )
     total = F.sum("n").over(Window.partitionBy(*keys))
     return binned.withColumn("probability", F.col("n") / total)

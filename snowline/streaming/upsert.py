@@ -2,8 +2,8 @@
 and day.
 
 Each micro-batch is merged into the store with :func:`snowline.sources.store.merge_observations`,
-which rewrites only the (state, year) partitions the batch touches. Rows of any age are
-accepted (there is no watermark: a reading a year late still replaces an older load).
+which writes new versions of the (state, year) partitions the batch touches and then puts
+them in force, so a crash at any point loses no row. Rows of any age are accepted (there is no watermark: a reading a year late still replaces an older load).
 Because a merge of rows already merged changes nothing, replaying a batch after a
 restart is harmless, and the result does not depend on how the loads were batched.
 """

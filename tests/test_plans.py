@@ -27,6 +27,24 @@ def test_flagship_pushes_filters_and_prunes_columns(spark, small):
     assert "Python" not in text
 
 
+def test_histogram_shuffles_counts_only(spark, small):
+    from snowline.operators.aggregates import probability_histogram
+    from snowline.schemas import SWE
+    from snowline.sources.tables import observations as readings
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            probability_histogram(readings(spark, small), ["state"], SWE).explain()
+    finally:
+        spark.conf.unset(limit)
+    shuffles = re.split(r"Exchange hashpartitioning", buf.getvalue())[1:]
+    assert len(shuffles) >= 3
+    assert all("HashAggregate" in below.split("FileScan")[0] for below in shuffles)
+
+
 def test_year_window_pushes_date_bounds(spark, small):
     text = plan_text(observations.station_series(spark, small))
     assert "GreaterThanOrEqual(date,2001-01-01)" in text and "LessThan(date,2015-01-01)" in text

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -56,6 +57,42 @@ def test_merge_is_order_free_and_idempotent(spark, odd, tmp_path):
     assert_same_rows(store.read_current(spark, whole), store_plans.UPSERT_OBSERVATIONS_SQL, odd)
 
 
+def test_interrupted_merge_loses_nothing(spark, odd, tmp_path, monkeypatch):
+    obs = observations(spark, odd)
+    early, late = obs.filter(F.col("site_id") % 2 == 0), obs.filter((F.col("site_id") % 2 != 0) | F.col("site_id").isNull())
+    path = str(tmp_path / "table")
+    store.merge_observations(spark, path, early)
+    before = multiset(store.read_current(spark, path))
+
+    def stop(*_):
+        raise RuntimeError("stopped between writing and publishing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "publish_versions", stop)
+        with pytest.raises(RuntimeError):
+            store.merge_observations(spark, path, late)
+    assert before and multiset(store.read_current(spark, path)) == before
+    store.merge_observations(spark, path, late)
+    assert_same_rows(store.read_current(spark, path), store_plans.UPSERT_OBSERVATIONS_SQL, odd)
+    store.merge_observations(spark, path, early.limit(0))
+    assert_same_rows(store.read_current(spark, path), store_plans.UPSERT_OBSERVATIONS_SQL, odd)
+
+
+def test_hot_state_year_is_written_by_several_tasks(spark, tmp_path):
+    # Made-up readings of one state and year.
+    day = F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 366).cast("int"))
+    rows = spark.range(200_000).select(F.lit("CO").alias("state"), F.col("id").alias("site_id"), day.alias("date"), F.rand(1).alias(SWE))
+    rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in OBSERVATIONS.fields])
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        store.merge_observations(spark, str(tmp_path / "hot"), rows)
+    finally:
+        spark.conf.unset(size)
+    assert len(store.read_current(spark, str(tmp_path / "hot")).inputFiles()) > 1
+    assert store.read_current(spark, str(tmp_path / "hot")).count() == 200_000
+
+
 def test_lookup_is_overwritten(spark, small, tmp_path):
     path = str(tmp_path / "lookup")
     obs = observations(spark, small)
