@@ -83,7 +83,12 @@ class Scorer:
 
     def __init__(self, model: dict):
         self.model = model
-        self.groups = {size: dict(zip(keys, table)) for size, (keys, table) in model["groups"].items()}
+        self.groups, tables, first = [], [np.zeros((0, len(model["langs"])), "f4")], 0
+        for size, (keys, table) in model["groups"].items():
+            self.groups.append((size, dict(zip(keys, range(first, first + len(keys))))))
+            tables.append(table)
+            first += len(keys)
+        self.group_scores = np.concatenate(tables)
         self.reset()
 
     def reset(self) -> None:
@@ -91,13 +96,20 @@ class Scorer:
         self.rows = [self.model["scores"]]
         self.count = len(self.row)
 
-    def unseen(self, word: str) -> np.ndarray:
-        marked = f" {word} "
-        for size, known in self.groups.items():
-            found = [s for at in range(len(marked) - size + 1) if (s := known.get(marked[at : at + size])) is not None]
-            if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.model["langs"]), "f4")
+    def unseen(self, words: list[str]) -> np.ndarray:
+        """For each word the mean score of its longest known groups; zeros where none is known."""
+        rows, sizes = [], []
+        for word in words:
+            marked, found = f" {word} ", []
+            for size, known in self.groups:
+                found = [row for at in range(len(marked) - size + 1) if (row := known.get(marked[at : at + size])) is not None]
+                if found:
+                    break
+            rows += found
+            sizes.append(len(found))
+        of, scores = np.repeat(np.arange(len(words)), sizes), self.group_scores[np.array(rows, np.int64)]
+        totals = np.stack([np.bincount(of, column, len(words)) for column in scores.T], axis=1)
+        return (totals / np.maximum(sizes, 1)[:, None]).astype("f4")
 
     def score_tokens(self, tokens: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """For each token the sum over its words, and whether it has any."""
@@ -105,7 +117,7 @@ class Scorer:
             self.reset()
         new = list({w for words in tokens for w in words if w not in self.row})
         if new:
-            self.rows = [np.concatenate([*self.rows, np.array([self.unseen(w) for w in new], "f4")])]
+            self.rows = [np.concatenate([*self.rows, self.unseen(new)])]
             self.row |= zip(new, range(self.count, self.count + len(new)))
             self.count += len(new)
         size = np.fromiter(map(len, tokens), np.int64, len(tokens))
