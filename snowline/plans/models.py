@@ -63,6 +63,13 @@ def validate_sarima(spark: SparkSession, root: str, cutoff: str = "2014-09-01")
     )
 
 
+def weekly_sarima_forecasts(spark: SparkSession, root: str, weeks: int = 30) -> DataFrame:
+    """Each station's next ``weeks`` weekly SWE values by its fitted seasonal ARIMA, with
+    standard errors and 95% bounds. Stations without a fitted model give no row."""
+    series = weekly(spark, root)
+    return arima.sarima_forecast(series, arima.sarima_fit(series, STATION_KEYS), STATION_KEYS, steps=weeks)
+
+
 def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Diagnostic panel data of each station's decomposition residuals."""
     return diagnostics.residual_diagnostics(weekly_decomposition(observations(spark, root)), STATION_KEYS)

@@ -210,6 +210,30 @@ def test_validate_sarima_rounding(spark, small):
     assert (out.mse.round(2) == out.mse).all()
 
 
+def test_fitted_forecasts_follow_the_series(spark, tmp_path):
+    # Made-up weekly readings of a process with known parameters.
+    from snowline.schemas import OBSERVATIONS, SWE
+
+    y = simulate_sarima(600, 0.5, -0.3, 0.4, 2.0, seed=8)
+    rows = [("A", 1, "known", dt.date(2000, 1, 2) + dt.timedelta(days=7 * i), float(v)) for i, v in enumerate(y[:570])]
+    df = spark.createDataFrame(rows, f"state string, site_id long, site_name string, date date, {SWE} double")
+    df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in OBSERVATIONS.fields]).write.parquet(f"{tmp_path}/observations.parquet")
+    out = model_plans.weekly_sarima_forecasts(spark, str(tmp_path)).toPandas().sort_values("h")
+    assert list(out.h) == list(range(1, 31)) and out.ds.iloc[0] == rows[-1][3] + dt.timedelta(days=7)
+    want, se = arima.forecast_path(y[:570], 0.5, -0.3, 0.4, 2.0, 30)
+    assert np.all(np.abs(out["mean"] - want) < se) and np.allclose(out.se, se, rtol=0.3)
+
+
+def test_forecast_bounds_hold_as_often_as_they_say():
+    # The errors along one path hang together, so the share is taken over many series.
+    inside = []
+    for seed in range(200):
+        y = simulate_sarima(130, 0.5, -0.3, 0.4, 2.0, seed=1000 + seed)
+        means, se = arima.forecast_path(y[:100], 0.5, -0.3, 0.4, 2.0, 30)
+        inside.append(np.abs(y[100:] - means) <= 1.959964 * se)
+    assert 0.92 < np.mean(inside) < 0.98
+
+
 def test_diagnostics_panels(spark, small):
     out = model_plans.residual_diagnostics(spark, small).toPandas()
     assert set(out.panel) == {"standardized", "density", "normal", "qq", "acf"}
