@@ -25,7 +25,6 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = "term"
 WINDOW = 60  # characters on either side of an entity that are searched for telling terms
-LEAST_CONTEXTS = 3  # different surroundings in which a term and an entity must meet
 DISCLOSURE = 0.5  # share of an entity's information that a term may give away
 REPLACEMENTS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", TERM: "[TERM]"}
 
@@ -100,13 +99,14 @@ def surroundings(text: Column, found: Column) -> Column:
 def telling_terms(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
     """(entity, term) where the term gives away more than ``DISCLOSURE`` of the entity.
 
-    Contexts that repeat word for word are one piece of evidence. How common a term is comes
+    Every entity is judged. Beside one that occurs once, terms are telling that fewer documents
+    hold than the square root of their number. Contexts that repeat word for word are one piece of evidence. How common a term is comes
     from all documents.
     """
     beside = found.select(F.explode("beside").alias("b")).select("b.entity", "b.context", "b.terms")
-    contexts = beside.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_CONTEXTS)
+    contexts = beside.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     met = beside.select("entity", "context", F.explode("terms.term").alias("term")).distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    met = met.where(F.col("n_both") >= LEAST_CONTEXTS).join(contexts, "entity")
+    met = met.join(contexts, "entity")
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}"), F.lit(0)))
     common = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = docs.agg(F.greatest(F.count("*"), F.lit(2)).alias("n"))

@@ -184,6 +184,17 @@ def test_telling_terms_are_replaced(spark):
     assert all(clean[i] == rows[i] for i in range(6, len(rows)))
 
 
+def test_terms_beside_an_entity_that_occurs_once_are_replaced(spark):
+    """Names and addresses are made up for the test."""
+    rng = random.Random(14)
+    rows = [f"{sentence(rng, 20)} write {name} at {name[:2]}@mail.example soon {sentence(rng, 20)}" for name in ("Zebrafinch", "Oystercatcher")]
+    rows += [f"{sentence(rng, 30)} write at once or soon" for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, 0.0) for i, t in enumerate(rows)], DOCS)
+    clean = {r.doc_id: r.text for r in sanitise.sanitise(docs).collect()}
+    assert all("write [TERM] at [EMAIL] soon" in clean[i] for i in range(2))
+    assert all(clean[i] == rows[i] for i in range(2, len(rows)))
+
+
 def test_language_of_held_out_text(spark, empty):
     rng = random.Random(6)
     letters = {"aa": "abcdefg", "bb": "efghijk"}
