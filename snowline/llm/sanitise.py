@@ -1,10 +1,10 @@
 """Personal data and the terms that give it away.
 
-Email addresses, IP addresses, payment cards and phone numbers are found by pattern. Terms
-next to them are judged by what the whole corpus says: how much a term tells about an entity
-is the pointwise mutual information of the two, as a share of the information in the entity
-itself. Terms above a threshold are findings too, and sanitising replaces them by a general
-word. Everything is built-in column functions.
+Email addresses, IP addresses, payment cards and phone numbers are found by pattern. All words
+of a document that holds one are judged by what the whole corpus says: how much a term tells
+about an entity is the pointwise mutual information of the two, as a share of the information
+in the entity itself. Terms above a threshold are findings too, and sanitising replaces them
+by a general word. Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ PATTERNS = {
 }
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = "term"
-WINDOW = 60  # characters on either side of an entity that are searched for telling terms
+# Marks belong to their letters. A block goes on to the end of its last word.
+WORD = r"[\p{L}\p{M}]++"
+BLOCK = r"(?s).{1,2000}+[\p{L}\p{M}]*+"
 DISCLOSURE = 0.5  # share of an entity's information that a term may give away
 REPLACEMENTS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", TERM: "[TERM]"}
 
@@ -78,42 +80,45 @@ def entities(text: Column) -> Column:
     return F.concat(*[F.coalesce(one(kind), empty) for kind in PATTERNS])
 
 
-def surroundings(text: Column, found: Column) -> Column:
-    """Per entity the words beside it: structs of entity, context, and terms with their places."""
+def words_apart(text: Column, found: Column) -> Column:
+    """Every word outside the entities: structs of term, start and end.
 
-    def around(entity: Column) -> Column:
-        first = F.greatest(entity["start"] - WINDOW, F.lit(0))
-        before = F.concat(F.when(first == 0, " ").otherwise(""), F.substring(text, first + 1, entity["start"] - first))
-        after = F.concat(F.substring(text, entity["end"] + 1, F.lit(WINDOW)), F.when(entity["end"] + WINDOW >= F.char_length(text), " ").otherwise(""))
-        shifted = lambda words, by: F.transform(words, lambda w: F.struct(F.lower(w["value"]).alias("term"), (w["start"] + by).alias("start"), (w["end"] + by).alias("end")))
-        terms = F.concat(
-            shifted(places(before, r"(?<=\P{L})\p{L}{4,}+"), first - F.when(first == 0, 1).otherwise(0)),
-            shifted(places(after, r"(?<![\p{L}])\p{L}{4,}+(?=\P{L})"), entity["end"]),
-        )
-        apart = F.filter(terms, lambda t: ~F.exists(found, lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
-        return F.struct(F.lower(entity["value"]).alias("entity"), F.xxhash64(before, after).alias("context"), apart.alias("terms"))
+    The text is read in blocks that end between words, so that time grows with its length.
+    """
+    word = "struct<term:string,start:int,end:int>"
+    meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    blocks = F.transform(places(text, BLOCK), lambda b: F.struct(b["start"].alias("start"), b["value"].alias("value"), F.filter(found, lambda e: meets(e, b)).alias("found")))
+
+    def apart(block: Column) -> Column:
+        words = F.transform(places(block["value"], WORD), lambda w: F.struct(F.lower(w["value"]).alias("term"), (w["start"] + block["start"]).alias("start"), (w["end"] + block["start"]).alias("end")))
+        return F.filter(words, lambda w: ~F.exists(block["found"], lambda e: meets(e, w)))
 
-    return F.transform(found, around)
+    return F.when(F.size(found) > 0, F.flatten(F.transform(blocks, apart))).otherwise(F.array().cast(f"array<{word}>"))
 
 
 def telling_terms(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
-    """(entity, term) where the term gives away more than ``DISCLOSURE`` of the entity.
+    """(text_hash, terms): places of the terms that give away more than ``DISCLOSURE`` of an entity in the same text.
 
-    Every entity is judged. Beside one that occurs once, terms are telling that fewer documents
-    hold than the square root of their number. Contexts that repeat word for word are one piece of evidence. How common a term is comes
-    from all documents.
+    Entities and terms meet in a document, wherever they stand in it. Every entity is judged:
+    beside one that occurs once, terms are telling that fewer documents hold than the square
+    root of their number, so in a small collection most words are. Entities that occur in the
+    same documents have the same counts and are judged as one group.
     """
-    beside = found.select(F.explode("beside").alias("b")).select("b.entity", "b.context", "b.terms")
-    contexts = beside.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    met = beside.select("entity", "context", F.explode("terms.term").alias("term")).distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    met = met.join(contexts, "entity")
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}"), F.lit(0)))
-    common = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    values = F.array_distinct(F.transform("base", lambda e: F.lower(e["value"])))
+    texts = found.where(F.size("base") > 0).groupBy("text_hash").agg(F.first(values).alias("entities"), F.first("words").alias("words"), F.count("*").alias("copies"))
+    texts = stored(texts, "texts")
+    held = texts.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    groups = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.sum(F.col("text_hash").cast("decimal(20,0)")).alias("group"))
+    held = held.join(groups, "entity").select("text_hash", "group", "n_entity").distinct()
+    met = texts.select("text_hash", "copies", F.array_distinct("words.term").alias("terms")).join(held, "text_hash")
+    met = met.select("group", "n_entity", "copies", F.explode("terms").alias("term")).groupBy("group", "n_entity", "term").agg(F.sum("copies").alias("n_both"))
+    common = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = docs.agg(F.greatest(F.count("*"), F.lit(2)).alias("n"))
     share = lambda n: F.least(F.col(n) / F.col("n"), F.lit(1.0))
     information = F.log(share("n_both") / (share("n_entity") * share("n_term")))
-    judged = met.join(common, "term").join(F.broadcast(total))
-    return judged.where(information > DISCLOSURE * -F.log(share("n_entity"))).select("entity", "term")
+    telling = met.join(common, "term").join(F.broadcast(total)).where(information > DISCLOSURE * -F.log(share("n_entity"))).select("group", "n_entity", "term")
+    near = texts.select("text_hash", "words").join(held, "text_hash").select("text_hash", "group", "n_entity", F.explode("words").alias("w")).select("text_hash", "group", "n_entity", "w.*")
+    return near.join(telling, ["group", "n_entity", "term"]).groupBy("text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -124,12 +129,8 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     found = docs.withColumn("base", entities(F.col("text")))
-    found = stored(found.select("doc_id", F.xxhash64("text").alias("text_hash"), "base", surroundings(F.col("text"), F.col("base")).alias("beside")), "entities")
-    telling = telling_terms(found, docs)
-    near = found.select("doc_id", "text_hash", F.explode("beside").alias("b")).select("doc_id", "text_hash", "b.entity", F.explode("b.terms").alias("t")).select("doc_id", "text_hash", "entity", "t.*")
-    near = near.join(telling, ["entity", "term"]).groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
-    near = near.select(F.col("doc_id").alias("near_id"), F.col("text_hash").alias("near_hash"), "terms")
-    joined = found.join(near, F.col("doc_id").eqNullSafe(F.col("near_id")) & (F.col("text_hash") == F.col("near_hash")), "left")
+    found = stored(found.select("doc_id", F.xxhash64("text").alias("text_hash"), "base", words_apart(F.col("text"), F.col("base")).alias("words")), "entities")
+    joined = found.drop("words").join(telling_terms(found, docs), "text_hash", "left")
     return joined.select("doc_id", "text_hash", "base", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>")).alias("terms"))
 
 

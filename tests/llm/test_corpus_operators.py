@@ -177,7 +177,7 @@ def test_personal_data_equals_plain_patterns(spark, empty):
 def test_telling_terms_are_replaced(spark):
     rng = random.Random(4)
     rows = [f"{sentence(rng, 20)} please write to zebrafinch at jo@mail.example soon {sentence(rng, 20)}" for _ in range(6)]
-    rows += [f"{sentence(rng, 30)} please write soon" for _ in range(200)]
+    rows += [f"{sentence(rng, 30)} please write to us at once or soon" for _ in range(200)]
     docs = spark.createDataFrame([(i, t, "en", "a", 1, 0.0) for i, t in enumerate(rows)], DOCS)
     clean = {r.doc_id: r.text for r in sanitise.sanitise(docs).collect()}
     assert all("[TERM] at [EMAIL]" in clean[i] and "write" in clean[i] for i in range(6))
@@ -195,6 +195,19 @@ def test_terms_beside_an_entity_that_occurs_once_are_replaced(spark):
     assert all(clean[i] == rows[i] for i in range(2, len(rows)))
 
 
+def test_short_and_distant_names_are_replaced_with_an_entity(spark):
+    """Names and addresses are made up for the test."""
+    rng = random.Random(15)
+    names = ["Ann", "Li", "Kim"]
+    rows = [f"{name} {sentence(rng, 600)} write soon: {i}x@mail.example {sentence(rng, 600)} {name}" for i, name in enumerate(names)]
+    rows += [f"{sentence(rng, 100)} write soon" for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, 0.0) for i, t in enumerate(rows)], DOCS)
+    clean = {r.doc_id: r.text for r in sanitise.sanitise(docs).collect()}
+    for i, name in enumerate(names):
+        assert clean[i] == rows[i].replace(name, "[TERM]").replace(f"{i}x@mail.example", "[EMAIL]")
+    assert all(clean[i] == rows[i] for i in range(3, len(rows)))
+
+
 def test_language_of_held_out_text(spark, empty):
     rng = random.Random(6)
     letters = {"aa": "abcdefg", "bb": "efghijk"}
