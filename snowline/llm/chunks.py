@@ -3,8 +3,9 @@
 A gear hash rolls over the bytes of a text: it doubles with every byte and adds the byte's
 entry of a fixed table, so after 16 bytes nothing of an older byte is left in its 16 bits.
 A chunk ends at white space where the hash is small. Chunk ends therefore depend on nearby
-text only and fall on the same words again soon after an insertion. Chunks are compared by
-digest over the whole corpus; consecutive chunks that occurred before form a repeated passage.
+text only and fall on the same words again soon after an insertion. From each chunk on, the
+fewest chunks that are long enough for a passage are compared as one piece, by digest, over the
+whole corpus; overlapping pieces that occurred before form a repeated passage.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from snowline.llm.shared import in_groups
 
 CHUNK_WORDS = 4  # on average
-LEAST_WORDS = 16  # of a repeated passage, counted over its whole chunks
+LEAST_WORDS = 16  # of a repeated passage, counted over whole chunks that stood together before
 WINDOW = 16
 GEAR = np.random.default_rng(20240229).integers(0, 1 << 16, 256, dtype=np.uint16)
 
@@ -34,10 +35,11 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return value
 
 
-def cut_chunks(texts: list[str], words: int = CHUNK_WORDS) -> tuple[np.ndarray, ...]:
-    """For each chunk: the text it is in, its first and past-the-end character, words and digest.
+def cut_pieces(texts: list[str], least_words: int = LEAST_WORDS, words: int = CHUNK_WORDS) -> tuple[np.ndarray, ...]:
+    """Pieces of ``least_words`` words or little more, one from each chunk on that has as many after it.
 
-    Texts are laid end to end, parted by enough line feeds to fill the hash's window.
+    For each: the text it is in, its first and past-the-end character, the words of the text
+    before its start and before its end, and its digest. Texts are laid end to end, parted by enough line feeds to fill the hash's window.
     """
     from xxhash import xxh3_64_intdigest
 
@@ -62,46 +64,52 @@ def cut_chunks(texts: list[str], words: int = CHUNK_WORDS) -> tuple[np.ndarray,
     starting = ~space
     starting[1:] &= space[:-1]
     wording = np.concatenate([[0], np.cumsum(starting, dtype=np.int32)])
+    last = np.searchsorted(wording[ends], wording[starts] + least_words)
+    whole = np.flatnonzero(np.append(of, -1)[last] == of)
+    of, starts, ends = of[whole], starts[whole], ends[last[whole]]
     digest = np.fromiter((xxh3_64_intdigest(joined[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(ends)).view(np.int64)
-    return of, characters[starts] - characters[begin[of]], characters[ends] - characters[begin[of]], wording[ends] - wording[starts], digest
+    first = begin[of]
+    return of, characters[starts] - characters[first], characters[ends] - characters[first], wording[starts] - wording[first], wording[ends] - wording[first], digest
 
 
-def chunk_documents(docs: DataFrame, words: int = CHUNK_WORDS) -> DataFrame:
-    """(doc_id, start, end, words, digest) of every chunk of every text; a null text has none."""
+def document_pieces(docs: DataFrame, least_words: int = LEAST_WORDS, words: int = CHUNK_WORDS) -> DataFrame:
+    """(doc_id, start, end, first_word, last_word, digest) of every piece of every text; a null text has none."""
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, at = batch.column(0).to_numpy(zero_copy_only=False), 0
             for texts in in_groups(t or "" for t in batch.column(1).to_pylist()):
-                of, *columns = cut_chunks(texts, words)
-                kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at + of]), *map(pa.array, columns, kinds)], ["doc_id", "start", "end", "words", "digest"])
+                of, *columns = cut_pieces(texts, least_words, words)
+                kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at + of]), *map(pa.array, columns, kinds)], ["doc_id", "start", "end", "first_word", "last_word", "digest"])
                 at += len(texts)
 
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(chunk, "doc_id long, start int, end int, words int, digest long")
+    return docs.mapInArrow(chunk, "doc_id long, start int, end int, first_word int, last_word int, digest long")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, words: int = CHUNK_WORDS) -> DataFrame:
     """(doc_id, start, end, words, source_id): passages that occur earlier in the corpus.
 
-    The first occurrence of a chunk, by document id and place, is kept and is not reported.
+    The first occurrence of a piece, by document id and place, is kept and is not reported.
     ``start`` and ``end`` count characters; ``source_id`` is the document with the first
-    occurrence of the passage's longest-lasting chunk. A passage is reported from
-    ``least_words`` words in whole chunks on, so short common lines stay; up to a chunk at
-    either end may be missing. Rows that repeat an id and text count as one document; rows
+    occurrence of the passage's longest piece. A passage is reported from ``least_words``
+    words in whole chunks on that stood together before, so short common lines stay, and so
+    does text whose parts come from different places; up to a chunk at either end may be
+    missing. Rows that repeat an id and text count as one document; rows
     without an id are left out.
     """
-    chunks = chunk_documents(docs, words)  # cutting twice is cheaper than keeping every chunk
+    pieces = document_pieces(docs, least_words, words)  # cutting twice is cheaper than keeping every piece
     place = F.struct("doc_id", "start")
-    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    again = chunks.join(first, "digest").where(place != F.col("first")).select("doc_id", "start", "end", "words", F.col("first.doc_id").alias("source_id"))
+    first = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    again = pieces.join(first, "digest").where(place != F.col("first")).select("doc_id", "start", "end", "first_word", "last_word", F.col("first.doc_id").alias("source_id"))
     again = again.repartition("doc_id").dropDuplicates(["doc_id", "start"])
     order = Window.partitionBy("doc_id").orderBy("start")
-    runs = again.withColumn("opens", F.coalesce(F.col("start") != F.lag("end").over(order), F.lit(True)).cast("int"))
+    runs = again.withColumn("opens", F.coalesce(F.col("start") >= F.lag("end").over(order), F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    passages = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.max_by("source_id", F.struct("words", -F.col("source_id"))).alias("source_id"))
-    return passages.where(F.col("words") >= least_words).drop("run")
+    longest = F.max_by("source_id", F.struct(F.col("last_word") - F.col("first_word"), -F.col("source_id")))
+    passages = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last_word") - F.min("first_word")).alias("words"), longest.alias("source_id"))
+    return passages.drop("run")
 
 
 def without_spans(text: Column, spans: Column) -> Column:

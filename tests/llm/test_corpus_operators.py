@@ -151,6 +151,14 @@ def test_repeated_passages_are_cut_after_their_first_place(spark, empty):
     assert chunks.remove_repeats(empty).count() == 0
 
 
+def test_common_phrases_in_a_new_order_are_no_repeat(spark):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choices(WORDS[:6], k=60)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, 0.0) for i, t in enumerate([*texts, texts[-1]])], DOCS)
+    found = chunks.repeated_passages(docs).collect()
+    assert [(r.doc_id, r.source_id) for r in found] == [(300, 299)] and found[0].words > 40
+
+
 def test_personal_data_equals_plain_patterns(spark, empty):
     rng = random.Random(9)
     parts = ["a.b@c-d.org", "@", "x@y", "1.2.3.4", "999.1.1.1", ".", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-9999", "+12", " ", "-", "é", "word", "7", "\n"]
