@@ -159,6 +159,21 @@ def test_common_phrases_in_a_new_order_are_no_repeat(spark):
     assert [(r.doc_id, r.source_id) for r in found] == [(300, 299)] and found[0].words > 40
 
 
+def test_repeats_are_found_in_text_without_spaces_and_of_one_word(spark):
+    rng = random.Random(13)
+    for first, last in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x61, 0x7A)):
+        make = lambda n: "".join(chr(rng.randint(first, last)) for _ in range(n))
+        passage = make(1000 if first == 0x61 else 100)
+        space = " " * (first == 0x61)
+        texts = [make(137) + space + passage + space + make(90), make(300), make(61) + space + passage + space + make(200)]
+        found = chunks.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        assert [(r.doc_id, r.source_id) for r in found] == [(2, 0)]
+        assert found[0].start >= 61 and found[0].end <= 61 + len(passage) + 2 and found[0].end - found[0].start > 0.5 * len(passage)
+    texts = [sentence(rng, 30) + " snow" * 200, sentence(rng, 37) + " snow" * 150]
+    found = chunks.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id = 1").collect()
+    assert sum(r.words for r in found) > 100
+
+
 def test_personal_data_equals_plain_patterns(spark, empty):
     rng = random.Random(9)
     parts = ["a.b@c-d.org", "@", "x@y", "1.2.3.4", "999.1.1.1", ".", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-9999", "+12", " ", "-", "é", "word", "7", "\n"]
