@@ -19,6 +19,7 @@ NEIGHBOURS = 10
 COVERED = 0.995  # a query visits partitions until their probabilities reach this, and
 LEAST_VISITED = 1 / 3  # at least this share of all partitions, and three
 SLICE_ROWS = 32_768  # rows of a partition that one task compares at a time
+BLOCK_QUERIES = 32_768  # queries that it compares them with, about
 
 
 def valid_vectors(rows: DataFrame, row_id: str, vector: str) -> DataFrame:
@@ -173,10 +174,13 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 10, row_id:
     placed = placed.withColumn("slice", F.pmod(F.xxhash64("id"), slices[F.col("part")]).cast("int"))
     asked = valid_vectors(queries, row_id, vector).dropDuplicates(["id"]).withColumn("part", F.explode(routes("vector", F.lit(True))))
     asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), slices[F.col("part")] - 1)))
+    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def ranked(_key, left: pa.Table, right: pa.Table) -> pa.Table:
         return compare(left, right, k)
 
-    found = asked.groupBy("part", "slice").cogroup(placed.groupBy("part", "slice")).applyInArrow(ranked, "query_id long, vec_id long, score double")
+    found = asked.groupBy("part", "slice", "block").cogroup(placed.groupBy("part", "slice", "block")).applyInArrow(ranked, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct("score", "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "hit")).select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score")

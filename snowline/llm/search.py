@@ -21,6 +21,7 @@ from snowline.llm.shared import distinct_words, in_groups, stored
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 8_192
 BLOCK_DOCUMENTS = 64
+QUERY_CHARACTERS = 16_000_000  # of queries that one task holds beside a shard, about
 
 
 def count_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,8 +120,10 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, doc_id: str = "doc_
     asked = asked.join(frequency, "term").select("id", F.struct("term", (F.col("counts") * rarity).alias("factor")).alias("t"))
     asked = asked.groupBy("id").agg(F.array_sort(F.collect_list("t")).alias("t")).select("id", F.col("t.term").alias("terms"), F.col("t.factor").alias("factors"))
     shards = max(1, -(-total.n // SHARD_DOCUMENTS))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    sharded = lists.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    characters = queries.agg(F.sum(F.char_length(F.col(text).cast("string")))).first()[0] or 0
+    blocks = max(1, -(-characters // QUERY_CHARACTERS))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    sharded = lists.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     mean_length = (total.length or 0) / max(total.n, 1) or 1.0
 
     def answer(_key, asked: pa.Table, rows: pa.Table) -> pa.Table:
@@ -131,6 +134,6 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, doc_id: str = "doc_
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(("query_id", "doc_id", "score"), columns)))
 
-    found = asked.groupBy("shard").cogroup(sharded.groupBy("shard")).applyInArrow(answer, "query_id long, doc_id long, score double")
+    found = asked.groupBy("shard", "block").cogroup(sharded.groupBy("shard", "block")).applyInArrow(answer, "query_id long, doc_id long, score double")
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("below"), "doc_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "hit")).select("query_id", (F.col("place") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.below")).alias("score"))

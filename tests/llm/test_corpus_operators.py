@@ -300,6 +300,32 @@ def test_search_equals_brute_force(docs, empty):
     assert search.search(empty, empty).count() == 0
 
 
+def test_a_task_holds_a_bounded_block_of_queries(spark, docs, monkeypatch):
+    docs = docs.where("doc_id < 60").dropDuplicates(["doc_id"])
+    vectors = spark.createDataFrame([(i, [math.sin(i), math.cos(3 * i)]) for i in range(60)], "vec_id long, embedding array<double>")
+    run = lambda: [sorted(map(tuple, found.collect())) for found in (search.search(docs, docs, k=3), nearest.nearest_neighbours(vectors, vectors, k=3))]
+    whole, shard, compare = run(), search.Shard, nearest.compare
+
+    class Bounded(shard):
+        asked = 0
+
+        def best(self, *args):
+            self.asked += 1
+            assert self.asked < 40
+            return shard.best(self, *args)
+
+    def bounded(queries, rows, k):
+        assert queries.num_rows < 40
+        return compare(queries, rows, k)
+
+    monkeypatch.setattr(search, "Shard", Bounded)
+    monkeypatch.setattr(nearest, "compare", bounded)
+    monkeypatch.setattr(search, "QUERY_CHARACTERS", 10_000, raising=False)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 15, raising=False)
+    for before, after in zip(whole, run(), strict=True):
+        assert [r[:3] for r in before] == [r[:3] for r in after]
+
+
 def test_queries_return_each_document(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
     for query in (queries.encode_and_decode, queries.identify_languages, queries.find_personal_data, queries.near_duplicate_documents, queries.score_toxicity):
