@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowline.llm.shared import distinct_words, in_groups, stored
+from snowline.llm.shared import LETTERS_AND_DIGITS, distinct_words, in_groups, stored
 
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 8_192
@@ -25,10 +25,10 @@ QUERY_CHARACTERS = 16_000_000  # of queries that one task holds beside a shard,
 
 
 def count_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, term, count) for the lower-case words of each text; a term is its word's hash."""
+    """(text, term, count) for the lower-case runs of letters and digits of each text; a term is its run's hash."""
     from xxhash import xxh64_intdigest
 
-    text, token, codes = distinct_words(texts, lambda tokens: [[xxh64_intdigest(w) >> 1 for w in words] for words in tokens])
+    text, token, codes = distinct_words(texts, lambda tokens: [[xxh64_intdigest(w) >> 1 for w in words] for words in tokens], LETTERS_AND_DIGITS)
     size = np.fromiter(map(len, codes), np.int64, len(codes))
     flat = np.fromiter((c for own in codes for c in own), np.int64, size.sum())
     start, size = (np.cumsum(size) - size)[token], size[token]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from snowline.session import checkpoint_root
 
 LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS_AND_DIGITS = re.compile(r"[^\W_]+")
 
 GROUP_CHARS = 4_000_000
 
@@ -70,12 +71,12 @@ def most_frequent(counts: DataFrame, size: int) -> DataFrame:
     return counts.where(F.col("step") >= min(enough, default=1 << 30)).drop("step")
 
 
-def distinct_words(texts: list[str], score: Callable[[list[list[str]]], object]):
+def distinct_words(texts: list[str], score: Callable[[list[list[str]]], object], word: re.Pattern = LETTERS):
     """For lower-cased texts: the text of each white-space token, its number, and what
-    ``score`` makes of the letters-only words of each distinct token."""
+    ``score`` makes of the words (by default letters only) of each distinct token."""
     import pyarrow as pa
     import pyarrow.compute as pc
 
     tokens = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.string())))
     numbered = tokens.flatten().dictionary_encode()
-    return pc.list_parent_indices(tokens).to_numpy(), numbered.indices.to_numpy(), score([LETTERS.findall(t) for t in numbered.dictionary.to_pylist()])
+    return pc.list_parent_indices(tokens).to_numpy(), numbered.indices.to_numpy(), score([word.findall(t) for t in numbered.dictionary.to_pylist()])

@@ -283,7 +283,7 @@ def test_neighbours_are_exact_in_a_small_table_and_near_in_a_large_one(spark):
 
 def test_search_equals_brute_force(docs, empty):
     docs = docs.dropDuplicates(["doc_id"])
-    counts = {i: Counter(re.findall(r"[^\W\d_]+", t.lower())) for i, t in texts_of(docs) if i is not None}
+    counts = {i: Counter(re.findall(r"[^\W_]+", t.lower())) for i, t in texts_of(docs) if i is not None}
     n, length = len(counts), {i: sum(c.values()) for i, c in counts.items()}
     mean = sum(length.values()) / n
     held = Counter(w for c in counts.values() for w in c)
@@ -300,6 +300,11 @@ def test_search_equals_brute_force(docs, empty):
     assert search.search(empty, empty).count() == 0
 
 
+def test_search_finds_documents_by_numbers(spark):
+    docs = spark.createDataFrame([(0, "part 4711"), (1, "order 4711"), (2, "order 4712")], "doc_id long, text string")
+    assert [r.doc_id for r in search.search(docs.where("doc_id = 0"), docs).collect()] == [1]
+
+
 def test_a_task_holds_a_bounded_block_of_queries(spark, docs, monkeypatch):
     docs = docs.where("doc_id < 60").dropDuplicates(["doc_id"])
     vectors = spark.createDataFrame([(i, [math.sin(i), math.cos(3 * i)]) for i in range(60)], "vec_id long, embedding array<double>")
