@@ -44,17 +44,18 @@ def count_words(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def by_language(counts: DataFrame, key: str, size: int) -> list:
-    """At most ``size`` frequent keys, each with its count in every language."""
-    gathered = counts.groupBy(key).agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("counts"))
-    return most_frequent(gathered, size).select(key, "counts").collect()
+def by_language(counts: DataFrame, key: str, size: int, langs: int) -> list:
+    """At most ``size`` keys, the most frequent of each language in equal shares, each with its count in every language."""
+    counts = stored(counts, "by-language")
+    chosen = most_frequent(counts, size // max(langs, 1), "lang").select(key).distinct()
+    return counts.join(chosen, key).groupBy(key).agg(F.collect_list(F.struct("lang", "n")).alias("counts")).collect()
 
 
 def train(labelled: DataFrame, words: int = KNOWN_WORDS, groups: int = KNOWN_GROUPS) -> dict:
     """Fit on all texts of ``labelled`` (text, lang).
 
-    Counts cover the whole training text; the model keeps the most frequent ``words`` words
-    and ``groups`` letter groups of each length, which bounds it. Languages may be any strings.
+    Counts cover the whole training text; the model keeps ``words`` words and
+    ``groups`` letter groups of each length, divided among the languages, which bounds it. Languages may be any strings.
     """
     counts = stored(count_words(labelled), "words")
     totals = {row.lang: row.n for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
@@ -67,13 +68,13 @@ def train(labelled: DataFrame, words: int = KNOWN_WORDS, groups: int = KNOWN_GRO
                 table[at, langs.index(item["lang"])] += item["n"]
         return [row[0] for row in rows], table
 
-    known, table = scores(by_language(counts, "word", words))
+    known, table = scores(by_language(counts, "word", words, len(langs)))
     total = np.array([totals[lang] for lang in langs], float)
     model = {"langs": langs, "words": known, "scores": np.log(table / total).astype("f4"), "groups": {}}
     marked = F.concat(F.lit(" "), "word", F.lit(" "))
     for size in LENGTHS:
         cut = F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - size + 1, F.lit(1))), lambda at: F.substring(marked, at, F.lit(size)))
-        keys, table = scores(by_language(counts.select("lang", F.explode(cut).alias("part"), "n").groupBy("lang", "part").agg(F.sum("n").alias("n")), "part", groups))
+        keys, table = scores(by_language(counts.select("lang", F.explode(cut).alias("part"), "n").groupBy("lang", "part").agg(F.sum("n").alias("n")), "part", groups, len(langs)))
         model["groups"][size] = (keys, np.log(table / table.sum(axis=0)).astype("f4")) if keys else ([], np.zeros((0, len(langs)), "f4"))
     return model
 

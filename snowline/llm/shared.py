@@ -59,16 +59,20 @@ def stored(table: DataFrame, label: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def most_frequent(counts: DataFrame, size: int) -> DataFrame:
-    """The rows of ``counts`` with the largest ``n``, at most ``size`` of them.
+def most_frequent(counts: DataFrame, size: int, within: str | None = None) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``, at most ``size`` of them (for each value of ``within``).
 
     The distribution of ``n`` in steps of an eighth of a doubling gives the least count at
     which no more than ``size`` rows remain, so rows are neither sorted nor gathered.
     """
+    group = F.col(within) if within else F.lit("")
     counts = stored(counts.withColumn("step", F.floor(8 * F.log2("n")).cast("int")), "counts")
-    steps = counts.groupBy("step").count().collect()
-    enough = [s.step for s in steps if sum(r["count"] for r in steps if r.step >= s.step) <= size]
-    return counts.where(F.col("step") >= min(enough, default=1 << 30)).drop("step")
+    steps: dict[str, dict[int, int]] = {}
+    for of, step, rows in counts.groupBy(group.alias("of"), "step").count().collect():
+        steps.setdefault(of, {})[step] = rows
+    least = {of: min((s for s in own if sum(n for r, n in own.items() if r >= s) <= size), default=1 << 30) for of, own in steps.items()}
+    bound = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])[group] if least else F.lit(1 << 30)
+    return counts.where(F.col("step") >= bound).drop("step")
 
 
 def distinct_words(texts: list[str], score: Callable[[list[list[str]]], object], word: re.Pattern = LETTERS):

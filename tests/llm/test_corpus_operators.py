@@ -245,6 +245,13 @@ def test_language_of_held_out_text(spark, empty):
     assert {r[0].lang_pred for r in test.select(language.predict(test, unlearned)).collect()} == {"und"}
 
 
+def test_a_rare_language_keeps_its_words(spark):
+    rows = [(" ".join(WORDS), "common")] * 50 + [("vuori lumi", "rare")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), words=2 * len(WORDS))
+    few = language.train(spark.createDataFrame(rows, "text string, lang string"), groups=40)
+    assert {"vuori", "lumi"} <= set(model["words"]) and "vuor" in few["groups"][4][0]
+
+
 def test_toxicity_of_held_out_text(spark, docs, empty):
     rng = random.Random(8)
     insults = ["blorg", "snarfle", "quibbet"]  # stand-ins for insults
