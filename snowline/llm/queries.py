@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowline.llm import bpe, chunks, language, nearest, packing, sanitise, search, simhash, toxicity, warc
+from snowline.llm import alignment, bpe, chunks, language, nearest, packing, sanitise, search, simhash, toxicity, warc
 from snowline.llm.shared import fold, read_corpus
 from snowline.session import fresh_dir
 
@@ -92,3 +92,9 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best other documents by BM25 for every document whose id is divisible by 100."""
     docs = read_corpus(spark, root, "documents")
     return search.search(docs.where("doc_id % 100 = 0"), docs)
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the byte-level tokenizer's tokens and the word pieces of every document overlap."""
+    rank_file, piece_file = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return alignment.align_documents(read_corpus(spark, root, "documents"), rank_file, piece_file).drop("a_ids", "b_ids")
