@@ -25,6 +25,7 @@ from snowline.llm.shared import in_groups, stored, worker_store
 
 PAIRS_AT_ONCE = 4_000_000  # counted token pairs that a worker holds; more are looked up in turns
 APART = -1  # between the two tokenizers' ids of a window
+GROUP_CHARS = 1_500_000  # texts aligned together; their ids take about a hundred times as many bytes for a moment
 MARKS = b",|;"  # after an id: more of its side follow, the other side follows, or the group ends
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a_ids binary, b_ids binary"
@@ -210,7 +211,7 @@ def align_documents(docs: DataFrame, rank_file: str, piece_file: str, pairs_at_o
         counted: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             ids = iter(batch.column(0).to_pylist())
-            for texts in in_groups(text.as_py() or "" for text in batch.column(1)):
+            for texts in in_groups((text.as_py() or "" for text in batch.column(1)), GROUP_CHARS):
                 a, b = aligner.encode(texts)
                 found = aligner.align(a, b)
                 n_groups, n_links = (sum_runs(n[found.which], found.ends) for n in (found.n_groups, found.n_links))
@@ -235,6 +236,14 @@ def align_documents(docs: DataFrame, rank_file: str, piece_file: str, pairs_at_o
     return rows
 
 
+def small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The same rows, about as many at a time as were aligned together."""
+    group = np.cumsum(pc.binary_length(batch.column("a_ids")).to_numpy()) // GROUP_CHARS
+    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def best_partners(counts: DataFrame, piece_file: str) -> DataFrame:
     """Adds the pair's first token ``a`` and whether no other pair of that token has a higher count."""
     import sentencepiece
@@ -253,7 +262,7 @@ def add_scores(rows: DataFrame, counts: DataFrame, rank_file: str, piece_file: s
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(rank_file, piece_file)
         pairs, n, best = shared.value
-        for batch in batches:
+        for batch in chain.from_iterable(map(small_batches, batches)):
             sides = [unpack_ids(batch.column(name), len(size)) for name, size in (("a_ids", aligner.a_size), ("b_ids", aligner.b_size))]
             found = aligner.align(*sides)
             place = np.minimum(np.searchsorted(pairs, found.pairs), max(len(pairs) - 1, 0))

@@ -39,13 +39,13 @@ def worker_store() -> dict:
     return sys.modules.setdefault(name, types.ModuleType(name)).__dict__
 
 
-def in_groups(texts: Iterable[str]) -> Iterator[list[str]]:
+def in_groups(texts: Iterable[str], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
     """Texts in lists of a few megabytes each."""
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text)
-        if size >= GROUP_CHARS:
+        if size >= chars:
             yield group
             group, size = [], 0
     if group:
