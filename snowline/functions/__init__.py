@@ -1,55 +1 @@
-"""Column-level functions: built-in Spark expressions wrapped under domain names."""
-
-from snowline.functions.dates import (
-    date_label_day,
-    date_label_full,
-    parse_date,
-    parse_year_month,
-    water_year,
-    water_year_bounds,
-    water_year_dates,
-    year_window,
-)
-from snowline.functions.numbers import (
-    clip_nonnegative,
-    flagged_to_zero,
-    nan_to_null,
-    plain_number,
-    rate_band,
-    round_half_even,
-    strict_number,
-)
-from snowline.functions.text import (
-    code_from_label,
-    normalize_name,
-    region_label,
-    split_station_label,
-    station_label,
-    strip_ws,
-    zero_pad,
-)
-
-__all__ = [
-    "clip_nonnegative",
-    "code_from_label",
-    "date_label_day",
-    "date_label_full",
-    "flagged_to_zero",
-    "nan_to_null",
-    "normalize_name",
-    "parse_date",
-    "parse_year_month",
-    "plain_number",
-    "rate_band",
-    "region_label",
-    "round_half_even",
-    "split_station_label",
-    "station_label",
-    "strict_number",
-    "strip_ws",
-    "water_year",
-    "water_year_bounds",
-    "water_year_dates",
-    "year_window",
-    "zero_pad",
-]
+"""Column expressions for dates, labels, numbers and HTML text."""

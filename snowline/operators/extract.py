@@ -2,7 +2,8 @@
 
 Everything here is row-local: a page or report is split into arrays with built-in
 regular-expression and array functions and exploded, so there is no shuffle and no
-Python on the path except entity decoding of short cell texts.
+Python on the path except entity decoding of short cell texts, and a parser for the few
+pages whose tables are nested or lack closing tags.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowline.functions.html import cell_text, unescape_entities
+from snowline.functions.html import table_cells, unescape_cells, unescape_entities
 from snowline.functions.text import normalize_name
 
 # --- fetched pages -------------------------------------------------------------------
@@ -48,12 +49,6 @@ def extract_options(pages: DataFrame) -> DataFrame:
     )
 
 
-_TABLE = r"(?is)<table\b.*?</table>"
-_ROW = r"(?is)<tr\b.*?</tr>"
-_HEAD_CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>"
-_DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
-
-
 def extract_html_table(
     pages: DataFrame,
     columns: Sequence[str],
@@ -65,33 +60,24 @@ def extract_html_table(
     The table's first ``<tr>`` names the columns; each later ``<tr>`` is one row whose
     ``<td>`` texts (tags removed, trimmed, references decoded, empty -> NULL) are matched
     to the names by position. ``columns`` lists the names to keep, as text; names in
-    ``drop`` are never returned. Pages with fewer tables give no rows.
+    ``drop`` are never returned. Pages with fewer tables give no rows. Tables count in the
+    order of their opening tags, nested ones too, and only a table's own rows are its rows.
     """
     keep = [c for c in columns if c not in set(drop)]
-    table = F.get(F.regexp_extract_all(F.col("body"), F.lit(_TABLE), 0), index)
-    rows = F.regexp_extract_all(table, F.lit(_ROW), 0)
-    header = F.transform(
-        F.regexp_extract_all(F.get(rows, 0), F.lit(_HEAD_CELL), 1), lambda c: cell_text(c)
-    )
-    staged = pages.select("page_id", rows.alias("_rows"), header.alias("_header")).filter(
-        F.size("_rows") > 1
-    )
-    body_rows = F.slice(F.col("_rows"), 2, F.size(F.col("_rows")) - 1)
-    exploded = staged.select("page_id", "_header", F.posexplode(body_rows).alias("_pos", "_tr"))
-    cells = F.transform(
-        F.regexp_extract_all(F.col("_tr"), F.lit(_DATA_CELL), 1), lambda c: cell_text(c)
-    )
+    tables = pages.select("page_id", F.explode(F.array(table_cells(F.col("body"), index))).alias("_table"))
+    tables = tables.filter(F.size("_table") > 1)
+    header = F.get(F.col("_table"), 0)
+    body_rows = F.slice(F.col("_table"), 2, F.size("_table") - 1)
+    exploded = tables.select("page_id", header.alias("_header"), F.posexplode(body_rows).alias("_pos", "_cells"))
     with_cells = exploded.select(
-        "page_id", (F.col("_pos") + 1).cast("int").alias("row"), "_header", cells.alias("_cells")
+        "page_id", (F.col("_pos") + 1).cast("int").alias("row"), "_header", unescape_cells("_cells").alias("_cells")
     )
 
     def pick(name: str) -> Column:
         pos = F.array_position(F.col("_header"), F.lit(name))
         return F.when(pos > 0, F.get(F.col("_cells"), (pos - 1).cast("int")))
 
-    return with_cells.select(
-        "page_id", "row", *[unescape_entities(pick(c)).alias(c) for c in keep]
-    )
+    return with_cells.select("page_id", "row", *[pick(c).alias(c) for c in keep])
 
 
 # --- station reports -----------------------------------------------------------------

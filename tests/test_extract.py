@@ -177,6 +177,35 @@ def test_pages_match_reference_parser(spark, odd):
     assert got_rows == sorted(want_rows)
 
 
+FLAT = "<table><tr><td>first</td></tr></table><table><tr><th>state</th><th>ts</th><th>county</th></tr>%s</table>"
+PAGES = {  # made-up pages, and the (state, county) rows of their second table
+    1: (FLAT % "<tr><td> ID </td><td>1</td><td>Elk &amp; Co</td></tr><tr><td>WA</td><td></td><td>&nbsp;</td></tr>", [("ID", "Elk & Co"), ("WA", "\xa0")]),
+    2: (FLAT % "<tr><td>ID</td><td><table><tr><td>9</td></tr><tr><td>8</td></tr></table></td><td>Elk</td></tr><tr><td>WA</td><td>1</td><td>Ash</td></tr>", [("ID", "Elk"), ("WA", "Ash")]),
+    3: (FLAT % "<tr><td>ID<td>1<td>Elk &amp; <b>Co</b><tr><td>WA<td>2<td>", [("ID", "Elk & Co"), ("WA", None)]),
+    4: ("<!-- <table><tr><td>old</td></tr></table> -->" + FLAT % "<tr><td>ID</td><td>1</td><td>Elk</td></tr>", [("ID", "Elk")]),
+    5: ("<table><tr><td><table><tr><th>state</th><th>county</th></tr><tr><td>ID</td><td>Elk</td></tr></table></td></tr></table>", [("ID", "Elk")]),
+    6: ("<table><tr><td>only one</td></tr></table>", []),
+    7: ("<table><tr><td><table>", []),
+    8: ("", []),
+    9: (None, []),
+}
+
+
+def test_nested_and_unclosed_tables(spark):
+    pages = spark.createDataFrame([(page, body) for page, (body, _) in PAGES.items()], "page_id long, body string")
+    found = {page: [] for page in PAGES}
+    for row in extract.extract_html_table(pages, ["state", "ts", "county"]).orderBy("page_id", "row").collect():
+        found[row.page_id].append((row.state, row.county))
+    assert found == {page: rows for page, (_, rows) in PAGES.items()}
+
+
+def test_only_pages_that_need_it_are_parsed_in_python(spark):
+    from snowline.functions.html import needs_parser
+
+    pages = spark.createDataFrame([(page, body) for page, (body, _) in PAGES.items()], "page_id long, body string")
+    assert [r.page_id for r in pages.where(needs_parser(F.col("body"))).orderBy("page_id").collect()] == [2, 3, 4, 5, 7]
+
+
 def test_locations_from_pages_are_typed(spark, odd):
     out = page_plans.station_location_rows(fetched_pages(spark, odd))
     assert dict(out.dtypes)["start"] == "date" and dict(out.dtypes)["elev"] == "double"
