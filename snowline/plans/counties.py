@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snowline.functions import numbers as fn
 from snowline.functions import text as ft
 from snowline.operators import aggregates as agg
 from snowline.operators import joins, ordering
+from snowline.sources.files import read_csv_table
 from snowline.sources.tables import county_panel, county_points
 
 
@@ -25,6 +27,25 @@ _HOVER_TAIL = "CASE WHEN contains(hover, '<br>') THEN string_split(hover, '<br>'
 _HOVER_CODE = f"CASE WHEN length({_HOVER_TAIL}) = 4 THEN '0' || {_HOVER_TAIL} ELSE {_HOVER_TAIL} END"
 
 
+# Columns of the panel's CSV file by position; its first header cell is blank.
+PANEL_CSV = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("state_name", "county")]
+    + [T.StructField("county_code", T.LongType()), T.StructField("year", T.IntegerType())]
+    + [T.StructField(c, T.StringType()) for c in ("deaths", "age_adjusted_rate")]
+)
+
+
+def load_county_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The county mortality panel from its CSV file, typed: code, label, year, deaths and rate.
+
+    Every row is kept. Deaths and rates that are no plain number, such as suppressed ones, are NULL.
+    """
+    return read_csv_table(spark, path, PANEL_CSV).select(
+        ft.zero_pad("county_code", 5).alias("code"), ft.region_label("state_name", "county").alias("label"), "year",
+        fn.plain_number("deaths").alias("deaths"), fn.plain_number("age_adjusted_rate").alias("rate"),
+    )
+
+
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Deaths and rate text as numbers; anything that is not a plain number is NULL."""
     return county_panel(spark, root).select(

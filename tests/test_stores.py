@@ -102,19 +102,29 @@ def test_lookup_is_overwritten(spark, small, tmp_path):
     assert back.count() == obs.select("site_id", "site_name").distinct().count()
 
 
-def test_landed_reports_round_trip(spark, odd, tmp_path):
-    reports = station_reports(spark, odd)
-    labels = ingest.extract_station_label(reports)
-    latest = ingest.latest_report(labels).select("report_id")
-    once = reports.join(latest, "report_id", "left_semi")
+def test_landed_reports_round_trip(spark, tmp_path):
+    # Made-up bodies: both kinds of line end, none at all, tabs, blank lines, other letters, nothing.
+    bodies = ["a\r\nb\r\n", "a\n\n\tb", "\n", "", None, "Ünï 日本", " x "]
+    rows = [(n, ["ID", "CO", "WA"][n % 3], body) for n, body in enumerate(bodies)] + [(-5, "ID", ""), (2**62, "ID", "last")]
+    reports = spark.createDataFrame(rows, "report_id long, state string, body string").repartition(4)
     root = str(tmp_path / "landed")
-    files.land_reports(once, root)
-    assert all(d.startswith("state=") for d in os.listdir(root) if not d.startswith(("_", ".")))
-    back = files.read_reports(spark, root)
-    assert back.count() == once.count()
-    assert multiset(ingest.ingest_observations(back)) == multiset(ingest.ingest_observations(once))
-    only = files.read_reports(spark, root, states=["co"]).select("state").distinct().collect()
-    assert [r.state for r in only] == ["CO"]
+    files.land_reports(reports, root)
+    files.land_reports(reports.limit(3), root)
+    assert sorted(os.listdir(root)) == ["CO", "ID", "WA"]
+    back = files.read_reports(spark, root).collect()
+    assert sorted((r.report_id, r.state, r.body) for r in back) == sorted((i, s, b or "") for i, s, b in rows)
+    assert all(r.fetched_at for r in back)
+    only = files.read_reports(spark, root, states=["co", "zz"]).collect()
+    assert sorted(r.report_id for r in only) == [1, 4]
+    assert files.read_reports(spark, root, states=["zz"]).count() == 0
+
+
+def test_reports_landed_by_others(spark, tmp_path):
+    for name, body in {"state=ID/report.txt": "no number", "state=ID/2020-17.log": "x", "state=ID/_part.txt": "not a report"}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body)
+    found = {r.body: (r.report_id, r.state) for r in files.read_reports(spark, str(tmp_path)).collect()}
+    assert found.keys() == {"no number", "x"} and found["x"] == (-17, "ID")
 
 
 def test_csv_table_keeps_header_names(spark, tmp_path):
@@ -129,6 +139,20 @@ def test_csv_table_keeps_header_names(spark, tmp_path):
     assert normalize_columns(df).columns[1:] == ["county", "county_code", "deaths"]
 
 
+def test_county_panel_from_csv(spark, tmp_path):
+    from snowline.plans.counties import load_county_panel
+
+    # Made-up counties with quotes, commas, line breaks and outer spaces in their names.
+    names = [("New, York", 'The "Elk"'), ("A\nB", " outer "), ("Ünï", "c\r\nd"), ("back\\slash", 'ends in "'), ("", "x")]
+    quoted = lambda text: '"' + text.replace('"', '""') + '"'
+    lines = [f"{quoted(state)},{quoted(county)},{n * 1000 + 7},2001,{deaths},{rate}" for n, ((state, county), deaths, rate) in enumerate(zip(names, ["5", "Suppressed", "", " 7 ", "nan"], ["1.5", "17.5 (Unreliable)", '""', "inf", "2"]))]
+    (tmp_path / "panel.csv").write_bytes("\n".join([",County,County Code,Year,Deaths,Age Adjusted Rate", *lines, lines[0]]).encode())
+    found = [tuple(r) for r in load_county_panel(spark, str(tmp_path / "panel.csv")).collect()]
+    values = [(5.0, 1.5), (None, None), (None, None), (7.0, None), (None, 2.0)]
+    expected = [(f"{n * 1000 + 7:05d}", f"{state}, {county}", 2001, *values[n]) for n, (state, county) in enumerate(names)]
+    assert sorted(map(str, found)) == sorted(map(str, [*expected, expected[0]]))
+
+
 def test_select_measures_keep_or_drop(spark, small):
     from snowline.operators.clean import select_measures
 
