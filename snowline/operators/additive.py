@@ -154,6 +154,17 @@ def fit_additive(
     return out
 
 
+def point_forecast(model: dict, first_day: int, last_day: int, days: np.ndarray) -> np.ndarray:
+    """``yhat`` of a model from :func:`fit_additive` at any days; ``first_day`` and
+    ``last_day`` are those of the fitted rows. Scoring a model table is
+    :func:`additive_predict`'s work; this is for kernels that fit and score at once."""
+    t = (days - first_day) / (last_day - first_day) if last_day > first_day else np.zeros(days.size)
+    trend = model["k"] * t + model["m"] + np.maximum(t[:, None] - np.array(model["changepoints"])[None, :], 0.0) @ np.array(model["deltas"])
+    u = days.astype(float)
+    seasons = np.hstack([fourier(u, YEAR_DAYS, YEARLY_ORDER), fourier(u, WEEK_DAYS, WEEKLY_ORDER)])
+    return model["y_scale"] * (trend + seasons @ np.array(model["betas"]))
+
+
 def sparse_minimum(a: np.ndarray, c: np.ndarray, weight: float, x: np.ndarray) -> np.ndarray:
     """The ``x`` that minimizes ``x'ax/2 - c'x + weight * sum|x|`` for a positive definite ``a``.
 
@@ -252,14 +263,18 @@ def future_frame(
     history = series.select(*keys, time).distinct().withColumn("is_future", F.lit(False))
     if periods <= 0:
         return history
-    last = series.groupBy(*keys).agg(F.max(time).alias("_last"))
+    return history.unionByName(future_dates(series.groupBy(*keys).agg(F.max(time).alias("last_ds")), keys, periods, freq, time))
+
+
+def future_dates(last: DataFrame, keys: Sequence[str], periods: int, freq: str = "D", time: str = "ds") -> DataFrame:
+    """The ``periods`` dates after each row's ``last_ds``, which a model table has, too
+    (``freq`` as in :func:`future_frame`)."""
     if freq.upper().startswith("W"):
-        first = F.next_day(F.col("_last"), "Sun")
+        first = F.next_day(F.col("last_ds"), "Sun")
         days = F.transform(F.sequence(F.lit(0), F.lit(periods - 1)), lambda i: F.date_add(first, i * 7))
     else:
-        days = F.sequence(F.date_add(F.col("_last"), 1), F.date_add(F.col("_last"), periods))
-    future = last.select(*keys, F.explode(days).alias(time)).withColumn("is_future", F.lit(True))
-    return history.unionByName(future)
+        days = F.sequence(F.date_add(F.col("last_ds"), 1), F.date_add(F.col("last_ds"), periods))
+    return last.select(*keys, F.explode(days).alias(time)).withColumn("is_future", F.lit(True))
 
 
 def _model_columns(models: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -119,7 +119,9 @@ def station_label_expr(lines: Column, state: Column) -> Column:
 
 def extract_station_label(reports: DataFrame) -> DataFrame:
     """``(report_id, state, fetched_at, label)`` of every report that has a label."""
-    label = station_label_expr(report_lines("body"), F.col("state"))
+    # Only lines that name the network are cut out of the body; '\\n' alone ends a line here.
+    named = F.regexp_extract_all(F.translate("body", "\t", ""), F.lit(r"(?md)^.*SNOWNET.*$"), F.lit(0))
+    label = station_label_expr(named, F.col("state"))
     return reports.select("report_id", "state", "fetched_at", label.alias("label")).filter(
         F.col("label").isNotNull()
     )

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from snowline.functions.numbers import nan_to_null
 from snowline.schemas import STATION_KEYS, SWE
 
+ROUNDING = 1e-12  # relative error that sums and differences of a series' values may leave
+
 
 def to_series(df: DataFrame, keys: Sequence[str] = STATION_KEYS, time: str = "date", value: str = SWE) -> DataFrame:
     """Project any measure to the model input form ``(keys..., ds, y)``."""
@@ -189,15 +191,18 @@ def seasonal_decompose(
 
 
 def autocorrelation(
-    df: DataFrame, keys: Sequence[str], max_lag: int = 10, time: str = "ds", value: str = "resid"
+    df: DataFrame, keys: Sequence[str], max_lag: int = 10, time: str = "ds", value: str = "resid", source: str | None = None
 ) -> DataFrame:
     """Sample autocorrelation at lags 0..max_lag over each key's non-NULL values.
 
+    ``source`` names the column that the values were computed from: deviations as small as
+    its rounding error then count as none.
+
     acf_k = sum_{t<=n-k} (x_t - mean)(x_{t+k} - mean) / sum_t (x_t - mean)^2, with the
     whole-series mean. Keys with n <= max_lag values or a constant series give no rows.
     """
     keys = list(keys)
-    x = df.filter(F.col(value).isNotNull()).select(*keys, time, F.col(value).alias("_x"))
+    x = df.filter(F.col(value).isNotNull()).select(*keys, time, F.col(value).alias("_x"), F.abs(source or value).alias("_size"))
     order = Window.partitionBy(*keys).orderBy(time)
     whole = Window.partitionBy(*keys)
     dev = x.withColumn("_d", F.col("_x") - F.avg("_x").over(whole))
@@ -206,9 +211,10 @@ def autocorrelation(
     sums = dev.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("_d") * F.col("_d")).alias("_s0"),
+        F.max("_size").alias("_size"),
         *[F.sum(F.col("_d") * F.col(f"_l{k}")).alias(f"_s{k}") for k in range(1, max_lag + 1)],
     )
-    sums = sums.filter((F.col("_n") > max_lag) & (F.col("_s0") > 0))
+    sums = sums.filter((F.col("_n") > max_lag) & (F.sqrt(F.col("_s0") / F.col("_n")) > ROUNDING * F.col("_size")))
     lags = F.array(
         F.struct(F.lit(0).alias("lag"), F.lit(1.0).alias("acf")),
         *[F.struct(F.lit(k).alias("lag"), (F.col(f"_s{k}") / F.col("_s0")).alias("acf")) for k in range(1, max_lag + 1)],

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowline.functions.numbers import round_half_even
-from snowline.operators import additive, arima, diagnostics
+from snowline.operators import additive, arima, backtest, diagnostics
 from snowline.operators import series as ser
 from snowline.plans.series import weekly_decomposition
 from snowline.schemas import FORECAST_STORE, FORECAST_VALUES, STATION_KEYS
-from snowline.session import fresh_dir
+from snowline.session import fresh_dir, kept
 from snowline.sources import store
 from snowline.sources.tables import observations
 
@@ -63,7 +63,22 @@ def validate_sarima(spark: SparkSession, root: str, cutoff: str = "2014-09-01")
     )
 
 
-def weekly_sarima_forecasts(spark: SparkSession, root: str, weeks: int = 30) -> DataFrame:
+BACKTEST_WEEKS = 30
+
+
+def backtest_forecasts(spark: SparkSession, root: str, weeks: int = BACKTEST_WEEKS) -> DataFrame:
+    """How well seasonal ARIMA, the additive model and last year's values foresee each
+    station's last ``weeks`` weekly values, as root mean squared errors.
+
+    The models are fitted to the earlier weeks only. A station needs ``weeks`` and a year of
+    weekly values; a model that cannot be fitted has no error.
+    """
+    forecasters = backtest.WEEKLY_FORECASTERS
+    held_out = backtest.hold_out_forecasts(weekly(spark, root), STATION_KEYS, weeks, weeks + backtest.WEEKS_A_YEAR, forecasters)
+    return backtest.hold_out_errors(held_out, STATION_KEYS, list(forecasters))
+
+
+def forecast_sarima_stations(spark: SparkSession, root: str, weeks: int = 30) -> DataFrame:
     """Each station's next ``weeks`` weekly SWE values by its fitted seasonal ARIMA, with
     standard errors and 95% bounds. Stations without a fitted model give no row."""
     series = weekly(spark, root)
@@ -102,16 +117,33 @@ def future_frame(spark: SparkSession, root: str, periods: int = 100) -> DataFram
     return additive.future_frame(daily(spark, root), STATION_KEYS, periods)
 
 
+def additive_forecasts(series: DataFrame, periods: int, freq: str = "D", min_obs: int = 10, interval_width: float = 0.95) -> DataFrame:
+    """Components, forecast and bounds of every series with at least ``min_obs`` values: at its
+    own dates and at the ``periods`` dates after them (``is_future``).
+
+    The fitted models are kept, so that each series is fitted once although both the dates
+    ahead and the scores come from its model.
+    """
+    models = kept(additive.additive_fit(series, STATION_KEYS).filter(F.col("n") >= min_obs), "additive-models")
+    history = series.select(*STATION_KEYS, "ds").withColumn("is_future", F.lit(False))
+    frame = history.unionByName(additive.future_dates(models, STATION_KEYS, periods, freq))
+    return additive.additive_components(frame, models, STATION_KEYS, interval_width=interval_width)
+
+
 def forecast_rows(obs: DataFrame, periods: int = 100, min_obs: int = 10, interval_width: float = 0.95) -> DataFrame:
     """The 22-column forecast table for every eligible station: history dates plus
     ``periods`` days, matched on station and date (never by row position)."""
-    series = ser.daily_series(obs)
-    models = additive.additive_fit(series, STATION_KEYS).filter(F.col("n") >= min_obs)
-    frame = additive.future_frame(series, STATION_KEYS, periods)
-    comps = additive.additive_components(frame, models, STATION_KEYS, interval_width=interval_width)
+    comps = additive_forecasts(ser.daily_series(obs), periods, min_obs=min_obs, interval_width=interval_width)
     return comps.select(F.col("ds").alias("date"), "site_id", "site_name", "state", *FORECAST_VALUES)
 
 
+def forecast_weekly_additive(spark: SparkSession, root: str, weeks: int = 24) -> DataFrame:
+    """Each station's weekly SWE by the additive model, at its own weeks and at the next
+    ``weeks`` Sundays, with 95% bounds. Readings a week apart have no weekly seasonality."""
+    found = additive_forecasts(weekly(spark, root), weeks, "W")
+    return found.select(*STATION_KEYS, "ds", "is_future", "trend", "yearly", "yhat", "yhat_lower", "yhat_upper")
+
+
 def forecast_all_stations(spark: SparkSession, root: str, periods: int = 100) -> DataFrame:
     """Fit every eligible station and store 100-day forecasts, partitioned by state.
 

@@ -172,24 +172,24 @@ SEASONAL_DECOMPOSE_SQL = f"WITH {_DECOMPOSED_SQL} SELECT {K}, ds, y, trend, seas
 
 def residual_autocorrelation(spark: SparkSession, root: str, max_lag: int = 10) -> DataFrame:
     """Autocorrelation of each station's decomposition residuals at lags 0..10."""
-    acf = ser.autocorrelation(weekly_decomposition(observations(spark, root)), STATION_KEYS, max_lag)
+    acf = ser.autocorrelation(weekly_decomposition(observations(spark, root)), STATION_KEYS, max_lag, source="y")
     return acf.select(*STATION_KEYS, F.col("lag").cast("int").alias("lag"), "acf")
 
 
 RESIDUAL_AUTOCORRELATION_SQL = f"""WITH {_DECOMPOSED_SQL}, r AS (
-  SELECT {K}, ds, resid - avg(resid) OVER (PARTITION BY {K}) AS d,
+  SELECT {K}, ds, y, resid - avg(resid) OVER (PARTITION BY {K}) AS d,
          row_number() OVER (PARTITION BY {K} ORDER BY ds) AS t
   FROM decomposed WHERE resid IS NOT NULL
 ), s0 AS (
-  SELECT {K}, count(*) AS n, sum(d * d) AS s0 FROM r GROUP BY {K}
+  SELECT {K}, count(*) AS n, sum(d * d) AS s0, max(abs(y)) AS size FROM r GROUP BY {K}
 ), lags AS (SELECT unnest(range(1, 11)) AS lag), sk AS (
   SELECT a.state, a.site_id, a.site_name, lags.lag, sum(a.d * b.d) AS s
   FROM r a CROSS JOIN lags JOIN r b
     ON a.state = b.state AND a.site_id = b.site_id AND a.site_name = b.site_name AND b.t = a.t + lags.lag
   GROUP BY ALL
 )
-SELECT {K}, 0 AS lag, 1.0 AS acf FROM s0 WHERE n > 10 AND s0 > 0
+SELECT {K}, 0 AS lag, 1.0 AS acf FROM s0 WHERE n > 10 AND sqrt(s0 / n) > 1e-12 * size
 UNION ALL
 SELECT sk.state, sk.site_id, sk.site_name, CAST(sk.lag AS INTEGER) AS lag, sk.s / s0.s0 AS acf
-FROM sk JOIN s0 USING (state, site_id, site_name) WHERE n > 10 AND s0 > 0
+FROM sk JOIN s0 USING (state, site_id, site_name) WHERE n > 10 AND sqrt(s0 / n) > 1e-12 * size
 """

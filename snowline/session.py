@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every snowline job expects: adaptive execution (runtime coalescing,
 # broadcast conversion after a size check, skew-join splitting), UTC dates and
@@ -55,6 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def kept(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written to a new folder under the shared checkpoint folder and read back, so
+    that several readers share one computation and a lost executor repeats none of it."""
+    path = fresh_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/snowline/{label}-{uuid.uuid4().hex}"

@@ -1,11 +1,12 @@
 """Continuous ingest of station reports as they land.
 
 Each micro-batch labels its reports and parses their data lines exactly as the batch
-ingest does, then writes two things under the store folder, each into a folder named
+ingest does, then writes three things under the store folder, each into a folder named
 by the batch id (overwritten if the batch is replayed, so a restart never duplicates):
 
 * ``registry/batch=<id>``: one row per labelled report (state, label, report id, fetch time);
-* ``rows/batch=<id>/state=<ST>``: the typed rows of those reports, tagged with the report id.
+* ``rows/batch=<id>/state=<ST>``: the typed rows of those reports, tagged with the report id;
+* ``rejected/batch=<id>``: their lines that can't be loaded, with the reason. No line stops the stream.
 
 Progress lives in the stream's checkpoint. The current observation table is read as the
 rows of the latest report per (state, label) across all batches, so a later fetch of a
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snowline.operators.extract import extract_station_label, latest_report
-from snowline.operators.ingest import line_status, spread_reports, typed_rows
+from snowline.operators.ingest import REJECTED, data_lines, loaded_rows, rejected_lines
 from snowline.schemas import INGESTED_OBSERVATIONS, STATION_REPORTS
 
 REGISTRY = T.StructType(
@@ -42,14 +43,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     Rows land first: a report counts once the registry names it, so readers never see a
     report win whose rows are still missing.
     """
-    spread = spread_reports(batch).persist()
+    tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = batch.repartition(tasks, "report_id").persist()
     try:
         labels = extract_station_label(spread)
-        labelled = spread.join(labels.select("report_id", "label"), "report_id", "inner")
-        checked = line_status(labelled)
-        kept = checked.filter((F.col("n_cells") == F.col("n_header")) & ~F.col("has_missing_token"))
-        rows = typed_rows(kept, keep=["report_id"])
-        rows.write.mode("overwrite").partitionBy("state").parquet(f"{store}/rows/batch={batch_id}")
+        lines = data_lines(spread.join(labels.select("report_id", "label"), "report_id"))
+        loaded_rows(lines, keep=["report_id"]).write.mode("overwrite").partitionBy("state").parquet(f"{store}/rows/batch={batch_id}")
+        rejected_lines(lines).write.mode("overwrite").parquet(f"{store}/rejected/batch={batch_id}")
         labels.write.mode("overwrite").parquet(f"{store}/registry/batch={batch_id}")
     finally:
         spread.unpersist()
@@ -80,15 +80,23 @@ def start_report_ingest(
     return writer.start()
 
 
-def current_observations(spark: SparkSession, store: str) -> DataFrame:
-    """The ingested table now: rows of the latest report per (state, label)."""
+def _of_latest_reports(spark: SparkSession, store: str, part: str, schema: T.StructType) -> DataFrame:
+    """Rows of one part of the store that stem from the latest report per (state, label)."""
     try:
         registry = spark.read.schema(REGISTRY).parquet(f"{store}/registry")
-        rows = spark.read.schema(LANDED_ROWS).parquet(f"{store}/rows")
+        rows = spark.read.schema(schema).parquet(f"{store}/{part}")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], INGESTED_OBSERVATIONS)
-    winners = latest_report(registry).select("report_id")
-    current = rows.join(winners, "report_id", "left_semi")
-    return current.select(*INGESTED_OBSERVATIONS.names)
+        return spark.createDataFrame([], schema)
+    return rows.join(latest_report(registry).select("report_id"), "report_id", "left_semi")
+
+
+def current_observations(spark: SparkSession, store: str) -> DataFrame:
+    """The ingested table now: rows of the latest report per (state, label)."""
+    return _of_latest_reports(spark, store, "rows", LANDED_ROWS).select(*INGESTED_OBSERVATIONS.names)
+
+
+def current_rejects(spark: SparkSession, store: str) -> DataFrame:
+    """The lines of those same reports that could not be loaded, with their reasons."""
+    return _of_latest_reports(spark, store, "rejected", REJECTED).select(*REJECTED.names)

@@ -111,15 +111,44 @@ def test_ingest_matches_hand_computed(made_up):
 
 def test_ingest_counts_long_lines(spark, made_up, tmp_path):
     counts = report_plans.ingest_to_store(spark, made_up, str(tmp_path / "store"))
-    assert counts["long_lines"] == 1 and counts["short_lines"] == 1 and counts["missing_token_lines"] == 1
+    assert counts["long_lines"] == 1 and counts["short_lines"] == 1 and counts["missing_lines"] == 1
+
+
+BAD_LINES = {  # made-up lines below the header "Date,Snow Water Equivalent (in) Start of Day Values,Note"
+    "2020-01-01,1.5,nothing wrong": None,
+    "2020-01-02, 2. ,12/x": None,
+    "01/03/20,,": None,
+    "2020-01-04,1": "short",
+    "2020-01-05,1,a,b": "long",
+    "2020-01-06,x,nan": "missing",
+    "2020-02-30,1,impossible day": "date",
+    ",1,no day": "date",
+    "5 Jan,oops,both wrong": "date",
+    "2020-01-07,abc,": "number",
+    "2020-01-08,NaN,": "number",
+    "2020-01-09," + "9" * 400 + ",not finite": "number",
+    "2020-01-10,1e3,": "number",
+}
+
+
+def bad_report(spark):
+    body = "\r\n".join(["# SNOWNET 1: A, ID", "Date,Snow Water Equivalent (in) Start of Day Values,Note", *BAD_LINES, ""])
+    return reports_frame(spark, [(1, "ID", dt.datetime(2020, 1, 1), body), (2, "ID", dt.datetime(2019, 1, 1), body + "2020-01-01,older,")])
+
+
+def test_every_line_is_loaded_or_set_aside(spark, tmp_path):
+    report_plans.ingest_with_rejects(bad_report(spark), str(tmp_path / "good"), str(tmp_path / "bad"))
+    rejected = [tuple(r) for r in spark.read.parquet(str(tmp_path / "bad")).orderBy("line").collect()]
+    assert rejected == [(1, n, reason, text) for n, (text, reason) in enumerate(BAD_LINES.items(), 1) if reason]
+    loaded = spark.read.parquet(str(tmp_path / "good")).orderBy("date").collect()
+    assert [(r.date.day, r[SWE]) for r in loaded] == [(1, 1.5), (2, 2.0), (3, None)]
 
 
-def test_cast_measures_fails_on_text(spark):
-    bad = "\n".join(["# SNOWNET 1: A, ID", "Date,Snow Water Equivalent (in) Start of Day Values", "2020-01-01,abc"])
-    df = reports_frame(spark, [(1, "ID", dt.datetime(2020, 1, 1), bad)])
+def test_cast_measures_stays_strict(spark, tmp_path):
+    bad_report(spark).write.parquet(str(tmp_path / "station_reports.parquet"))
     with pytest.raises(PySparkException) as err:
-        ingest.ingest_observations(df).collect()
-    assert "abc" in str(err.value)
+        report_plans.cast_measures(spark, str(tmp_path)).collect()
+    assert "not a number" in str(err.value)
 
 
 class _Tables(HTMLParser):

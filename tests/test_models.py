@@ -218,7 +218,7 @@ def test_fitted_forecasts_follow_the_series(spark, tmp_path):
     rows = [("A", 1, "known", dt.date(2000, 1, 2) + dt.timedelta(days=7 * i), float(v)) for i, v in enumerate(y[:570])]
     df = spark.createDataFrame(rows, f"state string, site_id long, site_name string, date date, {SWE} double")
     df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in OBSERVATIONS.fields]).write.parquet(f"{tmp_path}/observations.parquet")
-    out = model_plans.weekly_sarima_forecasts(spark, str(tmp_path)).toPandas().sort_values("h")
+    out = model_plans.forecast_sarima_stations(spark, str(tmp_path)).toPandas().sort_values("h")
     assert list(out.h) == list(range(1, 31)) and out.ds.iloc[0] == rows[-1][3] + dt.timedelta(days=7)
     want, se = arima.forecast_path(y[:570], 0.5, -0.3, 0.4, 2.0, 30)
     assert np.all(np.abs(out["mean"] - want) < se) and np.allclose(out.se, se, rtol=0.3)
@@ -274,3 +274,35 @@ def test_stations_without_values_get_a_status_row(spark, tmp_path):
     assert add == {"full": (400, "ok"), "empty": (0, "too_short")}
     sar = {r.site_name: (r.n, r.status) for r in model_plans.sarima_fit(spark, root).collect()}
     assert sar["empty"] == (0, "too_short") and sar["full"][1] == "ok"
+
+
+def test_weekly_additive_forecasts(spark, tmp_path):
+    """A known yearly wave, a series of nine weeks and one that never changes."""
+    first = dt.date(2012, 1, 2)
+    rows = [("wave", first + dt.timedelta(days=i), 20 + 10 * math.sin(2 * math.pi * i / 365.25)) for i in range(6 * 365)]
+    rows += [("flat", first + dt.timedelta(days=i), 5.3) for i in range(400)] + [("few", first + dt.timedelta(days=i), 1.0) for i in range(57)]
+    obs = spark.createDataFrame([(ds, y, name) for name, ds, y in rows], "date date, snow_water_equivalent_in_start_of_day_values double, site_name string")
+    obs = obs.selectExpr("*", "'ID' AS state", "crc32(site_name) AS site_id")
+    for name in ("precipitation_accumulation_in_start_of_day_values", "air_temperature_maximum_degf", "air_temperature_minimum_degf", "air_temperature_average_degf", "precipitation_increment_in"):
+        obs = obs.withColumn(name, F.lit(None).cast("double"))
+    obs.withColumn("loaded_at", F.lit(None).cast("timestamp")).write.parquet(str(tmp_path / "observations.parquet"))
+    out = model_plans.forecast_weekly_additive(spark, str(tmp_path)).toPandas().sort_values("ds")
+    assert set(out.site_name) == {"wave", "flat"}
+    for name, own in out.groupby("site_name"):
+        history, ahead = own[~own.is_future], own[own.is_future]
+        assert len(ahead) == 24 and all(d.weekday() == 6 for d in ahead.ds) and 0 < (ahead.ds.iloc[0] - history.ds.iloc[-1]).days <= 7
+        assert {(b - a).days for a, b in zip(history.ds, history.ds[1:])} == {7}
+        assert (own.yhat_lower <= own.yhat).all() and (own.yhat <= own.yhat_upper).all()
+        assert np.allclose(own.trend + own.yearly, own.yhat)
+        expected = [20 + 10 * math.sin(2 * math.pi * (d - first).days / 365.25) if name == "wave" else 5.3 for d in own.ds]
+        assert np.max(np.abs(own.yhat - expected)) < 1
+    assert (out[out.site_name == "flat"].yearly == 0).all()
+
+
+def test_constant_series_have_no_autocorrelation(spark):
+    from snowline.operators import series
+
+    rows = [("flat", dt.date(2010, 1, 4) + dt.timedelta(days=7 * i), 5.3) for i in range(160)]
+    rows += [("trend", day, 5.3 + i % 7) for i, (_, day, _) in enumerate(rows)]
+    parts = series.seasonal_decompose(spark.createDataFrame(rows, "site string, ds date, y double"), ["site"])
+    assert {r.site for r in series.autocorrelation(parts, ["site"], source="y").collect()} == {"trend"}

@@ -7,7 +7,11 @@ import contextlib
 import io
 import re
 
-from snowline.plans import models, observations, reports, series
+from snowline.operators import additive, ingest
+from snowline.operators import series as ser
+from snowline.plans import models, observations, series
+from snowline.schemas import STATION_KEYS
+from snowline.sources.tables import station_reports
 
 
 def plan_text(df) -> str:
@@ -59,9 +63,17 @@ def test_series_windows_are_partitioned_by_station(spark, small):
             assert "windowspecdefinition(state" in line, line
 
 
-def test_ingest_has_no_python(spark, small):
-    text = plan_text(reports.ingest_observations(spark, small))
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+def test_ingest_moves_bodies_once_and_has_no_python(spark, small):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    for threshold in ("10MB", "-1"):  # a small and a large table of labels
+        spark.conf.set(limit, threshold)
+        try:
+            text = plan_text(ingest.ingest_observations(station_reports(spark, small)))
+        finally:
+            spark.conf.unset(limit)
+        exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+        assert sum("body#" in columns for columns in exchanges) == 1, exchanges
+        assert "Python" not in text and "Pandas" not in text
 
 
 def _query_functions():
@@ -91,6 +103,8 @@ def test_no_query_runs_row_at_a_time_python(spark, small):
 
 
 def test_model_jobs_use_grouped_pandas_once(spark, small):
-    text = plan_text(models.forecast_rows(spark.read.parquet(f"{small}/observations.parquet")))
-    assert len(re.findall(r"FlatMapGroupsInPandas \(\d+\)", text)) == 1
-    assert "BatchEvalPython" not in text
+    obs = spark.read.parquet(f"{small}/observations.parquet")
+    fit = plan_text(additive.additive_fit(ser.daily_series(obs), STATION_KEYS))
+    assert len(re.findall(r"FlatMapGroupsInPandas \(\d+\)", fit)) == 1
+    scores = plan_text(models.forecast_rows(obs))  # reads the kept models
+    assert "Pandas" not in scores and "BatchEvalPython" not in scores

@@ -36,6 +36,20 @@ def test_report_stream_with_restart(spark, odd, tmp_path):
     assert multiset(got) == multiset(ingest_ops.ingest_observations(reports))
 
 
+def test_report_stream_goes_on_after_a_bad_cell(spark, tmp_path):
+    header = "# SNOWNET 1: Elk, ID\nDate,Snow Water Equivalent (in) Start of Day Values\n"  # made-up reports
+    rows = [(1, "2020-01-01,1\n2020-01-02,abc\n"), (2, "2020-01-01,1\n2020-01-02,2\n"), (3, "2020-01-01,oops\n")]
+    for report, lines in rows:
+        body = header.replace(" 1:", f" {report % 2 + 1}:") + lines
+        one = spark.createDataFrame([(report, "ID", body)], "report_id long, state string, body string")
+        one.selectExpr("report_id", "state", "timestamp_seconds(report_id) AS fetched_at", "body").write.mode("append").parquet(str(tmp_path / "landing"))
+        args = [str(tmp_path / name) for name in ("landing", "store", "checkpoint")]
+        ingest.start_report_ingest(spark, *args, available_now=True).awaitTermination()
+    store = str(tmp_path / "store")
+    assert sorted((r.site_id, r.date.day) for r in ingest.current_observations(spark, store).collect()) == [(1, 1), (1, 2)]
+    assert [(r.report_id, r.reason) for r in ingest.current_rejects(spark, store).collect()] == [(3, "number")]
+
+
 def test_upsert_stream_with_late_rows(spark, odd, tmp_path):
     obs = observations(spark, odd)
     src = str(tmp_path / "loads")
