@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from snowline.schemas import OBSERVATIONS
 from snowline.session import fresh_dir
 from snowline.sources import database, store
+from snowline.sources.merged import MergedStore
 from snowline.sources.tables import observations
 
 LOOKUP = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("site_name", T.StringType())])
@@ -31,9 +32,9 @@ def append_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     """Observation loads merged into a table with one current row per station and day."""
-    path = fresh_dir(spark, "current-observations")
-    store.merge_observations(spark, path, observations(spark, root))
-    return store.read_current(spark, path)
+    table = MergedStore(spark, fresh_dir(spark, "current-observations"))
+    table.merge(observations(spark, root))
+    return table.read()
 
 
 def rebuild_station_lookup(spark: SparkSession, root: str) -> DataFrame:

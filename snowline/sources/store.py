@@ -1,24 +1,18 @@
-"""Stores the jobs write: a state-partitioned observation store, plain typed appends,
-the station lookup, and a keyed merge that keeps one current row per station and day.
+"""Stores the jobs write: a state-partitioned observation store, plain typed appends and
+the station lookup.
 
 Stores are Parquet folders. Saving some states again uses dynamic partition overwrite, which
-replaces exactly those partitions. The merged table never overwrites anything: each merge
-writes new versions of the state-years it touches and then publishes them.
+replaces exactly those partitions.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snowline.schemas import OBSERVATIONS, SWE
-
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to their declared types."""
@@ -81,115 +75,3 @@ def replace_station_lookup(observations: DataFrame, path: str) -> None:
     """Rewrite the id-to-name lookup from the observations (overwrite, never append)."""
     lookup = observations.select("site_id", "site_name").distinct()
     lookup.write.mode("overwrite").parquet(path)
-
-
-# --- keyed merge -----------------------------------------------------------------------
-
-MERGE_KEYS = ["state", "site_id", "date"]
-_OTHER = [f.name for f in OBSERVATIONS.fields if f.name not in MERGE_KEYS + ["loaded_at", SWE]]
-
-UPSERT_SCHEMA = T.StructType(
-    [OBSERVATIONS[k] for k in MERGE_KEYS]
-    + [OBSERVATIONS["site_name"]]
-    + [f for f in OBSERVATIONS.fields if f.name not in MERGE_KEYS + ["site_name", "loaded_at"]]
-    + [OBSERVATIONS["loaded_at"]]
-)
-
-
-def current_rows(rows: DataFrame) -> DataFrame:
-    """One row per (state, site_id, date): the latest ``loaded_at`` wins; among equal
-    load times the larger SWE wins (NULL lowest), then the remaining columns decide, so
-    the result never depends on arrival order or partitioning.
-
-    A max over an ordered struct merges map-side: repeated loads of a hot key shrink to
-    one row per partition before the shuffle.
-    """
-    ranked = F.struct(
-        F.col("loaded_at").alias("_t"),
-        F.col(SWE).isNotNull().alias("_has"),
-        F.col(SWE).alias("_swe"),
-        *[F.col(c).alias(c) for c in _OTHER],
-        F.col(SWE).alias(SWE),
-        F.col("loaded_at").alias("loaded_at"),
-    )
-    best = rows.groupBy(*MERGE_KEYS).agg(F.max(ranked).alias("_w"))
-    return best.select(*MERGE_KEYS, *[F.col(f"_w.{c}").alias(c) for c in _OTHER + [SWE, "loaded_at"]]).select(
-        *[f.name for f in UPSERT_SCHEMA.fields]
-    )
-
-
-# Published versions: the state-years each merge rewrote. The row with the highest number
-# names the version in force.
-VERSIONS = T.StructType(
-    [OBSERVATIONS["state"], T.StructField("year", T.IntegerType()), T.StructField("number", T.LongType()), T.StructField("merge", T.StringType())]
-)
-_STORED = T.StructType(UPSERT_SCHEMA.fields + [T.StructField("year", T.IntegerType()), T.StructField("merge", T.StringType())])
-
-
-def _with_year(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", F.coalesce(F.year("date"), F.lit(0)))
-
-
-def write_versions(merged: DataFrame, target: str) -> str:
-    """Write merged rows beside the versions in force, which readers go on using; returns the merge's name."""
-    merge = uuid.uuid4().hex
-    rows = _with_year(merged).withColumn("merge", F.lit(merge))
-    rows.hint("rebalance", F.col("state"), F.col("year")).write.mode("append").partitionBy("merge", "state", "year").parquet(f"{target}/rows")
-    return merge
-
-
-def publish_versions(spark: SparkSession, target: str, merge: str) -> None:
-    """Put a merge's versions in force, all at once: they are listed in a single new file."""
-    number = 1 + max((v["number"] for v in _versions(spark, target)), default=0)
-    written = spark.read.schema(_STORED).parquet(f"{target}/rows").where(F.col("merge") == merge).select("state", "year").distinct()
-    listed = written.select("state", "year", F.lit(number).cast("long").alias("number"), F.lit(merge).alias("merge"))
-    listed.coalesce(1).write.mode("append").parquet(f"{target}/versions")
-
-
-def merge_observations(spark: SparkSession, target: str, incoming: DataFrame) -> None:
-    """Merge observation loads into a store with one current row per station and day.
-
-    Only the (state, year) partitions that the incoming rows touch are read, resolved with
-    :func:`current_rows` and written anew. Their old versions stay in force until the new
-    ones are complete, so a merge that is interrupted at any point loses nothing, and
-    merging the same rows again leaves the table unchanged. One merge may run at a time.
-    Replaced versions stay in ``<target>/rows`` under their merge's name.
-    """
-    incoming = conform(incoming, OBSERVATIONS)
-    versions = _versions(spark, target)
-    if versions:
-        touched = {(r["state"], r["year"]) for r in _with_year(incoming).select("state", "year").distinct().collect()}
-        if not touched:
-            return
-        existing = _rows_of(spark, target, [v for v in versions if (v["state"], v["year"]) in touched])
-        incoming = incoming.unionByName(existing)
-    publish_versions(spark, target, write_versions(current_rows(incoming), target))
-
-
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The merged store as one current row per (state, site_id, date)."""
-    return _rows_of(spark, target, _versions(spark, target))
-
-
-def _versions(spark: SparkSession, target: str) -> list[Row]:
-    """The version in force of each state-year: as many rows as the table has partitions."""
-    try:
-        listed = spark.read.schema(VERSIONS).parquet(f"{target}/versions")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return []
-        raise
-    return listed.groupBy("state", "year").agg(F.max("number").alias("number"), F.max_by("merge", "number").alias("merge")).collect()
-
-
-def _rows_of(spark: SparkSession, target: str, versions: Sequence[Row]) -> DataFrame:
-    """The rows of some versions; only their folders are read."""
-    if not versions:
-        return spark.createDataFrame([], UPSERT_SCHEMA)
-    years: dict[tuple[str, str | None], list[int]] = defaultdict(list)
-    for v in versions:
-        years[v["merge"], v["state"]].append(v["year"])
-    wanted = F.lit(False)
-    for (merge, state), own in years.items():
-        wanted = wanted | ((F.col("merge") == merge) & F.col("state").eqNullSafe(F.lit(state)) & F.col("year").isin(own))
-    return conform(spark.read.schema(_STORED).parquet(f"{target}/rows").where(wanted), UPSERT_SCHEMA)

@@ -13,6 +13,7 @@ from snowline.operators import ingest
 from snowline.plans import stores as store_plans
 from snowline.schemas import OBSERVATIONS, SWE
 from snowline.sources import files, store
+from snowline.sources.merged import MergedStore
 from snowline.sources.tables import observations, station_reports
 
 
@@ -44,38 +45,91 @@ def test_append_is_plain(spark, small, tmp_path):
 
 def test_merge_is_order_free_and_idempotent(spark, odd, tmp_path):
     obs = observations(spark, odd)
-    whole = str(tmp_path / "whole")
-    store.merge_observations(spark, whole, obs)
-    parts = str(tmp_path / "parts")
+    whole, parts = MergedStore(spark, str(tmp_path / "whole")), MergedStore(spark, str(tmp_path / "parts"))
+    whole.merge(obs)
     bucket = F.abs(F.hash("site_id", "date", "loaded_at")) % 3
     for b in (2, 0, 1):
-        store.merge_observations(spark, parts, obs.filter(bucket == b))
-    assert multiset(store.read_current(spark, whole)) == multiset(store.read_current(spark, parts))
-    before = multiset(store.read_current(spark, whole))
-    store.merge_observations(spark, whole, obs)
-    assert multiset(store.read_current(spark, whole)) == before
-    assert_same_rows(store.read_current(spark, whole), store_plans.UPSERT_OBSERVATIONS_SQL, odd)
+        parts.merge(obs.filter(bucket == b))
+    before = multiset(whole.read())
+    assert before == multiset(parts.read())
+    whole.merge(obs)
+    assert multiset(whole.read()) == before
+    assert_same_rows(whole.read(), store_plans.UPSERT_OBSERVATIONS_SQL, odd)
 
 
 def test_interrupted_merge_loses_nothing(spark, odd, tmp_path, monkeypatch):
     obs = observations(spark, odd)
     early, late = obs.filter(F.col("site_id") % 2 == 0), obs.filter((F.col("site_id") % 2 != 0) | F.col("site_id").isNull())
-    path = str(tmp_path / "table")
-    store.merge_observations(spark, path, early)
-    before = multiset(store.read_current(spark, path))
+    table = MergedStore(spark, str(tmp_path / "table"))
+    table.merge(early)
+    before = multiset(table.read())
 
     def stop(*_):
         raise RuntimeError("stopped between writing and publishing")
 
-    with monkeypatch.context() as patch:
-        patch.setattr(store, "publish_versions", stop)
-        with pytest.raises(RuntimeError):
-            store.merge_observations(spark, path, late)
-    assert before and multiset(store.read_current(spark, path)) == before
-    store.merge_observations(spark, path, late)
-    assert_same_rows(store.read_current(spark, path), store_plans.UPSERT_OBSERVATIONS_SQL, odd)
-    store.merge_observations(spark, path, early.limit(0))
-    assert_same_rows(store.read_current(spark, path), store_plans.UPSERT_OBSERVATIONS_SQL, odd)
+    for step in (lambda: table.merge(late), table.compact):
+        with monkeypatch.context() as patch:
+            patch.setattr(MergedStore, "_publish", stop)
+            with pytest.raises(RuntimeError):
+                step()
+        assert before and multiset(table.read()) == before
+        table.merge(late)  # two merges in force, so that there is something to compact
+        before = multiset(table.read())
+    assert_same_rows(table.read(), store_plans.UPSERT_OBSERVATIONS_SQL, odd)
+    table.merge(early.limit(0))
+    assert_same_rows(table.read(), store_plans.UPSERT_OBSERVATIONS_SQL, odd)
+
+
+def test_compaction_bounds_the_folder_and_disturbs_nobody(spark, small, tmp_path):
+    obs = observations(spark, small)
+    path = tmp_path / "table"
+    table = MergedStore(spark, str(path))
+    size = lambda: sum(f.stat().st_size for f in path.rglob("*") if f.is_file())
+    sizes = []
+    for turn in range(4):
+        for half in (0, 1):
+            table.merge(obs.filter(F.year("date") % 2 == half))
+        reader = table.read()
+        expected = multiset(reader) if turn == 0 else expected
+        table.compact()
+        table.remove_replaced()  # too early for a reader that has just started
+        assert multiset(reader) == expected == multiset(table.read())
+        snapshots = len(list(path.glob("snapshots/*")))
+        table.compact()
+        assert len(list(path.glob("snapshots/*"))) == snapshots  # nothing left to do
+        table.remove_replaced(after=0)
+        assert len(list(path.glob("rows/*"))) == len(list(path.glob("snapshots/*"))) == 1
+        sizes.append(size())
+    assert max(sizes) < 1.02 * min(sizes)
+    assert multiset(table.read()) == expected
+
+
+def test_versions_are_kept_while_readers_may_use_them(spark, tmp_path, monkeypatch):
+    from snowline.sources import merged
+
+    row = spark.range(1).select(F.lit("ID").alias("state"), F.lit("2020-01-01").cast("date").alias("date"))
+    row = row.select(*[F.col(f.name) if f.name in row.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in OBSERVATIONS.fields])
+    table, clock = MergedStore(spark, str(tmp_path / "table")), [0.0]
+    monkeypatch.setattr(merged.time, "monotonic", lambda: clock[0])
+    for clock[0] in (0.0, 100.0, 200.0):  # the first version is replaced at 100, the second at 200
+        table.merge(row)
+    clock[0] = 260.0
+    table.remove_replaced(after=150)
+    assert len(list((tmp_path / "table/rows").glob("merge=*"))) == 2
+    clock[0] = 400.0
+    table.remove_replaced(after=150)
+    assert len(list((tmp_path / "table/rows").glob("merge=*"))) == 1 and table.read().count() == 1
+
+
+def test_only_own_versions_are_removed(spark, small, tmp_path):
+    obs = observations(spark, small)
+    earlier = MergedStore(spark, str(tmp_path / "table"))
+    earlier.merge(obs)
+    later = MergedStore(spark, str(tmp_path / "table"))
+    later.merge(obs)
+    later.merge(obs)
+    later.remove_replaced(after=0)
+    assert len(list((tmp_path / "table/rows").glob("merge=*"))) == 2  # the first run's and the one in force
 
 
 def test_hot_state_year_is_written_by_several_tasks(spark, tmp_path):
@@ -84,13 +138,14 @@ def test_hot_state_year_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(200_000).select(F.lit("CO").alias("state"), F.col("id").alias("site_id"), day.alias("date"), F.rand(1).alias(SWE))
     rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in OBSERVATIONS.fields])
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    table = MergedStore(spark, str(tmp_path / "hot"))
     spark.conf.set(size, "256k")
     try:
-        store.merge_observations(spark, str(tmp_path / "hot"), rows)
+        table.merge(rows)
     finally:
         spark.conf.unset(size)
-    assert len(store.read_current(spark, str(tmp_path / "hot")).inputFiles()) > 1
-    assert store.read_current(spark, str(tmp_path / "hot")).count() == 200_000
+    assert len(table.read().inputFiles()) > 1
+    assert table.read().count() == 200_000
 
 
 def test_lookup_is_overwritten(spark, small, tmp_path):

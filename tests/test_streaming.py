@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from snowline.operators import ingest as ingest_ops
-from snowline.sources import store
+from snowline.sources.merged import MergedStore
 from snowline.sources.tables import observations, station_reports
 from snowline.streaming import ingest, upsert
 
@@ -63,5 +63,6 @@ def test_upsert_stream_with_late_rows(spark, odd, tmp_path):
     q = upsert.start_observation_upsert(spark, src, target, ck, max_files_per_trigger=1, available_now=True)
     q.awaitTermination()
     want = str(tmp_path / "batch")
-    store.merge_observations(spark, want, obs)
-    assert multiset(upsert.current_observations(spark, target)) == multiset(store.read_current(spark, want))
+    batch = MergedStore(spark, want)
+    batch.merge(obs)
+    assert multiset(upsert.current_observations(spark, target)) == multiset(batch.read())
