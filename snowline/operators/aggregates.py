@@ -41,6 +41,29 @@ def date_extent(df: DataFrame, keys: Sequence[str], col: str = "date", start=Non
     return df.groupBy(*keys).agg(F.min(col).alias("first_date"), F.max(col).alias("last_date"))
 
 
+def year_pair_extents(df: DataFrame, keys: Sequence[str], col: str = "date") -> DataFrame:
+    """First and last date per key from 1 October of year ``lo`` to 30 September of year ``hi``,
+    for every two calendar years that have dates; pairs without a date in between give no row.
+
+    The table is read once, for the extents of each year's parts before and from October. The
+    first date of a pair is then that of its first part that isn't empty, so rows are never
+    joined to pairs.
+    """
+    autumn = F.month(col) >= 10
+    parts = {"early": F.when(~autumn, F.col(col)), "late": F.when(autumn, F.col(col))}
+    extents = [f(date).alias(f"{part}_{name}") for part, date in parts.items() for name, f in (("first", F.min), ("last", F.max))]
+    by_year = df.where(F.col(col).isNotNull()).groupBy(*keys, F.year(col).alias("year")).agg(*extents)
+    years = by_year.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("year", *[f"{p}_{n}" for p in parts for n in ("first", "last")]))).alias("years"))
+    lows = years.select("*", F.posexplode("years").alias("i", "low"))
+    pairs = lows.select("*", F.posexplode("years").alias("j", "high")).where("j > i")
+    after, before = F.get("years", F.col("i") + 1), F.get("years", F.col("j") - 1)
+    between = F.col("j") > F.col("i") + 1
+    first = F.coalesce("low.late_first", F.when(between, F.coalesce(after["early_first"], after["late_first"])), "high.early_first")
+    last = F.coalesce("high.early_last", F.when(between, F.coalesce(before["late_last"], before["early_last"])), "low.late_last")
+    found = pairs.select(*keys, F.col("low.year").alias("lo"), F.col("high.year").alias("hi"), first.alias("first_date"), last.alias("last_date"))
+    return found.where("first_date IS NOT NULL")
+
+
 def value_extent(df: DataFrame, keys: Sequence[str], col: str, prefix: str = "") -> DataFrame:
     """Smallest and largest value per key (NULL when the key has none)."""
     return df.groupBy(*keys).agg(
@@ -130,11 +153,12 @@ def forecast_error(aligned: DataFrame, keys: Sequence[str], actual: str = "actua
     )
 
 
-def region_totals(panel: DataFrame, label: str, value: str, year: int | None = None) -> DataFrame:
-    """Sum of a numeric column per label, optionally for one year; totals above 0 kept."""
+def region_totals(panel: DataFrame, label: str | Sequence[str], value: str, year: int | None = None) -> DataFrame:
+    """Sum of a numeric column per label (or several columns), optionally for one year; totals above 0 kept."""
     if year is not None:
         panel = panel.filter(F.col("year") == F.lit(year))
-    totals = panel.groupBy(label).agg(F.sum(value).alias("total"))
+    labels = [label] if isinstance(label, str) else label
+    totals = panel.groupBy(*labels).agg(F.sum(value).alias("total"))
     return totals.filter(F.col("total") > 0)
 
 

@@ -6,9 +6,10 @@ location names is turned into an equi-join on candidate ids taken from each name
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snowline.schemas import STATION_KEYS
@@ -61,6 +62,26 @@ def id_candidates(text_col: str) -> F.Column:
     return F.array_distinct(F.transform(valid, lambda p: p.try_cast("bigint")))
 
 
+def find_differences(reported: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str], latest: str) -> DataFrame:
+    """Reported keys that the stored rows lack (status 'missing') or hold with other values
+    ('changed', with the number of ``differing`` values).
+
+    Of each key's stored rows only those with the highest ``latest`` count. Two NULLs agree, as
+    do equal numbers. Where several rows share a key, the two that differ least are compared;
+    equal rows are reduced to one before the join.
+    """
+    newest = Window.partitionBy(*keys)
+    versions = stored.groupBy(*keys, *values).agg(F.max(latest).alias("_at"))
+    versions = versions.withColumn("_newest", F.max("_at").over(newest)).where(F.col("_at").eqNullSafe(F.col("_newest")))
+    held = versions.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.struct(*values).alias("_held"))
+    same_key = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    pairs = reported.select(*keys, *values).distinct().join(held, same_key, "left")
+    unequal = sum((F.when(F.col(v).eqNullSafe(F.col("_held")[v]), 0).otherwise(1) for v in values), F.lit(0))
+    found = pairs.groupBy(*keys).agg(F.min(F.when(F.col("_held").isNotNull(), unequal)).alias("differing"))
+    status = F.when(F.col("differing").isNull(), "missing").otherwise("changed")
+    return found.where("differing IS NULL OR differing > 0").select(*keys, status.alias("status"), "differing")
+
+
 def locate_stations(
     stations: DataFrame,
     locations: DataFrame,

@@ -150,6 +150,24 @@ SELECT label, sum({_num('deaths')}) AS total FROM panel GROUP BY label HAVING su
 """
 
 
+def county_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths and age-adjusted rate of each selected county in each single year: one row per
+    measure with a positive total. Rates flagged unreliable count as 0."""
+    rows = selected_panel(county_panel(spark, root), county_points(spark, root)).select(
+        "label", "year", fn.plain_number("deaths").alias("deaths"), fn.plain_number(fn.flagged_to_zero("age_adjusted_rate")).alias("rate")
+    )
+    return agg.region_totals(rows.unpivot(["label", "year"], ["deaths", "rate"], "measure", "value"), ["label", "year", "measure"], "value")
+
+
+_RATE_SQL = "CASE WHEN contains(lower(age_adjusted_rate), 'unreliable') THEN '0' ELSE age_adjusted_rate END"
+COUNTY_YEAR_TOTALS_SQL = f"""WITH {_SELECTED_SQL}, measures AS (
+  SELECT label, year, 'deaths' AS measure, {_num('deaths')} AS value FROM panel
+  UNION ALL SELECT label, year, 'rate', {_num(_RATE_SQL)} FROM panel
+)
+SELECT label, year, measure, sum(value) AS total FROM measures GROUP BY ALL HAVING sum(value) > 0
+"""
+
+
 def sort_rows(spark: SparkSession, root: str) -> DataFrame:
     """County death totals ordered from smallest to largest, missing last, as a position."""
     return ordering.rank_position(_totals(spark, root), "total").select(
@@ -200,6 +218,6 @@ REGION_TRENDS_SQL = f"""WITH {_SELECTED_SQL}, g AS (
   SELECT code, label, min(year) AS first_year FROM panel GROUP BY code, label
 ), kept AS (SELECT code, label FROM g ORDER BY first_year, label COLLATE C, code COLLATE C LIMIT 500)
 SELECT code, label, year,
-       {_num("CASE WHEN contains(lower(age_adjusted_rate), 'unreliable') THEN '0' ELSE age_adjusted_rate END")} AS rate
+       {_num(_RATE_SQL)} AS rate
 FROM panel WHERE (code, label) IN (SELECT (code, label) FROM kept)
 """

@@ -135,6 +135,21 @@ FROM observations GROUP BY state, site_id, site_name
 """
 
 
+def date_picker_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """For each state and choice of two years, the first and last day with observations
+    between 1 October of the first and 30 September of the second."""
+    return agg.year_pair_extents(observations(spark, root), ["state"])
+
+
+DATE_PICKER_RANGES_SQL = """
+WITH days AS (SELECT DISTINCT state, date FROM observations), years AS (SELECT DISTINCT state, year(date) AS y FROM days)
+SELECT lo.state, CAST(lo.y AS INTEGER) AS lo, CAST(hi.y AS INTEGER) AS hi, min(date) AS first_date, max(date) AS last_date
+FROM years lo JOIN years hi ON lo.state = hi.state AND lo.y < hi.y
+JOIN days ON days.state = lo.state AND date BETWEEN make_date(lo.y, 10, 1) AND make_date(hi.y, 9, 30)
+GROUP BY ALL
+"""
+
+
 def list_states(spark: SparkSession, root: str) -> DataFrame:
     """Distinct states that have observations."""
     return agg.list_states(observations(spark, root))
