@@ -40,8 +40,8 @@ _SNAPSHOT = T.StructType(_VERSION.fields + [T.StructField("number", T.LongType()
 READERS_TAKE = 24 * 3600.0  # seconds after which no reader is expected to use a replaced version
 
 
-def current_rows(rows: DataFrame) -> DataFrame:
-    """One row per (state, site_id, date): the latest ``loaded_at`` wins; among equal
+def current_rows(rows: DataFrame, keys: Sequence[str] = MERGE_KEYS) -> DataFrame:
+    """One row per (state, site_id, date), or per other ``keys`` that include these: the latest ``loaded_at`` wins; among equal
     load times the larger SWE wins (NULL lowest), then the remaining columns decide, so
     the result never depends on arrival order or partitioning.
 
@@ -56,7 +56,7 @@ def current_rows(rows: DataFrame) -> DataFrame:
         F.col(SWE).alias(SWE),
         F.col("loaded_at").alias("loaded_at"),
     )
-    best = rows.groupBy(*MERGE_KEYS).agg(F.max(ranked).alias("_w"))
+    best = rows.groupBy(*keys).agg(F.max(ranked).alias("_w"))
     return best.select(*MERGE_KEYS, *[F.col(f"_w.{c}").alias(c) for c in _OTHER + [SWE, "loaded_at"]]).select(
         *[f.name for f in UPSERT_SCHEMA.fields]
     )

@@ -76,3 +76,42 @@ def test_crawl_status_of_stations_without_data(spark, tmp_path):
     spark.createDataFrame(reports, STATION_REPORTS).write.parquet(str(tmp_path / "station_reports.parquet"))
     found = sorted(tuple(r) for r in pages.crawl_status(spark, str(tmp_path)).collect())
     assert found == [("ID", 1, at, 2, dt.date(2020, 1, 3)), ("ID", 2, at, 0, None), ("ID", 3, None, 0, None)]
+
+
+def test_trends_against_all_pairs_of_years(spark):
+    import itertools
+    import math
+    import random
+    import statistics
+
+    rng = random.Random(2)
+    series = {1: {y: 2.0 * y + rng.random() for y in range(1990, 2010)}, 2: {y: float(rng.randint(0, 3)) for y in range(1980, 2015) if y % 5}, 3: {y: 1.0 for y in range(12)}}
+    rows = [("ID", site, f"{year if year > 99 else year + 1990}-02-01", value, 1) for site, own in series.items() for year, value in own.items()]
+    rows += [("ID", 1, "1990-02-02", 99.0, 1)] + [("ID", 4, f"{y}-02-01", 1.0, 1) for y in range(1990, 1999)]
+    found = {r.site_id: r for r in snowpack.first_of_month_trends(snowpack.current_readings(readings(spark, rows))).collect()}
+    assert found.keys() == series.keys()
+    for site, own in series.items():
+        pairs = list(itertools.combinations(sorted(own.items()), 2))
+        s = sum((b > a) - (b < a) for (_, a), (_, b) in pairs)
+        n, ties = len(own), [list(own.values()).count(v) for v in set(own.values())]
+        variance = (n * (n - 1) * (2 * n + 5) - sum(t * (t - 1) * (2 * t + 5) for t in ties)) / 18
+        p = 2 * (1 - statistics.NormalDist().cdf((abs(s) - 1) / math.sqrt(variance))) if s else 1
+        assert (found[site].month, found[site].years, found[site].s) == (2, n, s)
+        assert found[site].slope == pytest.approx(statistics.median((b - a) / (y - x) for (x, a), (y, b) in pairs))
+        assert found[site].p_value == pytest.approx(p, abs=1e-6)
+
+
+def test_history_keeps_changes_and_returns_only(spark):
+    values = [(1, 1.0), (2, 1.0), (3, 2.0), (4, 1.0), (4, 0.5)]
+    obs = readings(spark, [("ID", 1, "2001-01-01", value, hour) for hour, value in values])
+    found = snowpack.reading_history(obs.union(obs)).orderBy("valid_from").collect()
+    assert [(r.valid_from.hour, r.valid_to and r.valid_to.hour, r[SWE]) for r in found] == [(1, 3, 1.0), (3, 4, 2.0), (4, None, 1.0)]
+
+
+def test_gaps_from_neighbours_by_hand(spark):
+    # Station 2 always has twice the snow of station 1; station 3 has no place.
+    rows = [("ID", 1, f"2001-01-{d:02d}", float(d), 1) for d in (1, 2, 5)] + [("WA", 2, f"2001-01-{d:02d}", 2.0 * d, 1) for d in (1, 2, 3, 5, 6)]
+    rows += [("ID", 3, "2001-01-01", 1.0, 1), ("ID", 3, "2001-01-03", 1.0, 1)]
+    places = spark.createDataFrame([("ID", "A (1)", "45.0", " -110 "), ("WA", "B (2)", "46", "-111"), ("WA", "C (9)", "46", "-111"), ("ID", "D (3)", "", "-111")], "state string, site_name string, lat string, lon string")
+    found = snowpack.fill_from_neighbours(snowpack.current_readings(readings(spark, rows)), snowpack.station_places(places)).collect()
+    assert sorted((r.state, r.site_id, r.date.day, r.used, r.swe) for r in found) == [("ID", 1, 3, 1, 3.0), ("ID", 1, 4, 0, None), ("ID", 3, 2, 0, None), ("WA", 2, 4, 0, None)]
