@@ -13,10 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowline.llm.shared import LETTERS, distinct_words, in_groups, most_frequent, stored, worker_store
+from snowline.llm.shared import distinct_words, in_groups, most_frequent, stored, worker_store
 
 KNOWN_WORDS = 100_000
 KNOWN_GROUPS = 60_000  # of each length
@@ -24,6 +25,7 @@ LENGTHS = (4, 3, 2, 1)
 UNDETERMINED = "und"
 SMOOTHING = 0.5
 KEPT_WORDS = 300_000
+WORD = regex.compile(r"\p{L}+")  # letters only: fractions and circled numbers are none
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def count_words(labelled: DataFrame) -> DataFrame:
                 tokens = pc.utf8_split_whitespace(texts).flatten().value_counts()
                 totals: dict[str, int] = {}
                 for token, n in zip(tokens.field(0).to_pylist(), tokens.field(1).to_pylist()):
-                    for word in LETTERS.findall(token):
+                    for word in WORD.findall(token):
                         totals[word] = totals.get(word, 0) + n
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(totals), pa.string()), pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())], ["lang", "word", "n"])
 
@@ -132,7 +134,7 @@ class Scorer:
         langs = self.model["langs"]
         if not langs:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        text, token, (scores, has_word) = distinct_words(texts, self.score_tokens)
+        text, token, (scores, has_word) = distinct_words(texts, self.score_tokens, WORD)
         total = np.stack([np.bincount(text, scores[token, k], len(texts)) for k in range(len(langs))], axis=1)
         worded = np.bincount(text, has_word[token], len(texts)) > 0
         best = total.argmax(axis=1)

@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snowline.llm.shared import drawn
+
 SAMPLE = 12_000  # vectors that the partitions are learned from, about
-PARTITION_ROWS = 4_000  # aimed at; there are 4 to 64 partitions
+PARTITION_ROWS = 4_000  # aimed at; there are 4 to 64 partitions: with more, the sample teaches too little of each
 NEIGHBOURS = 10
 COVERED = 0.995  # a query visits partitions until their probabilities reach this, and
 LEAST_VISITED = 1 / 3  # at least this share of all partitions, and three
@@ -23,12 +25,10 @@ BLOCK_QUERIES = 32_768  # queries that it compares them with, about
 
 
 def valid_vectors(rows: DataFrame, row_id: str, vector: str) -> DataFrame:
-    """(id, vector) with finite components, not all zero, of the most frequent length; repeated rows once an id."""
+    """(id, vector) of the rows with an id and finite components, not all of them zero."""
     rows = rows.select(F.col(row_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where("id IS NOT NULL AND vector IS NOT NULL")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    rows = rows.where(finite & F.exists("vector", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("vector") == (sizes.size if sizes else 0))
+    return rows.where(finite & F.exists("vector", lambda x: x != 0))
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -141,15 +141,17 @@ def compare(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
 def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 10, row_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): up to ``k`` near rows of each query by Euclidean distance.
 
-    Rows and queries that are null, zero, not finite or of another length take no part. A
-    row with the query's own id is no candidate. Partitions are compared in slices, so a
-    vector with many copies is spread over tasks.
+    Rows and queries that are null, zero or not finite take no part, nor do those of another
+    length than most valid rows have (of equally frequent lengths the least counts). A row
+    with the query's own id is no candidate. Partitions are compared in slices, so a vector
+    with many copies is spread over tasks.
     """
     spark = rows.sparkSession
     rows = valid_vectors(rows, row_id, vector)
-    total = rows.count()
-    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SAMPLE / max(total, 1)))
-    sample = matrix(rows.where(drawn).select("vector").toArrow()["vector"])
+    sizes = {row.size: row["count"] for row in rows.groupBy(F.size("vector").alias("size")).count().collect()}
+    size = min(sizes, key=lambda size: (-sizes[size], size), default=0)
+    rows, total = rows.where(F.size("vector") == size), sizes.get(size, 0)
+    sample = matrix(rows.where(drawn(SAMPLE / max(total, 1), "id")).select("vector").toArrow()["vector"])
     sample = np.unique(sample, axis=0)
     parts = min(64, max(4, total // PARTITION_ROWS), max(1, len(sample) // 20))
     model = spark.sparkContext.broadcast(learn_partitions(sample, parts) if parts > 1 else None)
@@ -172,7 +174,7 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 10, row_id:
     sizes = {row.part: row["count"] for row in placed.groupBy("part").count().collect()}
     slices = F.create_map(*[F.lit(x) for part in range(parts) for x in (part, -(-sizes.get(part, 1) // SLICE_ROWS))])
     placed = placed.withColumn("slice", F.pmod(F.xxhash64("id"), slices[F.col("part")]).cast("int"))
-    asked = valid_vectors(queries, row_id, vector).dropDuplicates(["id"]).withColumn("part", F.explode(routes("vector", F.lit(True))))
+    asked = valid_vectors(queries, row_id, vector).where(F.size("vector") == size).dropDuplicates(["id"]).withColumn("part", F.explode(routes("vector", F.lit(True))))
     asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), slices[F.col("part")] - 1)))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))

@@ -59,20 +59,45 @@ def stored(table: DataFrame, label: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def least_hash(share: float) -> int:
+    """The signed 64-bit hash below which a fraction ``share`` of all hashes lies."""
+    return min(int(share * 2.0**64) - 2**63, 2**63 - 1)
+
+
+def drawn(share: float, *columns: str) -> Column:
+    """True for about that share of the distinct values of ``columns``, always the same ones.
+
+    The whole hash is compared, so a sample of any table, however large, has the wanted size.
+    """
+    return F.xxhash64(*columns) < F.lit(least_hash(share)) if share < 1 else F.lit(True)
+
+
 def most_frequent(counts: DataFrame, size: int, within: str | None = None) -> DataFrame:
-    """The rows of ``counts`` with the largest ``n``, at most ``size`` of them (for each value of ``within``).
+    """About the ``size`` rows of ``counts`` with the largest ``n`` (for each value of ``within``).
 
     The distribution of ``n`` in steps of an eighth of a doubling gives the least count at
-    which no more than ``size`` rows remain, so rows are neither sorted nor gathered.
+    which no more than ``size`` rows remain, so rows are neither sorted nor gathered. The
+    rows of the next step share the room that is left; their hashes decide.
     """
     group = F.col(within) if within else F.lit("")
+    names = [c for c in counts.columns if c != "n"]
     counts = stored(counts.withColumn("step", F.floor(8 * F.log2("n")).cast("int")), "counts")
     steps: dict[str, dict[int, int]] = {}
     for of, step, rows in counts.groupBy(group.alias("of"), "step").count().collect():
         steps.setdefault(of, {})[step] = rows
-    least = {of: min((s for s in own if sum(n for r, n in own.items() if r >= s) <= size), default=1 << 30) for of, own in steps.items()}
-    bound = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])[group] if least else F.lit(1 << 30)
-    return counts.where(F.col("step") >= bound).drop("step")
+    if not steps:
+        return counts.drop("step")
+    partly, below = {}, {}  # the step that only some rows are taken from, and up to which hash
+    for of, own in steps.items():
+        room = size
+        for step, rows in sorted(own.items(), reverse=True):
+            partly[of], below[of] = step, least_hash(room / rows)
+            if rows > room:
+                break
+            room -= rows
+    of = lambda values: F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[group]
+    step = F.col("step")
+    return counts.where((step > of(partly)) | ((step == of(partly)) & (F.xxhash64(*names) <= of(below)))).drop("step")
 
 
 def distinct_words(texts: list[str], score: Callable[[list[list[str]]], object], word: re.Pattern = LETTERS):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowline.llm.shared import distinct_words, in_groups
+from snowline.llm.shared import distinct_words, drawn, in_groups
 
 POSITIVES = 6_000  # about so many confirmed documents, and
 UNLABELLED = 12_000  # so many others, are fitted
@@ -58,10 +58,9 @@ def sample_words(docs: DataFrame, labels: DataFrame, positives: int, unlabelled:
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     found = labels.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).first()
     toxic, prior = found.toxic or 0, (found.toxic or 0) / max(found.n, 1)
-    drawn = lambda want, of: F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, want / max(of, 1)))
-    chosen = labels.where("toxic = 1").where(drawn(positives, toxic)).select("doc_id", F.lit(True).alias("confirmed"))
+    chosen = labels.where("toxic = 1").where(drawn(positives / max(toxic, 1), "doc_id")).select("doc_id", F.lit(True).alias("confirmed"))
     total = docs.count()
-    sample = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id", "left").where(F.col("confirmed") | drawn(unlabelled, total))
+    sample = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id", "left").where(F.col("confirmed") | drawn(unlabelled / max(total, 1), "doc_id"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
