@@ -75,8 +75,3 @@ def clean_locations(locations: DataFrame) -> DataFrame:
         "county",
         "huc",
     )
-
-
-def safe_identifier(name: str) -> str:
-    """A header name reduced to letters, digits and underscores."""
-    return re.sub(r"[^0-9a-zA-Z_]", "_", name)

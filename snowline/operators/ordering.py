@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snowline.functions.text import station_label
+from snowline.session import kept
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -32,9 +33,11 @@ def rank_position(df: DataFrame, col: str, name: str = "position", buckets: int
 
     Distinct values are counted first (hot values collapse map-side), split into value
     ranges by approximate quantiles, prefix-summed inside each range, offset by the
-    counts of lower ranges, and joined back to the rows.
+    counts of lower ranges, and joined back to the rows. The rows are kept first: sums of
+    fractions could differ in the last bit if they were computed twice.
     """
     spark = df.sparkSession
+    df = kept(df, "ranked-rows")
     b = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
     bounds = counts.agg(
