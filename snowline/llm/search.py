@@ -1,15 +1,17 @@
 """Exact top-k search by BM25 over shards of an inverted index with block-max pruning.
 
 Document frequencies and the mean length come from all documents, so scores don't depend on
-the sharding. Within a shard, documents lie in blocks, and the index keeps each term's
-greatest weight in each block. A query adds these up to a bound for every block, visits
-blocks from the highest bound down, and stops where the bound falls below the score of the
-k-th best document so far. The shards' best documents are merged into the overall best.
+the sharding. Within a shard, documents that share their leading word lie in the same blocks,
+and the index keeps each term's greatest weight in each block. A query adds these up to a
+bound for every block and reads only blocks whose bound reaches the score of its k-th best
+document so far, which goes along from shard to shard. The shards' best documents are merged
+into the overall best. Documents are not moved for this: blocks of queries travel to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,10 @@ from snowline.llm.shared import LETTERS_AND_DIGITS, distinct_words, in_groups, s
 
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 8_192
+SHARD_TERMS = 4_000_000  # a shard is full with these, too
 BLOCK_DOCUMENTS = 64
-QUERY_CHARACTERS = 16_000_000  # of queries that one task holds beside a shard, about
+FIRST_BLOCKS = 8  # read to find a first k-th best score
+QUERY_CHARACTERS = 16_000_000  # of queries that travel together and that one task holds beside a shard, about
 
 
 def count_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,59 +62,112 @@ def term_lists(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     return docs.mapInArrow(count, "id long, length long, terms array<long>, counts array<int>")
 
 
+def runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places of all runs, one after the other."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class Shard:
     """Postings of some documents, in order of term, and each term's greatest weight by block."""
 
     def __init__(self, table: pa.Table, mean_length: float):
-        table = table.combine_chunks().sort_by([("length", "ascending"), ("id", "ascending")])
-        lists, counts = table["terms"].combine_chunks(), table["counts"].combine_chunks()
-        self.ids = table["id"].to_numpy()
-        doc = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        term, count = lists.flatten().to_numpy(), counts.flatten().to_numpy()
-        weight = count * (K1 + 1) / (count + K1 * (1 - B + B * table["length"].to_numpy()[doc] / mean_length))
-        order = np.lexsort((doc, term))
-        self.doc, self.weight, term = doc[order], weight[order], term[order]
-        self.terms, self.begin = np.unique(term, return_index=True)
-        self.end = np.append(self.begin[1:], len(term))
+        table = table.combine_chunks()
+        lists, count = table["terms"].combine_chunks(), table["counts"].combine_chunks().flatten().to_numpy()
+        ids, length, term = table["id"].to_numpy(), table["length"].to_numpy(), lists.flatten().to_numpy()
+        size = lists.value_lengths().to_numpy().astype(np.int64)
+        doc, filled = np.repeat(np.arange(len(ids)), size), np.flatnonzero(size)
+        most, lead = np.zeros(len(ids), count.dtype), np.zeros(len(ids), np.int64)
+        most[filled] = np.maximum.reduceat(count, (np.cumsum(size) - size)[filled]) if len(filled) else 0
+        leading = np.flatnonzero(count == most[doc])
+        lead[doc[leading]] = term[leading]
+        order = np.lexsort((ids, length, lead))
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        weight = count * (K1 + 1) / (count + K1 * (1 - B + B * length[doc] / mean_length))
+        self.ids, self.blocks = ids[order], -(-len(ids) // BLOCK_DOCUMENTS)
+        self.terms, number = np.unique(term, return_inverse=True)
+        order = np.argsort(number * len(ids) + place[doc])
+        number, self.doc, self.weight = number[order], place[doc[order]], weight[order]
         block = self.doc // BLOCK_DOCUMENTS
-        opens = np.flatnonzero(np.append(True, (np.diff(term) != 0) | (np.diff(block) != 0))[: len(term)])
-        self.block, self.most, self.opens = block[opens], np.maximum.reduceat(self.weight, opens) if len(opens) else weight, np.append(opens, len(term))
-        self.block_begin, self.block_end = np.searchsorted(opens, self.begin), np.searchsorted(opens, self.end)
-
-    def best(self, terms: np.ndarray, factors: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents with any of the terms, without ``own``."""
-        place = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        hit = self.terms[place] == terms if len(self.terms) else np.zeros(len(terms), np.bool_)
+        self.opens = np.flatnonzero(np.append(True, (np.diff(number) != 0) | (np.diff(block) != 0))[: len(number)])
+        self.width = np.diff(np.append(self.opens, len(number)))
+        self.block, self.most = block[self.opens], np.maximum.reduceat(self.weight, self.opens) if len(number) else self.weight
+        self.begin = np.searchsorted(number[self.opens], np.arange(len(self.terms) + 1))
+        self.blocks_read = 0
+
+    def best(self, terms: np.ndarray, factors: np.ndarray, k: int, own: int, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best of the given documents and this shard's that hold any of the terms, without ``own``."""
+        if not len(self.terms):
+            return ids, scores
+        place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        hit = self.terms[place] == terms
         place, factors = place[hit], factors[hit]
-        size = self.block_end[place] - self.block_begin[place]
-        entry = np.repeat(self.block_begin[place] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        factor, block = np.repeat(factors, size), self.block[entry]
-        blocks = -(-len(self.ids) // BLOCK_DOCUMENTS)
-        bound = np.bincount(block, factor * self.most[entry], blocks) * (1 + 1e-9)
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        order, at, step = np.argsort(-bound, kind="stable"), 0, 4
-        while at < blocks and bound[order[at]] > 0 and (len(ids) < k or bound[order[at]] >= scores[-1]):
-            chosen = np.zeros(blocks, np.bool_)
-            chosen[order[at : at + step]] = True
+        size = self.begin[place + 1] - self.begin[place]
+        entry, factor = runs(self.begin[place], size), np.repeat(factors, size)
+        block = self.block[entry]
+        bound = np.bincount(block, factor * self.most[entry], self.blocks) * (1 + 1e-9)
+        unread = bound > 0
+        while unread.any():
+            if len(ids) < k and unread.sum() > FIRST_BLOCKS:
+                chosen = np.zeros(self.blocks, np.bool_)
+                chosen[np.argsort(-np.where(unread, bound, 0), kind="stable")[:FIRST_BLOCKS]] = True
+            else:
+                chosen = unread & (bound >= scores[-1]) if len(ids) == k else unread
+                unread = chosen
+            unread = unread & ~chosen
+            self.blocks_read += int(chosen.sum())
             mine = np.flatnonzero(chosen[block])
-            width = self.opens[entry[mine] + 1] - self.opens[entry[mine]]
-            posting = np.repeat(self.opens[entry[mine]] - np.cumsum(width) + width, width) + np.arange(width.sum())
-            docs, slot = np.unique(self.doc[posting], return_inverse=True)
-            score = np.bincount(slot, np.repeat(factor[mine], width) * self.weight[posting], len(docs))
-            ids, scores = np.append(ids, self.ids[docs]), np.append(scores, score)
-            keep = np.flatnonzero(ids != own)
-            keep = keep[np.lexsort((ids[keep], -scores[keep]))][:k]
+            width = self.width[entry[mine]]
+            posting = runs(self.opens[entry[mine]], width)
+            score = np.bincount(self.doc[posting], np.repeat(factor[mine], width) * self.weight[posting], len(self.ids))
+            found = np.flatnonzero(score >= scores[-1] if len(ids) == k else score)
+            found = found[self.ids[found] != own]
+            if len(found) > k:
+                found = found[score[found] >= np.partition(score[found], -k)[-k]]
+            ids, scores = np.append(ids, self.ids[found]), np.append(scores, score[found])
+            keep = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[keep], scores[keep]
-            at, step = at + step, step * 2
         return ids, scores
 
 
+def search_block(asked: pa.Table, lists: DataFrame, k: int, mean_length: float) -> DataFrame:
+    """(query_id, doc_id, score): the best documents of each task's part of ``lists`` for one block of queries."""
+    sent = lists.sparkSession.sparkContext.broadcast(asked)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = sent.value
+        questions = [(own, terms.values.to_numpy(), factors.values.to_numpy()) for own, terms, factors in zip(asked["id"].to_pylist(), asked["terms"], asked["factors"])]
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(questions)
+        for rows in shard_tables(batches):
+            shard = Shard(rows, mean_length)
+            best = [shard.best(terms, factors, k, own, *found) for (own, terms, factors), found in zip(questions, best)]
+        if questions:
+            query = np.repeat(asked["id"].to_numpy(), [len(ids) for ids, _ in best])
+            yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(np.concatenate(c)) for c in zip(*best))], ["query_id", "doc_id", "score"])
+
+    return stored(lists.mapInArrow(answer, "query_id long, doc_id long, score double"), "found")
+
+
+def shard_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches gathered into tables of about ``SHARD_DOCUMENTS`` rows or ``SHARD_TERMS`` terms."""
+    held, rows, terms = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        rows, terms = rows + batch.num_rows, terms + len(batch.column("terms").flatten())
+        if rows >= SHARD_DOCUMENTS or terms >= SHARD_TERMS:
+            yield pa.Table.from_batches(held)
+            held, rows, terms = [], 0, 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def search(queries: DataFrame, docs: DataFrame, k: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(query_id, rank, doc_id, score): the ``k`` best documents for each query's whole text.
 
     A document is no answer to a query with its own id; ties go to the smaller id. Documents
     that share no word with the query are never returned. Ids must be unique: rows that
-    repeat one are searched once each.
+    repeat one are searched once each. Queries are sent to the documents in blocks of about
+    ``QUERY_CHARACTERS``, one block after the other.
     """
     lists = stored(term_lists(docs, doc_id, text), "terms")
     total = lists.agg(F.count("*").alias("n"), F.sum("length").alias("length")).first()
@@ -119,21 +176,10 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, doc_id: str = "doc_
     rarity = F.log(1 + (F.lit(total.n) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     asked = asked.join(frequency, "term").select("id", F.struct("term", (F.col("counts") * rarity).alias("factor")).alias("t"))
     asked = asked.groupBy("id").agg(F.array_sort(F.collect_list("t")).alias("t")).select("id", F.col("t.term").alias("terms"), F.col("t.factor").alias("factors"))
-    shards = max(1, -(-total.n // SHARD_DOCUMENTS))
     characters = queries.agg(F.sum(F.char_length(F.col(text).cast("string")))).first()[0] or 0
     blocks = max(1, -(-characters // QUERY_CHARACTERS))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    sharded = lists.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = stored(asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), "queries")
     mean_length = (total.length or 0) / max(total.n, 1) or 1.0
-
-    def answer(_key, asked: pa.Table, rows: pa.Table) -> pa.Table:
-        shard, found = Shard(rows, mean_length), []
-        for own, terms, factors in zip(asked["id"].to_pylist(), asked["terms"], asked["factors"]):
-            ids, scores = shard.best(terms.values.to_numpy(), factors.values.to_numpy(), k, own)
-            found.append((np.full(len(ids), own), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "doc_id", "score"), columns)))
-
-    found = asked.groupBy("shard", "block").cogroup(sharded.groupBy("shard", "block")).applyInArrow(answer, "query_id long, doc_id long, score double")
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("below"), "doc_id"))), 1, k).alias("best"))
+    parts = [search_block(asked.where(F.col("block") == block).toArrow(), lists, k, mean_length) for block in range(blocks)]
+    best = reduce(DataFrame.unionAll, parts).groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("below"), "doc_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "hit")).select("query_id", (F.col("place") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.below")).alias("score"))
