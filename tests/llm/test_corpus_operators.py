@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -12,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +111,36 @@ def test_archive_round_trip(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "archive/payloads")).count() == 3
 
 
+def test_archived_records_are_valid_warc(spark, tmp_path):
+    """Every record is parsed from its bytes alone, as a reader of WARC files would."""
+    long = "ü<p>" * 400
+    rows = [(1, "http://a", long), (2, "http://b", long), (3, None, "short\r\n\r\ntext"), (4, "", None), (None, "http://e", "no id")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit("clash")).withColumn("owner", F.lit(7))
+    warc.write_archive(pages, str(tmp_path / "archive"), date="2020-01-31T12:00:00Z")
+    records = warc.read_archive(spark, str(tmp_path / "archive"))
+    seen, bodies = set(), {i: (h or "").encode() for i, _, h in rows}
+    for r in records.select("record_id", "url", "payload_digest", warc.record_bytes(records).alias("raw")).collect():
+        head, rest = bytes(r.raw).split(b"\r\n\r\n", 1)
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(fields) == len(lines)
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length", "WARC-Target-URI"} <= set(fields)
+        assert fields["WARC-Date"] == "2020-01-31T12:00:00Z" and fields["Content-Type"].startswith("application/http")
+        size = int(fields["Content-Length"])
+        assert rest[size:] == b"\r\n\r\n"
+        answer, payload = rest[:size].split(b"\r\n\r\n", 1)
+        assert answer.startswith(b"HTTP/1.1 200 OK\r\n") and answer.endswith(f"Content-Length: {len(bodies[r.record_id])}".encode())
+        assert payload == (b"" if r.record_id == 1 else bodies[r.record_id])
+        assert fields["WARC-Type"] == ("revisit" if r.record_id == 1 else "response")
+        assert r.payload_digest == hashlib.sha1(bodies[r.record_id]).hexdigest() and fields["WARC-Payload-Digest"] == f"sha1:{r.payload_digest}"
+        assert fields.get("WARC-Refers-To") == ("<urn:page:2>" if r.record_id == 1 else None)
+        assert r.url == (dict((i, u) for i, u, _ in rows)[r.record_id] or None)
+        seen.add(fields["WARC-Record-ID"])
+    assert len(seen) == len(rows)
+    warc.write_archive(pages.limit(0), str(tmp_path / "nothing"))
+    assert warc.read_archive(spark, str(tmp_path / "nothing")).count() == 0
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, empty):
     rng = random.Random(5)
     prints = {rng.getrandbits(64) for _ in range(50)}
@@ -307,6 +339,22 @@ def test_search_equals_brute_force(docs, empty):
     assert search.search(empty, empty).count() == 0
 
 
+def test_search_skips_most_blocks_of_other_topics():
+    """Documents of 32 made-up topics, each with words of its own beside common ones."""
+    rng = np.random.default_rng(5)
+    topic = 1000 * (np.arange(8192) % 32 + 1)
+    docs = [np.unique(np.concatenate([rng.integers(0, 50, 20), t + rng.integers(1, 200, 40), [t]])) for t in topic]
+    counts = [np.where(d == t, 9, 1).astype(np.int32) for d, t in zip(docs, topic)]
+    table = pa.table({"id": np.arange(8192), "length": np.array([c.sum() for c in counts], np.int64), "terms": pa.array(docs, pa.list_(pa.int64())), "counts": pa.array(counts, pa.list_(pa.int32()))})
+    shard = search.Shard(table, 68.0)
+    none = np.zeros(0, np.int64), np.zeros(0)
+    for own in range(0, 8192, 400):
+        factors = np.where(docs[own] < 1000, 0.2, 4.0)
+        ids, scores = shard.best(docs[own], factors, 10, own, *none)
+        assert len(ids) == 10 and own not in ids and {i % 32 for i in ids.tolist()} == {own % 32}
+    assert shard.blocks_read < 0.2 * shard.blocks * len(range(0, 8192, 400))
+
+
 def test_search_finds_documents_by_numbers(spark):
     docs = spark.createDataFrame([(0, "part 4711"), (1, "order 4711"), (2, "order 4712")], "doc_id long, text string")
     assert [r.doc_id for r in search.search(docs.where("doc_id = 0"), docs).collect()] == [1]
