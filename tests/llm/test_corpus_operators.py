@@ -10,12 +10,14 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from snowline.llm import bpe, chunks, language, nearest, packing, queries, sanitise, search, simhash, toxicity, warc
 from snowline.llm.components import connected_components
@@ -89,6 +91,24 @@ def test_packing_covers_every_token_once(docs, empty):
     assert queries.pack_sequences(empty).count() == 0
 
 
+def test_packed_pieces_hold_the_ids_of_the_tokenizers_library(spark):
+    library = Tokenizer.from_file(queries.tokenizer_file())
+    library.no_truncation()
+    library.no_padding()
+    rng = random.Random(8)
+    texts = [sentence(rng, rng.randint(1, 2500)) for _ in range(20)] + [None, "", " ", "ab\r\n\tc", "naïve 漢字 🙂 e\u0301", "x" * 9000, "<s>a</s> <|endoftext|>"]
+    ids = [[*library.encode(t or "", add_special_tokens=False).ids, queries.END_OF_DOCUMENT] for t in texts]
+    rows = queries.pack_sequences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    for doc, own in enumerate(ids):
+        at = 0
+        for r in sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.start):
+            piece = own[r.start : r.start + r.length]
+            assert (r.start, r.length, r.doc_tokens) == (at, len(piece), len(own))
+            assert r.ids_crc32 == zlib.crc32(np.array(piece, "<u4").tobytes())
+            at += r.length
+        assert at == len(own)
+
+
 def test_costs_of_sequences_are_even():
     rng = random.Random(2)
     lengths = [rng.randint(1, 900) for _ in range(400)]
