@@ -375,6 +375,28 @@ def test_search_skips_most_blocks_of_other_topics():
     assert shard.blocks_read < 0.2 * shard.blocks * len(range(0, 8192, 400))
 
 
+def test_search_keeps_no_postings_of_common_words():
+    """Made-up documents that share 300 words; each fourth one is a copy of another."""
+    rng = np.random.default_rng(6)
+    docs = [np.unique(np.concatenate([rng.choice(300, 200), rng.integers(1000, 90_000, 20)])) for _ in range(1000)]
+    docs[3::4] = docs[::4]
+    counts = [(d % 5 + 1).astype(np.int32) for d in docs]
+    length = np.array([c.sum() for c in counts], np.int64)
+    table = pa.table({"id": np.arange(1000), "length": length, "terms": pa.array(docs, pa.list_(pa.int64())), "counts": pa.array(counts, pa.list_(pa.int32()))})
+    whole, parts = search.Shard(table, 400.0), [search.Shard(table.slice(at, 250), 400.0) for at in range(0, 1000, 250)]
+    assert len(whole.doc) <= 20 * 1000
+    weights = [dict(zip(d.tolist(), c * 2.2 / (c + 1.2 * (0.25 + 0.75 * n / 400)))) for d, c, n in zip(docs, counts, length)]
+    for own in range(0, 1000, 50):
+        factors = np.where(docs[own] < 300, 0.3, 5.0)
+        scores = [sum(f * w.get(t, 0) for t, f in zip(docs[own].tolist(), factors)) for w in weights]
+        want = sorted((-round(x, 9), i) for i, x in enumerate(scores) if i != own)[:10]
+        found = split = np.zeros(0, np.int64), np.zeros(0)
+        found = whole.best(docs[own], factors, 10, own, *found)
+        for part in parts:
+            split = part.best(docs[own], factors, 10, own, *split)
+        assert found[0].tolist() == split[0].tolist() == [i for _, i in want] and found[1].tolist() == split[1].tolist()
+
+
 def test_search_finds_documents_by_numbers(spark):
     docs = spark.createDataFrame([(0, "part 4711"), (1, "order 4711"), (2, "order 4712")], "doc_id long, text string")
     assert [r.doc_id for r in search.search(docs.where("doc_id = 0"), docs).collect()] == [1]
