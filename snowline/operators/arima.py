@@ -5,10 +5,10 @@ Model, after Box and Jenkins and Durbin and Koopman:
     (1 - phi B)(1 - Phi B^s)(1 - B)(1 - B^s) y_t = (1 + theta B) e_t,   e_t ~ N(0, sigma2)
 
 with no constant. Fitting maximizes the exact Gaussian likelihood of the differenced
-series w_t = (1 - B)(1 - B^s) y_t under its ARMA(s+1, 1) form, computed with a Kalman
-filter; sigma2 is concentrated out and (phi, Phi, theta) are found by Nelder-Mead from
+series w_t = (1 - B)(1 - B^s) y_t under its ARMA(s+1, 1) form, from its one-step prediction
+errors; sigma2 is concentrated out and (phi, Phi, theta) are found by Nelder-Mead from
 conditional least-squares starting values (the search runs first on the conditional
-sum-of-squares likelihood, then on the exact one). The filter starts diffuse, and the
+sum-of-squares likelihood, then on the exact one). The start is diffuse, and the
 first s+1 differenced values are left out of the likelihood. Stationarity and
 invertibility are not enforced. Standard errors come from a numerical Hessian of the full log-likelihood.
 
@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 SEASON = 12
 Z95 = 1.959964
 MIN_ROWS = 40
+DIFFUSE = 1e6  # variance of what nothing is known of, in units of sigma2
 TERMS = ["ar.L1", "ar.S.L12", "ma.L1", "sigma2"]
 
 
@@ -53,59 +54,42 @@ def difference(y: np.ndarray, s: int = SEASON) -> np.ndarray:
     return d[s:] - d[:-s]
 
 
-def _steady_innovations(w: np.ndarray, a: np.ndarray, theta: float, v: np.ndarray, start: int, s: int) -> None:
-    """Fill v[start:] with the ARMA recursion v_t = w_t - sum a_k w_{t-k} - theta v_{t-1}."""
+def ar_errors(w: np.ndarray, a: np.ndarray) -> np.ndarray:
+    """w_t - sum a_k w_{t-k}, with values before the first one as zero."""
     u = w.copy()
-    for lag in (1, s, s + 1):
-        coef = a[lag - 1]
-        if coef != 0.0:
-            u[lag:] -= coef * w[:-lag]
-    prev = float(v[start - 1]) if start > 0 else 0.0
-    for i in range(start, w.size):
-        prev = u[i] - theta * prev
-        v[i] = prev
+    for lag in np.flatnonzero(a) + 1:
+        u[lag:] -= a[lag - 1] * w[:-lag]
+    return u
+
+
+def recursion(u: np.ndarray, r: float) -> np.ndarray:
+    """x_t = u_t + r x_{t-1} from x_{-1} = 0: each step doubles the number of terms summed."""
+    x, step = u.copy(), 1
+    with np.errstate(over="ignore", invalid="ignore"):
+        while step < x.size and abs(r) > 1e-20:
+            x[step:] += r * x[:-step]
+            r, step = r * r, 2 * step
+    return x
 
 
 def innovations(w: np.ndarray, phi: float, sphi: float, theta: float, s: int = SEASON):
     """One-step prediction errors ``v`` and their variances ``f`` (in units of sigma2)
     of the ARMA form of ``w``, and the number of leading values left out.
 
-    Kalman filtering from a diffuse start (variance 1e6, the first s+1 values left out
-    of the likelihood), the same for every parameter value, so the likelihood has no
-    seam at the stationarity boundary. Once the filter reaches its steady state (f = 1),
-    the innovations follow the ARMA recursion, which is evaluated without the filter.
+    Nothing is assumed known before the first value (their variance is ``DIFFUSE``), so the
+    first s+1 values fix where the process stands and are left out of the likelihood. Given
+    them, the rest less its AR part is an MA(1) process, whose innovations have a closed form:
+    f_t = c_{t+1} / c_t and c_t v_t = c_t u_t - theta c_{t-1} v_{t-1}, with c_t the sum of
+    theta^0, theta^2 .. theta^2t. For abs(theta) > 1, 1 / theta gives the same errors and a
+    variance smaller by theta^2.
     """
-    a = ar_lags(phi, sphi, s)
-    m = a.size
-    n = w.size
-    tm = np.zeros((m, m))
-    tm[:, 0] = a
-    tm[:-1, 1:] = np.eye(m - 1)
-    r = np.zeros(m)
-    r[0] = 1.0
-    r[1] = theta
-    q = np.outer(r, r)
-    p = np.eye(m) * 1e6
-    burn = m
-    fast_ok = abs(theta) < 0.98
-    x = np.zeros(m)
-    v = np.empty(n)
-    f = np.empty(n)
-    t = 0
-    while t < n:
-        ft = p[0, 0]
-        vt = w[t] - x[0]
-        v[t] = vt
-        f[t] = ft
-        k = tm @ p[:, 0] / ft
-        x = tm @ x + k * vt
-        p = tm @ p @ tm.T + q - np.outer(k, k) * ft
-        t += 1
-        if fast_ok and t > 2 * m and abs(ft - 1.0) < 1e-9:
-            break
-    if t < n:
-        _steady_innovations(w, a, theta, v, t, s)
-        f[t:] = 1.0
+    burn = s + 1
+    v, f = ar_errors(w, ar_lags(phi, sphi, s)), np.full(w.size, DIFFUSE)
+    if w.size > burn:
+        inside = 1.0 / theta if abs(theta) > 1 else theta
+        c = np.cumsum(np.power(inside * inside, np.arange(w.size - burn + 1)))
+        v[burn:] = recursion(c[:-1] * v[burn:], -inside) / c[:-1]
+        f[burn:] = c[1:] / c[:-1] * max(1.0, theta * theta)
     return v, f, burn
 
 
@@ -114,14 +98,11 @@ def css_loglik(w: np.ndarray, params: Sequence[float], s: int = SEASON) -> float
     full lag window are taken as zero. Cheap; used to find the search region."""
     phi, sphi, theta = params
     a = ar_lags(phi, sphi, s)
-    v = np.zeros(w.size)
-    start = s + 1
-    _steady_innovations(w, a, theta, v, start, s)
-    tail = v[start:]
+    tail = recursion(ar_errors(w, a)[s + 1 :], -theta)
     if tail.size == 0 or not np.all(np.isfinite(tail)):
         return -np.inf
     ssr = float(tail @ tail)
-    if not ssr > 0:
+    if not 0 < ssr < np.inf:
         return -np.inf
     n = tail.size
     return -0.5 * n * (math.log(2 * math.pi) + math.log(ssr / n) + 1.0)
@@ -280,8 +261,8 @@ def one_step(
     row whose every lag exists) and their variances in units of sigma2; NaN before.
 
     With theta = 0 a prediction is the weighted sum of its lags,
-    y_{t-1} + y_{t-s} - y_{t-s-1} + sum a_k w_{t-k}. Otherwise it comes from the Kalman
-    filter over all earlier rows, which holds for every theta: near -1 or 1 a recursion
+    y_{t-1} + y_{t-s} - y_{t-s-1} + sum a_k w_{t-k}. Otherwise it comes from the exact
+    innovations over all earlier rows, which hold for every theta: near -1 or 1 a recursion
     that starts from an assumed error would never forget it. With an earlier ``first``,
     lags that do not exist yet count as zero.
     """

@@ -77,6 +77,17 @@ def test_likelihood_matches_direct_gaussian():
     assert abs(ll - direct) < 1e-6
 
 
+@pytest.mark.parametrize("theta", [-1.0, 0.4, 1.3])
+def test_likelihood_equals_the_covariance_form(theta):
+    # Given its first 13 values, w less its AR part is an MA(1) process with a known covariance.
+    w = np.random.default_rng(3).normal(size=400)
+    a = arima.ar_lags(0.5, -0.3)
+    z = np.array([w[t] - a @ w[t - 13 : t][::-1] for t in range(13, 400)])
+    covariance = 1.7 * ((1 + theta**2) * np.eye(387) + theta * (np.eye(387, k=1) + np.eye(387, k=-1)))
+    want = -0.5 * (387 * math.log(2 * math.pi) + np.linalg.slogdet(covariance)[1] + z @ np.linalg.solve(covariance, z))
+    assert arima.full_loglik(w, [0.5, -0.3, theta, 1.7]) == pytest.approx(want, abs=1e-8)
+
+
 def test_one_step_formula_for_ar_model():
     rng = np.random.default_rng(5)
     y = np.cumsum(rng.normal(size=80))
