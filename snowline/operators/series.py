@@ -1,6 +1,6 @@
 """Ordered per-series operations as windows partitioned by the series keys.
 
-Series are first reduced to one value per key and day with map-side combining, so a
+Series are first reduced to one value per key and day, so a
 station's window partition holds at most one row per calendar day (about 15,000 rows
 for 40 years) however many copies of its readings arrive. Frames only grow forward
 (``unboundedPreceding .. currentRow``), which Spark evaluates in one pass; values
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from snowline.functions.numbers import nan_to_null
 from snowline.schemas import STATION_KEYS, SWE
+from snowline.session import spread
 
 ROUNDING = 1e-12  # relative error that sums and differences of a series' values may leave
 
@@ -129,8 +130,12 @@ def weekly_series(
     partitions: int | None = None,
 ) -> DataFrame:
     """Daily means, resampled to every day, filled on straight lines, then every
-    ``step``-th day from each series' first day; spread by series (see :func:`by_series`)."""
-    daily = by_series(daily_series(df, keys, time, value), keys, partitions)
+    ``step``-th day from each series' first day; spread by series (see :func:`by_series`),
+    by default over as many tasks as the rows of ``df`` need."""
+    rows = df.select(*keys, time, value)
+    dealt = rows if partitions else spread(rows, keys)
+    daily = daily_series(dealt, keys, time, value)
+    daily = by_series(daily, keys, partitions) if dealt is rows else daily
     return sample_every(interpolate_linear(resample_daily(daily, keys), keys), keys, step)
 
 

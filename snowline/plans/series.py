@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from snowline.operators import aggregates as agg
 from snowline.operators import filters as flt
 from snowline.operators import series as ser
-from snowline.schemas import STATION_KEYS
+from snowline.schemas import STATION_KEYS, SWE
+from snowline.session import spread
 from snowline.sources.tables import observations
 
 K = ", ".join(STATION_KEYS)
@@ -113,7 +114,8 @@ RESAMPLE_DAILY_SQL = f"WITH {_RESAMPLED_SQL} SELECT {K}, ds, y FROM resampled"
 
 def interpolate_linear(spark: SparkSession, root: str) -> DataFrame:
     """The daily grid with gaps filled on straight lines (trailing gaps hold the last value)."""
-    return ser.interpolate_linear(ser.resample_daily(ser.daily_series(observations(spark, root))))
+    readings = spread(observations(spark, root).select(*STATION_KEYS, "date", SWE), STATION_KEYS)
+    return ser.interpolate_linear(ser.resample_daily(ser.daily_series(readings)))
 
 
 INTERPOLATE_LINEAR_SQL = f"WITH {_INTERPOLATED_SQL} SELECT {K}, ds, y FROM interpolated"

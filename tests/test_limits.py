@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from snowline.plans import series as series_plans
+from snowline import session
 from snowline.operators.additive import additive_components
 from snowline.operators.aggregates import date_extent
 from snowline.plans import observations
@@ -28,3 +30,11 @@ def test_date_extent_with_one_bound(spark):
 
 def test_label_without_id_matches_no_station(spark, small):
     assert observations.station_series(spark, small, state="CO", label="Summit").count() == 0
+
+
+def test_series_of_large_tables_are_spread_over_more_tasks(spark, small, monkeypatch):
+    before = series_plans.interpolate_linear(spark, small)
+    monkeypatch.setattr(session, "ROWS_A_TASK", 100, raising=False)
+    after = series_plans.interpolate_linear(spark, small)
+    assert after.rdd.getNumPartitions() > 8
+    assert after.count() == before.count() and before.exceptAll(after).count() == 0
