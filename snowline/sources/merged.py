@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snowline.schemas import OBSERVATIONS, SWE
+from snowline.session import spread
 from snowline.sources.store import conform
 
 MERGE_KEYS = ["state", "site_id", "date"]
@@ -45,8 +46,8 @@ def current_rows(rows: DataFrame, keys: Sequence[str] = MERGE_KEYS) -> DataFrame
     load times the larger SWE wins (NULL lowest), then the remaining columns decide, so
     the result never depends on arrival order or partitioning.
 
-    A max over an ordered struct merges map-side: repeated loads of a hot key shrink to
-    one row per partition before the shuffle.
+    A max over an ordered struct keeps one row per key, however many loads repeat it. Large
+    tables are spread by key first, so that what a task sorts stays the same.
     """
     ranked = F.struct(
         F.col("loaded_at").alias("_t"),
@@ -56,7 +57,7 @@ def current_rows(rows: DataFrame, keys: Sequence[str] = MERGE_KEYS) -> DataFrame
         F.col(SWE).alias(SWE),
         F.col("loaded_at").alias("loaded_at"),
     )
-    best = rows.groupBy(*keys).agg(F.max(ranked).alias("_w"))
+    best = spread(rows, keys).groupBy(*keys).agg(F.max(ranked).alias("_w"))
     return best.select(*MERGE_KEYS, *[F.col(f"_w.{c}").alias(c) for c in _OTHER + [SWE, "loaded_at"]]).select(
         *[f.name for f in UPSERT_SCHEMA.fields]
     )

@@ -7,10 +7,12 @@ import datetime as dt
 import pytest
 
 from snowline.plans import series as series_plans
+from snowline.sources.merged import current_rows
+from snowline.sources.tables import observations as readings
 from snowline import session
 from snowline.operators.additive import additive_components
 from snowline.operators.aggregates import date_extent
-from snowline.plans import observations
+from snowline.plans import models, observations
 
 
 def test_trend_sums_every_changepoint(spark):
@@ -38,3 +40,17 @@ def test_series_of_large_tables_are_spread_over_more_tasks(spark, small, monkeyp
     after = series_plans.interpolate_linear(spark, small)
     assert after.rdd.getNumPartitions() > 8
     assert after.count() == before.count() and before.exceptAll(after).count() == 0
+
+
+def test_large_loads_are_merged_in_more_tasks(spark, small, monkeypatch):
+    rows = readings(spark, small)
+    before = current_rows(rows)
+    monkeypatch.setattr(session, "ROWS_A_TASK", 100, raising=False)
+    after = current_rows(rows)
+    assert after.rdd.getNumPartitions() > 8
+    assert after.count() == before.count() and before.exceptAll(after).count() == 0
+
+
+def test_diagnostic_panels_share_one_decomposition(spark, small):
+    files = models.residual_diagnostics(spark, small).inputFiles()
+    assert files and not any("observations" in f for f in files)
