@@ -18,7 +18,7 @@ from snowline.functions.dates import water_year
 from snowline.functions.numbers import nan_to_null, plain_number
 from snowline.operators.series import by_series
 from snowline.schemas import MEASURE_COLUMNS, MEASURES, SWE
-from snowline.session import kept
+from snowline.session import ROWS_A_TASK, kept, tasks_for
 from snowline.sources.merged import MERGE_KEYS, current_rows
 
 STATION = ["state", "site_id"]
@@ -80,7 +80,7 @@ def first_of_month_trends(readings: DataFrame, min_years: int = 10) -> DataFrame
 # --- seasons that ran alike ---------------------------------------------------------------
 
 
-def similar_seasons(readings: DataFrame, nearest: int = 5, min_days: int = 90) -> DataFrame:
+def similar_seasons(readings: DataFrame, nearest: int = 5, min_days: int = 90, partitions: int | None = None) -> DataFrame:
     """For each station and water year, the ``nearest`` other water years by the root mean
     squared difference of their readings on the same calendar days.
 
@@ -101,7 +101,7 @@ def similar_seasons(readings: DataFrame, nearest: int = 5, min_days: int = 90) -
 
     days = readings.select(*STATION, water_year("date").alias("water_year"), (F.month("date") * 100 + F.dayofmonth("date")).alias("day"), "swe")
     schema = "state string, site_id long, water_year int, rank int, similar_year int, days long, distance double"
-    return by_series(days, STATION).groupBy(*STATION).applyInPandas(compare, schema)
+    return by_series(days, STATION, partitions).groupBy(*STATION).applyInPandas(compare, schema)
 
 
 # --- checks and history -------------------------------------------------------------------
@@ -199,6 +199,7 @@ def fill_from_neighbours(readings: DataFrame, places: DataFrame, nearest: int =
     own = readings.select(*STATION, "date", F.col("swe").alias("own"))
     theirs = readings.select(F.col("state").alias("near_state"), F.col("site_id").alias("near_id"), "date", "swe").join(near, ["near_state", "near_id"])
     together = days.unionByName(own, allowMissingColumns=True).unionByName(theirs.select(*STATION, "date", "rank", "swe"), allowMissingColumns=True)
+    together = by_series(together, [*STATION, "date"], tasks_for(readings, ROWS_A_TASK // (nearest + 1)))
     ranks = range(nearest)
     by_day = together.groupBy(*STATION, "date").agg(F.max("own").alias("own"), *[F.max(F.when(F.col("rank") == n, F.col("swe"))).alias(f"near{n}") for n in ranks])
     by_day = kept(by_day, "neighbouring-readings")

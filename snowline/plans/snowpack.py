@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snowline.operators import snowpack
 from snowline.plans.stores import UPSERT_OBSERVATIONS_SQL
 from snowline.schemas import MEASURE_COLUMNS, MEASURES
-from snowline.session import kept
+from snowline.session import kept, tasks_for
 from snowline.sources.tables import observations, station_locations
 
 _READINGS_SQL = f"""current_rows AS ({UPSERT_OBSERVATIONS_SQL}), readings AS (
@@ -39,7 +39,8 @@ def snowpack_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_seasons(spark: SparkSession, root: str) -> DataFrame:
     """For each station and winter, the five other winters whose snowpack ran most alike."""
-    return snowpack.similar_seasons(snowpack.current_readings(observations(spark, root)))
+    rows = observations(spark, root)
+    return snowpack.similar_seasons(snowpack.current_readings(rows), partitions=tasks_for(rows))
 
 
 SIMILAR_SEASONS_SQL = f"""WITH {_READINGS_SQL}, days AS (
