@@ -87,7 +87,8 @@ def forecast_sarima_stations(spark: SparkSession, root: str, weeks: int = 30) ->
 
 def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Diagnostic panel data of each station's decomposition residuals."""
-    return diagnostics.residual_diagnostics(weekly_decomposition(observations(spark, root)), STATION_KEYS)
+    resid = weekly_decomposition(observations(spark, root)).select(*STATION_KEYS, "ds", "resid")
+    return diagnostics.residual_diagnostics(kept(resid, "residuals"), STATION_KEYS)
 
 
 def sarima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +98,7 @@ def sarima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     fitted = arima.sarima_fit(series, STATION_KEYS)
     steps = arima.sarima_one_step(series, fitted, STATION_KEYS)
     resid = steps.select(*STATION_KEYS, "ds", (F.col("y") - F.col("mean")).alias("resid"))
-    return diagnostics.residual_diagnostics(resid, STATION_KEYS)
+    return diagnostics.residual_diagnostics(kept(resid, "residuals"), STATION_KEYS)
 
 
 # --- additive forecasts -------------------------------------------------------------------
