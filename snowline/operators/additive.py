@@ -226,13 +226,22 @@ MODEL_FIELDS = [
 ]
 
 
+FITTED = T.StructField("fitted", T.ArrayType(T.IntegerType()))
+
+
 def additive_fit(
-    series: DataFrame, keys: Sequence[str], time: str = "ds", value: str = "y", partitions: int | None = None
+    series: DataFrame,
+    keys: Sequence[str],
+    time: str = "ds",
+    value: str = "y",
+    partitions: int | None = None,
+    with_dates: bool = False,
 ) -> DataFrame:
     """One model row per series (see the module docstring). ``series`` has one value per
-    key and date; rows without a value are not fitted."""
+    key and date; rows without a value are not fitted. ``with_dates`` adds the dates that the
+    model was fitted to (``fitted``, in days since 1970-01-01)."""
     keys = list(keys)
-    schema = T.StructType([series.schema[k] for k in keys] + MODEL_FIELDS)
+    schema = T.StructType([series.schema[k] for k in keys] + MODEL_FIELDS + [FITTED] * with_dates)
     epoch = pd.Timestamp("1970-01-01")
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -244,6 +253,7 @@ def additive_fit(
         row.update(fit)
         row["first_ds"] = stamps.iloc[0].date()
         row["last_ds"] = stamps.iloc[-1].date()
+        row["fitted"] = days.astype(np.int32)
         return pd.DataFrame([row], columns=schema.names)
 
     staged = series.select(*keys, time, value).filter(F.col(value).isNotNull())
@@ -269,12 +279,27 @@ def future_frame(
 def future_dates(last: DataFrame, keys: Sequence[str], periods: int, freq: str = "D", time: str = "ds") -> DataFrame:
     """The ``periods`` dates after each row's ``last_ds``, which a model table has, too
     (``freq`` as in :func:`future_frame`)."""
+    return last.select(*keys, F.explode(_dates_ahead(periods, freq)).alias(time)).withColumn("is_future", F.lit(True))
+
+
+def _dates_ahead(periods: int, freq: str) -> Column:
     if freq.upper().startswith("W"):
         first = F.next_day(F.col("last_ds"), "Sun")
-        days = F.transform(F.sequence(F.lit(0), F.lit(periods - 1)), lambda i: F.date_add(first, i * 7))
-    else:
-        days = F.sequence(F.date_add(F.col("last_ds"), 1), F.date_add(F.col("last_ds"), periods))
-    return last.select(*keys, F.explode(days).alias(time)).withColumn("is_future", F.lit(True))
+        return F.transform(F.sequence(F.lit(0), F.lit(periods - 1)), lambda i: F.date_add(first, i * 7))
+    return F.sequence(F.date_add(F.col("last_ds"), 1), F.date_add(F.col("last_ds"), periods))
+
+
+def fitted_frame(models: DataFrame, keys: Sequence[str], periods: int = 100, freq: str = "D", time: str = "ds") -> DataFrame:
+    """The rows of :func:`future_frame` for every 'ok' model of a table fitted ``with_dates``.
+
+    They hold their model's columns, so :func:`additive_components` scores them where they
+    are: neither the series nor its forecasts are shuffled again.
+    """
+    dates = F.transform("fitted", lambda day: F.date_from_unix_date(day))
+    if periods > 0:
+        dates = F.concat(dates, _dates_ahead(periods, freq))
+    rows = _model_columns(models.withColumn("_dates", dates), [*keys, "_dates"])
+    return rows.withColumn(time, F.explode("_dates")).drop("_dates").withColumn("is_future", F.col(time) > F.col("last_ds"))
 
 
 def _model_columns(models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -313,7 +338,7 @@ def _fourier_sum(u: Column, offset: int, order: int, period: float) -> Column:
 
 def additive_components(
     frame: DataFrame,
-    models: DataFrame,
+    models: DataFrame | None,
     keys: Sequence[str],
     time: str = "ds",
     interval_width: float = 0.95,
@@ -322,11 +347,12 @@ def additive_components(
     with its interval, for every frame row of a series with an 'ok' model.
 
     Per-model values are computed once on the model table, which is then joined to the
-    frame. The trend sums every changepoint of a model, however many there are.
+    frame; a :func:`fitted_frame` has them already and needs no ``models``. The trend sums
+    every changepoint of a model, however many there are.
     """
     keys = list(keys)
     z = interval_z(interval_width)
-    rows = frame.join(_model_columns(models, keys), keys, "inner")
+    rows = frame if models is None else frame.join(_model_columns(models, keys), keys, "inner")
     span = F.datediff(F.col("last_ds"), F.col("first_ds"))
     t = F.when(span > 0, F.datediff(F.col(time), F.col("first_ds")) / span).otherwise(F.lit(0.0))
     u = F.datediff(F.col(time), F.lit("1970-01-01").cast("date")).cast("double")
@@ -335,7 +361,7 @@ def additive_components(
     slope_changes = F.aggregate(changes, F.lit(0.0), lambda total, change: total + change)
     ahead = F.greatest(F.col("_t") - 1.0, F.lit(0.0))
     trend_var = F.col("_n_cp") * 2.0 * F.col("_rate") * F.col("_rate") * ahead * ahead * ahead / 3.0
-    others = [c for c in frame.columns if c not in keys and c != time]
+    others = [c for c in frame.columns if c not in keys and c != time] if models is not None else ["is_future"]
     staged = staged.select(
         *keys,
         time,

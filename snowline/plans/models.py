@@ -10,8 +10,8 @@ from snowline.functions.numbers import round_half_even
 from snowline.operators import additive, arima, backtest, diagnostics
 from snowline.operators import series as ser
 from snowline.plans.series import weekly_decomposition
-from snowline.schemas import FORECAST_STORE, FORECAST_VALUES, STATION_KEYS
-from snowline.session import fresh_dir, kept
+from snowline.schemas import FORECAST_STORE, FORECAST_VALUES, STATION_KEYS, SWE
+from snowline.session import fresh_dir, kept, tasks_for, tasks_for_rows
 from snowline.sources import store
 from snowline.sources.tables import observations
 
@@ -107,7 +107,7 @@ def sarima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 def additive_fit(spark: SparkSession, root: str) -> DataFrame:
     """Additive trend-plus-seasonality model of every station's daily SWE; one row each."""
     obs = observations(spark, root)
-    models = every_station(additive.additive_fit(ser.daily_series(obs), STATION_KEYS), obs)
+    models = every_station(additive.additive_fit(ser.daily_series(obs), STATION_KEYS, partitions=tasks_for(obs)), obs)
     return models.select(
         *STATION_KEYS, "n", "status", "y_scale", "first_ds", "last_ds", "k", "m", "sigma_obs", "deltas", "betas"
     )
@@ -118,30 +118,36 @@ def future_frame(spark: SparkSession, root: str, periods: int = 100) -> DataFram
     return additive.future_frame(daily(spark, root), STATION_KEYS, periods)
 
 
-def additive_forecasts(series: DataFrame, periods: int, freq: str = "D", min_obs: int = 10, interval_width: float = 0.95) -> DataFrame:
+def additive_forecasts(
+    series: DataFrame, periods: int, freq: str = "D", min_obs: int = 10, interval_width: float = 0.95, partitions: int | None = None
+) -> DataFrame:
     """Components, forecast and bounds of every series with at least ``min_obs`` values: at its
     own dates and at the ``periods`` dates after them (``is_future``).
 
-    The fitted models are kept, so that each series is fitted once although both the dates
-    ahead and the scores come from its model.
+    The fitted models are kept with their dates, so that each series is computed, shuffled and
+    fitted once. What is sorted by station afterwards are these few rows, not the many and wide
+    ones of the forecasts, which then lie by station, too.
     """
-    models = kept(additive.additive_fit(series, STATION_KEYS).filter(F.col("n") >= min_obs), "additive-models")
-    history = series.select(*STATION_KEYS, "ds").withColumn("is_future", F.lit(False))
-    frame = history.unionByName(additive.future_dates(models, STATION_KEYS, periods, freq))
-    return additive.additive_components(frame, models, STATION_KEYS, interval_width=interval_width)
+    fits = additive.additive_fit(series, STATION_KEYS, partitions=partitions, with_dates=True)
+    models = kept(fits.filter(F.col("n") >= min_obs), "additive-models")
+    rows = models.agg(F.sum(F.col("n") + periods)).first()[0] or 0
+    models = models.repartitionByRange(tasks_for_rows(series.sparkSession, rows), *STATION_KEYS)
+    return additive.additive_components(additive.fitted_frame(models, STATION_KEYS, periods, freq), None, STATION_KEYS, interval_width=interval_width)
 
 
 def forecast_rows(obs: DataFrame, periods: int = 100, min_obs: int = 10, interval_width: float = 0.95) -> DataFrame:
     """The 22-column forecast table for every eligible station: history dates plus
     ``periods`` days, matched on station and date (never by row position)."""
-    comps = additive_forecasts(ser.daily_series(obs), periods, min_obs=min_obs, interval_width=interval_width)
+    tasks = tasks_for(obs)
+    series = ser.daily_series(ser.by_series(obs.select(*STATION_KEYS, "date", SWE), STATION_KEYS, tasks))
+    comps = additive_forecasts(series, periods, min_obs=min_obs, interval_width=interval_width, partitions=tasks)
     return comps.select(F.col("ds").alias("date"), "site_id", "site_name", "state", *FORECAST_VALUES)
 
 
 def forecast_weekly_additive(spark: SparkSession, root: str, weeks: int = 24) -> DataFrame:
     """Each station's weekly SWE by the additive model, at its own weeks and at the next
     ``weeks`` Sundays, with 95% bounds. Readings a week apart have no weekly seasonality."""
-    found = additive_forecasts(weekly(spark, root), weeks, "W")
+    found = additive_forecasts(weekly(spark, root), weeks, "W", partitions=tasks_for(observations(spark, root)))
     return found.select(*STATION_KEYS, "ds", "is_future", "trend", "yearly", "yhat", "yhat_lower", "yhat_upper")
 
 
@@ -152,5 +158,5 @@ def forecast_all_stations(spark: SparkSession, root: str, periods: int = 100) ->
     never fails the job. Returns the stored table.
     """
     path = fresh_dir(spark, "forecasts")
-    store.write_state_store(forecast_rows(observations(spark, root), periods), path)
+    store.write_state_store(forecast_rows(observations(spark, root), periods), path, clustered=True)
     return store.read_store(spark, path, FORECAST_STORE)

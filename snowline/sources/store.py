@@ -19,14 +19,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_state_store(df: DataFrame, path: str, partition_cols: Sequence[str] = ("state",)) -> None:
+def write_state_store(df: DataFrame, path: str, partition_cols: Sequence[str] = ("state",), clustered: bool = False) -> None:
     """Save rows partitioned by state; saving a state again replaces only that state.
 
     Rows are clustered by folder first, so that a folder gets few files; adaptive execution
-    splits folders that are too large for one task.
+    splits folders that are too large for one task. Rows that are ``clustered`` already, each
+    task holding few folders, are written as they lie.
     """
     (
-        df.hint("rebalance", *map(F.col, partition_cols))
+        (df if clustered else df.hint("rebalance", *map(F.col, partition_cols)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

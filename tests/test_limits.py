@@ -54,3 +54,13 @@ def test_large_loads_are_merged_in_more_tasks(spark, small, monkeypatch):
 def test_diagnostic_panels_share_one_decomposition(spark, small):
     files = models.residual_diagnostics(spark, small).inputFiles()
     assert files and not any("observations" in f for f in files)
+
+
+def plan_of(table) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_forecasts_are_not_shuffled_after_scoring(spark, small):
+    plan = plan_of(models.forecast_rows(readings(spark, small)))
+    assert "Join" not in plan and plan.count("Exchange ") == 1
+    assert plan.index("Generate") < plan.index("Exchange ")  # the printed plan starts with the last step
