@@ -26,6 +26,12 @@ def daily(spark: SparkSession, root: str) -> DataFrame:
     return ser.daily_series(observations(spark, root))
 
 
+def fit_tasks(spark: SparkSession, root: str) -> int:
+    """How many tasks the stations' models are fitted in: as many as the readings need, so that
+    a task fits about as many stations however many there are."""
+    return tasks_for(observations(spark, root))
+
+
 # --- seasonal ARIMA ---------------------------------------------------------------------
 
 
@@ -42,7 +48,7 @@ def every_station(models: DataFrame, obs: DataFrame) -> DataFrame:
 def sarima_fit(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal ARIMA (1,1,1)(1,1,0,12) fitted to every station's weekly SWE."""
     obs = observations(spark, root)
-    models = every_station(arima.sarima_fit(ser.weekly_series(obs), STATION_KEYS), obs)
+    models = every_station(arima.sarima_fit(ser.weekly_series(obs), STATION_KEYS, partitions=tasks_for(obs)), obs)
     return models.select(*STATION_KEYS, "n", "phi", "seasonal_phi", "theta", "sigma2", "loglik", "status")
 
 
@@ -74,15 +80,17 @@ def backtest_forecasts(spark: SparkSession, root: str, weeks: int = BACKTEST_WEE
     weekly values; a model that cannot be fitted has no error.
     """
     forecasters = backtest.WEEKLY_FORECASTERS
-    held_out = backtest.hold_out_forecasts(weekly(spark, root), STATION_KEYS, weeks, weeks + backtest.WEEKS_A_YEAR, forecasters)
+    min_rows = weeks + backtest.WEEKS_A_YEAR
+    held_out = backtest.hold_out_forecasts(weekly(spark, root), STATION_KEYS, weeks, min_rows, forecasters, partitions=fit_tasks(spark, root))
     return backtest.hold_out_errors(held_out, STATION_KEYS, list(forecasters))
 
 
 def forecast_sarima_stations(spark: SparkSession, root: str, weeks: int = 30) -> DataFrame:
     """Each station's next ``weeks`` weekly SWE values by its fitted seasonal ARIMA, with
     standard errors and 95% bounds. Stations without a fitted model give no row."""
-    series = weekly(spark, root)
-    return arima.sarima_forecast(series, arima.sarima_fit(series, STATION_KEYS), STATION_KEYS, steps=weeks)
+    series, tasks = weekly(spark, root), fit_tasks(spark, root)
+    fitted = arima.sarima_fit(series, STATION_KEYS, partitions=tasks)
+    return arima.sarima_forecast(series, fitted, STATION_KEYS, steps=weeks, partitions=tasks)
 
 
 def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +155,7 @@ def forecast_rows(obs: DataFrame, periods: int = 100, min_obs: int = 10, interva
 def forecast_weekly_additive(spark: SparkSession, root: str, weeks: int = 24) -> DataFrame:
     """Each station's weekly SWE by the additive model, at its own weeks and at the next
     ``weeks`` Sundays, with 95% bounds. Readings a week apart have no weekly seasonality."""
-    found = additive_forecasts(weekly(spark, root), weeks, "W", partitions=tasks_for(observations(spark, root)))
+    found = additive_forecasts(weekly(spark, root), weeks, "W", partitions=fit_tasks(spark, root))
     return found.select(*STATION_KEYS, "ds", "is_future", "trend", "yearly", "yhat", "yhat_lower", "yhat_upper")
 
 

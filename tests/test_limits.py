@@ -64,3 +64,11 @@ def test_forecasts_are_not_shuffled_after_scoring(spark, small):
     plan = plan_of(models.forecast_rows(readings(spark, small)))
     assert "Join" not in plan and plan.count("Exchange ") == 1
     assert plan.index("Generate") < plan.index("Exchange ")  # the printed plan starts with the last step
+
+
+@pytest.mark.parametrize("query", [models.sarima_fit])
+def test_models_of_many_stations_are_fitted_in_more_tasks(spark, small, monkeypatch, query):
+    monkeypatch.setattr(session, "ROWS_A_TASK", 100)
+    fit = plan_of(query(spark, small)).split("FlatMapGroupsInPandas")[1]
+    dealt = next(line for line in fit.splitlines() if "hashpartitioning" in line)
+    assert f", {session.tasks_for(readings(spark, small))})" in dealt
