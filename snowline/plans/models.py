@@ -54,7 +54,8 @@ def sarima_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def sarima_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Coefficient table of every station's fitted model: estimate, se, z, p, interval."""
-    return arima.sarima_coefficients(arima.sarima_fit(weekly(spark, root), STATION_KEYS), STATION_KEYS)
+    models = arima.sarima_fit(weekly(spark, root), STATION_KEYS, partitions=fit_tasks(spark, root))
+    return arima.sarima_coefficients(models, STATION_KEYS)
 
 
 def validate_sarima(spark: SparkSession, root: str, cutoff: str = "2014-09-01") -> DataFrame:
