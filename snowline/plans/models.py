@@ -61,7 +61,7 @@ def sarima_coefficients(spark: SparkSession, root: str) -> DataFrame:
 def validate_sarima(spark: SparkSession, root: str, cutoff: str = "2014-09-01") -> DataFrame:
     """In-sample one-step error of a seasonal ARIMA per station, from the first weekly
     date after ``cutoff``: pairs, MSE and RMSE (half-even to 2 decimals)."""
-    scored = arima.validate_in_sample(weekly(spark, root), STATION_KEYS, cutoff)
+    scored = arima.validate_in_sample(weekly(spark, root), STATION_KEYS, cutoff, partitions=fit_tasks(spark, root))
     return scored.select(
         *STATION_KEYS,
         "n",

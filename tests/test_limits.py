@@ -66,7 +66,7 @@ def test_forecasts_are_not_shuffled_after_scoring(spark, small):
     assert plan.index("Generate") < plan.index("Exchange ")  # the printed plan starts with the last step
 
 
-@pytest.mark.parametrize("query", [models.sarima_fit, models.sarima_coefficients])
+@pytest.mark.parametrize("query", [models.sarima_fit, models.sarima_coefficients, models.validate_sarima])
 def test_models_of_many_stations_are_fitted_in_more_tasks(spark, small, monkeypatch, query):
     monkeypatch.setattr(session, "ROWS_A_TASK", 100)
     fit = plan_of(query(spark, small)).split("FlatMapGroupsInPandas")[1]
