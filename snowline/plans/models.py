@@ -11,7 +11,7 @@ from snowline.operators import additive, arima, backtest, diagnostics
 from snowline.operators import series as ser
 from snowline.plans.series import weekly_decomposition
 from snowline.schemas import FORECAST_STORE, FORECAST_VALUES, STATION_KEYS, SWE
-from snowline.session import fresh_dir, kept, tasks_for, tasks_for_rows
+from snowline.session import fresh_dir, kept, spread, tasks_for, tasks_for_rows
 from snowline.sources import store
 from snowline.sources.tables import observations
 
@@ -97,17 +97,17 @@ def forecast_sarima_stations(spark: SparkSession, root: str, weeks: int = 30) ->
 def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Diagnostic panel data of each station's decomposition residuals."""
     resid = weekly_decomposition(observations(spark, root)).select(*STATION_KEYS, "ds", "resid")
-    return diagnostics.residual_diagnostics(kept(resid, "residuals"), STATION_KEYS)
+    return diagnostics.residual_diagnostics(spread(kept(resid, "residuals"), STATION_KEYS), STATION_KEYS)
 
 
 def sarima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Diagnostic panel data of each station's fitted seasonal ARIMA: its one-step
     prediction errors, standardized, with their density, Q-Q points and autocorrelation."""
-    series = weekly(spark, root)
-    fitted = arima.sarima_fit(series, STATION_KEYS)
-    steps = arima.sarima_one_step(series, fitted, STATION_KEYS)
+    series, tasks = weekly(spark, root), fit_tasks(spark, root)
+    fitted = arima.sarima_fit(series, STATION_KEYS, partitions=tasks)
+    steps = arima.sarima_one_step(series, fitted, STATION_KEYS, partitions=tasks)
     resid = steps.select(*STATION_KEYS, "ds", (F.col("y") - F.col("mean")).alias("resid"))
-    return diagnostics.residual_diagnostics(kept(resid, "residuals"), STATION_KEYS)
+    return diagnostics.residual_diagnostics(spread(kept(resid, "residuals"), STATION_KEYS), STATION_KEYS)
 
 
 # --- additive forecasts -------------------------------------------------------------------
