@@ -18,7 +18,7 @@ from snowline.functions.dates import water_year
 from snowline.functions.numbers import nan_to_null, plain_number
 from snowline.operators.series import by_series
 from snowline.schemas import MEASURE_COLUMNS, MEASURES, SWE
-from snowline.session import ROWS_A_TASK, kept, tasks_for
+from snowline.session import ROWS_A_TASK, kept, spread, tasks_for
 from snowline.sources.merged import MERGE_KEYS, current_rows
 
 STATION = ["state", "site_id"]
@@ -195,9 +195,11 @@ def fill_from_neighbours(readings: DataFrame, places: DataFrame, nearest: int =
     """
     spans = readings.groupBy(*STATION).agg(F.min("date").alias("first"), F.max("date").alias("last"))
     near = nearest_stations(places.join(spans, STATION, "left_semi"), nearest)
-    days = spans.select(*STATION, F.explode(F.sequence("first", "last")).alias("date"))
+    # A few bytes a station become thousands of days, so adaptive execution must not merge these tasks.
+    days = by_series(spans, STATION, tasks_for(readings)).select(*STATION, F.explode(F.sequence("first", "last")).alias("date"))
     own = readings.select(*STATION, "date", F.col("swe").alias("own"))
-    theirs = readings.select(F.col("state").alias("near_state"), F.col("site_id").alias("near_id"), "date", "swe").join(near, ["near_state", "near_id"])
+    theirs = readings.select(F.col("state").alias("near_state"), F.col("site_id").alias("near_id"), "date", "swe")
+    theirs = spread(theirs, ["near_state", "near_id"]).join(near, ["near_state", "near_id"])
     together = days.unionByName(own, allowMissingColumns=True).unionByName(theirs.select(*STATION, "date", "rank", "swe"), allowMissingColumns=True)
     together = by_series(together, [*STATION, "date"], tasks_for(readings, ROWS_A_TASK // (nearest + 1)))
     ranks = range(nearest)
@@ -211,7 +213,7 @@ def fill_from_neighbours(readings: DataFrame, places: DataFrame, nearest: int =
 
     factors = by_day.groupBy(*STATION).agg(*[factor(f"near{n}").alias(f"factor{n}") for n in ranks])
     estimates = F.array_compact(F.array(*[F.col(f"near{n}") * F.col(f"factor{n}") for n in ranks]))
-    gaps = by_day.where("own IS NULL").join(factors, STATION).join(spans, STATION).where("date BETWEEN first AND last")
+    gaps = spread(by_day.where("own IS NULL"), STATION).join(factors, STATION).join(spans, STATION).where("date BETWEEN first AND last")
     found = gaps.select(*STATION, "date", estimates.alias("estimates")).withColumn("used", F.size("estimates"))
     mean = F.aggregate("estimates", F.lit(0.0), lambda total, value: total + value) / F.col("used")
     return found.select(*STATION, "date", "used", F.when(F.col("used") > 0, F.greatest(mean, F.lit(0.0))).alias("swe"))

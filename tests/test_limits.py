@@ -12,7 +12,7 @@ from snowline.sources.tables import observations as readings
 from snowline import session
 from snowline.operators.additive import additive_components
 from snowline.operators.aggregates import date_extent
-from snowline.plans import models, observations
+from snowline.plans import models, observations, snowpack
 
 
 def test_trend_sums_every_changepoint(spark):
@@ -72,3 +72,13 @@ def test_models_of_many_stations_are_fitted_in_more_tasks(spark, small, monkeypa
     fit = plan_of(query(spark, small)).split("FlatMapGroupsInPandas")[1]
     dealt = next(line for line in fit.splitlines() if "hashpartitioning" in line)
     assert f", {session.tasks_for(readings(spark, small))})" in dealt
+
+
+def test_gaps_of_many_stations_are_filled_in_more_tasks(spark, small, monkeypatch):
+    def filled() -> dict:
+        return {tuple(row[:4]): row.swe for row in snowpack.fill_from_neighbours(spark, small).collect()}
+
+    before = filled()
+    monkeypatch.setattr(session, "ROWS_A_TASK", 20)
+    assert "REPARTITION_BY_NUM" in plan_of(snowpack.fill_from_neighbours(spark, small))
+    assert filled() == {row: pytest.approx(swe, abs=1e-9) for row, swe in before.items()}
