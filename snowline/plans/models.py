@@ -26,7 +26,7 @@ def daily(spark: SparkSession, root: str) -> DataFrame:
     return ser.daily_series(observations(spark, root))
 
 
-def fit_tasks(spark: SparkSession, root: str) -> int:
+def _fit_tasks(spark: SparkSession, root: str) -> int:
     """How many tasks the stations' models are fitted in: as many as the readings need, so that
     a task fits about as many stations however many there are."""
     return tasks_for(observations(spark, root))
@@ -54,14 +54,14 @@ def sarima_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def sarima_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Coefficient table of every station's fitted model: estimate, se, z, p, interval."""
-    models = arima.sarima_fit(weekly(spark, root), STATION_KEYS, partitions=fit_tasks(spark, root))
+    models = arima.sarima_fit(weekly(spark, root), STATION_KEYS, partitions=_fit_tasks(spark, root))
     return arima.sarima_coefficients(models, STATION_KEYS)
 
 
 def validate_sarima(spark: SparkSession, root: str, cutoff: str = "2014-09-01") -> DataFrame:
     """In-sample one-step error of a seasonal ARIMA per station, from the first weekly
     date after ``cutoff``: pairs, MSE and RMSE (half-even to 2 decimals)."""
-    scored = arima.validate_in_sample(weekly(spark, root), STATION_KEYS, cutoff, partitions=fit_tasks(spark, root))
+    scored = arima.validate_in_sample(weekly(spark, root), STATION_KEYS, cutoff, partitions=_fit_tasks(spark, root))
     return scored.select(
         *STATION_KEYS,
         "n",
@@ -82,14 +82,14 @@ def backtest_forecasts(spark: SparkSession, root: str, weeks: int = BACKTEST_WEE
     """
     forecasters = backtest.WEEKLY_FORECASTERS
     min_rows = weeks + backtest.WEEKS_A_YEAR
-    held_out = backtest.hold_out_forecasts(weekly(spark, root), STATION_KEYS, weeks, min_rows, forecasters, partitions=fit_tasks(spark, root))
+    held_out = backtest.hold_out_forecasts(weekly(spark, root), STATION_KEYS, weeks, min_rows, forecasters, partitions=_fit_tasks(spark, root))
     return backtest.hold_out_errors(held_out, STATION_KEYS, list(forecasters))
 
 
 def forecast_sarima_stations(spark: SparkSession, root: str, weeks: int = 30) -> DataFrame:
     """Each station's next ``weeks`` weekly SWE values by its fitted seasonal ARIMA, with
     standard errors and 95% bounds. Stations without a fitted model give no row."""
-    series, tasks = weekly(spark, root), fit_tasks(spark, root)
+    series, tasks = weekly(spark, root), _fit_tasks(spark, root)
     fitted = arima.sarima_fit(series, STATION_KEYS, partitions=tasks)
     return arima.sarima_forecast(series, fitted, STATION_KEYS, steps=weeks, partitions=tasks)
 
@@ -103,7 +103,7 @@ def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 def sarima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Diagnostic panel data of each station's fitted seasonal ARIMA: its one-step
     prediction errors, standardized, with their density, Q-Q points and autocorrelation."""
-    series, tasks = weekly(spark, root), fit_tasks(spark, root)
+    series, tasks = weekly(spark, root), _fit_tasks(spark, root)
     fitted = arima.sarima_fit(series, STATION_KEYS, partitions=tasks)
     steps = arima.sarima_one_step(series, fitted, STATION_KEYS, partitions=tasks)
     resid = steps.select(*STATION_KEYS, "ds", (F.col("y") - F.col("mean")).alias("resid"))
@@ -156,7 +156,7 @@ def forecast_rows(obs: DataFrame, periods: int = 100, min_obs: int = 10, interva
 def forecast_weekly_additive(spark: SparkSession, root: str, weeks: int = 24) -> DataFrame:
     """Each station's weekly SWE by the additive model, at its own weeks and at the next
     ``weeks`` Sundays, with 95% bounds. Readings a week apart have no weekly seasonality."""
-    found = additive_forecasts(weekly(spark, root), weeks, "W", partitions=fit_tasks(spark, root))
+    found = additive_forecasts(weekly(spark, root), weeks, "W", partitions=_fit_tasks(spark, root))
     return found.select(*STATION_KEYS, "ds", "is_future", "trend", "yearly", "yhat", "yhat_lower", "yhat_upper")
 
 

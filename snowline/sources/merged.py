@@ -46,8 +46,9 @@ def current_rows(rows: DataFrame, keys: Sequence[str] = MERGE_KEYS) -> DataFrame
     load times the larger SWE wins (NULL lowest), then the remaining columns decide, so
     the result never depends on arrival order or partitioning.
 
-    A max over an ordered struct keeps one row per key, however many loads repeat it. Large
-    tables are spread by key first, so that what a task sorts stays the same.
+    A max over an ordered struct keeps one row per key, however many loads repeat it. Rows are
+    spread by key first: this max sorts its input, and a split of a well compressed file can
+    hold many millions of rows.
     """
     ranked = F.struct(
         F.col("loaded_at").alias("_t"),
@@ -57,7 +58,7 @@ def current_rows(rows: DataFrame, keys: Sequence[str] = MERGE_KEYS) -> DataFrame
         F.col(SWE).alias(SWE),
         F.col("loaded_at").alias("loaded_at"),
     )
-    best = spread(rows, keys).groupBy(*keys).agg(F.max(ranked).alias("_w"))
+    best = spread(rows, keys, always=True).groupBy(*keys).agg(F.max(ranked).alias("_w"))
     return best.select(*MERGE_KEYS, *[F.col(f"_w.{c}").alias(c) for c in _OTHER + [SWE, "loaded_at"]]).select(
         *[f.name for f in UPSERT_SCHEMA.fields]
     )

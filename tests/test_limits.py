@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from snowline.plans import series as series_plans
+from snowline.schemas import OBSERVATIONS
 from snowline.sources.merged import current_rows
 from snowline.sources.tables import observations as readings
 from snowline import session
@@ -60,6 +62,13 @@ def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def test_loads_are_dealt_out_before_they_are_sorted(spark):
+    rows = spark.range(100).select(*[F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in OBSERVATIONS.fields])
+    plan = plan_of(current_rows(rows))
+    assert plan.count("Exchange ") == 1
+    assert plan.rindex("Sort ") < plan.index("Exchange ")  # the printed plan starts with the last step
+
+
 def test_forecasts_are_not_shuffled_after_scoring(spark, small):
     plan = plan_of(models.forecast_rows(readings(spark, small)))
     assert "Join" not in plan and plan.count("Exchange ") == 1
